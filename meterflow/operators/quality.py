@@ -115,3 +115,57 @@ def zone_key_uniqueness(zones: DataFrame) -> DataFrame:
 
 def raw_duration(bronze: DataFrame) -> Column:
     return duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+def layer_retention(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Raw rows in, cleaned rows kept and dropped, and the retention rate.
+
+    The cleaned table is a filter of the raw one, so both counts come from
+    one scan of the raw table (a row counts as kept exactly when every rule
+    holds, as in the cleaned table).
+    """
+    per = _retention_counts(bronze.groupBy(), rules)
+    return _retention_columns(per)
+
+
+def layer_retention_by_month(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Raw versus cleaned row counts per file month, in one scan."""
+    per = _retention_counts(bronze.groupBy("year", "month"), rules)
+    return _retention_columns(per, ("year", "month"))
+
+
+def layer_retention_tables(bronze: DataFrame, silver: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Retention between two stored tables: each side is tagged and the two
+    are unioned and counted in one aggregate, with no join."""
+    b = bronze.select(*by, F.lit(1).alias("_b"), F.lit(0).alias("_s"))
+    s = silver.select(*by, F.lit(0).alias("_b"), F.lit(1).alias("_s"))
+    per = b.unionByName(s).groupBy(*by).agg(
+        F.sum("_b").cast("long").alias("bronze_rows"), F.sum("_s").cast("long").alias("silver_rows")
+    )
+    if not by:
+        per = per.select(
+            F.coalesce("bronze_rows", F.lit(0)).alias("bronze_rows"),
+            F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"),
+        )
+    else:
+        per = per.filter(F.col("bronze_rows") > 0)
+    return _retention_columns(per, by)
+
+
+def _retention_counts(grouped, rules: CleaningRules) -> DataFrame:
+    return grouped.agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count(F.when(rules.keep(), F.lit(1))).alias("silver_rows"),
+    )
+
+
+def _retention_columns(per: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return per.select(
+        *by,
+        "bronze_rows",
+        "silver_rows",
+        (F.col("bronze_rows") - F.col("silver_rows")).alias("dropped_rows"),
+        F.try_divide(F.col("silver_rows").cast("double"), F.col("bronze_rows").cast("double")).alias(
+            "retention_rate"
+        ),
+    )

@@ -9,7 +9,7 @@ on the grouping keys with NULLs last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -90,3 +90,363 @@ def top_revenue_routes(
         )
         .limit(n)
     )
+
+
+# Headline and trend reports ----------------------------------------------------
+
+def _pct_change(now: str, before: str) -> F.Column:
+    """100 * (now - before) / before; NULL when ``before`` is NULL or 0."""
+    return F.try_divide(
+        (F.col(now) - F.col(before)).cast("double") * F.lit(100.0),
+        F.col(before).cast("double"),
+    )
+
+
+def kpi_summary(monthly: DataFrame) -> DataFrame:
+    """Total trips, total revenue and revenue per trip over all months.
+
+    Summing the monthly table equals summing the cleaned trips, since every
+    cleaned trip lies in exactly one file month.
+    """
+    totals = monthly.agg(
+        F.sum("total_trips").cast("long").alias("total_trips"),
+        F.sum("total_revenue").cast("double").alias("total_revenue"),
+    )
+    return totals.withColumn(
+        "revenue_per_trip", F.try_divide(F.col("total_revenue"), F.col("total_trips"))
+    )
+
+
+def yoy_monthly_trend(monthly: DataFrame) -> DataFrame:
+    """Each month beside the same month one year earlier.
+
+    A left self-join on (month, year - 1), not ``lag``, so a missing year is
+    never jumped over.
+    """
+    now = monthly.select(
+        "year",
+        "month",
+        "total_trips",
+        "total_revenue",
+        F.col("year").cast("int").alias("_y"),
+    )
+    prior = monthly.select(
+        (F.col("year").cast("int") + F.lit(1)).alias("_py"),
+        F.col("month").alias("_pm"),
+        F.col("total_trips").alias("prior_trips"),
+        F.col("total_revenue").alias("prior_revenue"),
+    )
+    j = now.join(
+        prior, (now["_y"] == prior["_py"]) & (now["month"] == prior["_pm"]), "left"
+    )
+    return j.select(
+        "year",
+        "month",
+        "total_trips",
+        "total_revenue",
+        "prior_trips",
+        "prior_revenue",
+        _pct_change("total_trips", "prior_trips").alias("trips_change_pct"),
+        _pct_change("total_revenue", "prior_revenue").alias("revenue_change_pct"),
+    )
+
+
+def yoy_quarter_change(monthly: DataFrame) -> DataFrame:
+    """Calendar quarters against the same quarter a year earlier, with the
+    number of months present on each side."""
+    q = monthly.withColumn(
+        "quarter", (F.lit(1) + F.floor((F.col("month").cast("int") - 1) / 3)).cast("long")
+    )
+    per_q = q.groupBy("year", "quarter").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("total_trips").cast("long").alias("total_trips"),
+        F.sum("total_revenue").cast("double").alias("total_revenue"),
+    )
+    now = per_q.withColumn("_y", F.col("year").cast("int"))
+    prior = per_q.select(
+        (F.col("year").cast("int") + F.lit(1)).alias("_py"),
+        F.col("quarter").alias("_pq"),
+        F.col("months").alias("prior_months"),
+        F.col("total_trips").alias("prior_trips"),
+        F.col("total_revenue").alias("prior_revenue"),
+    )
+    j = now.join(
+        prior, (now["_y"] == prior["_py"]) & (now["quarter"] == prior["_pq"]), "left"
+    )
+    return j.select(
+        "year",
+        "quarter",
+        "months",
+        "total_trips",
+        "total_revenue",
+        "prior_months",
+        "prior_trips",
+        "prior_revenue",
+        _pct_change("total_trips", "prior_trips").alias("trips_change_pct"),
+        _pct_change("total_revenue", "prior_revenue").alias("revenue_change_pct"),
+    )
+
+
+def zone_yoy_change(zone_perf: DataFrame) -> DataFrame:
+    """Each zone-month beside the same zone and month a year earlier.
+
+    The zone key is matched NULL-safely, so the NULL pickup ID group meets
+    its own prior year.
+    """
+    keys = ["pickup_location_id", "pickup_borough", "pickup_zone"]
+    now = zone_perf.select(
+        "year",
+        "month",
+        *keys,
+        "total_trips",
+        "total_revenue",
+        F.col("year").cast("int").alias("_y"),
+    )
+    prior = zone_perf.select(
+        (F.col("year").cast("int") + F.lit(1)).alias("_py"),
+        F.col("month").alias("_pm"),
+        *[F.col(k).alias(f"_p_{k}") for k in keys],
+        F.col("total_trips").alias("prior_trips"),
+        F.col("total_revenue").alias("prior_revenue"),
+    )
+    cond = (now["_y"] == prior["_py"]) & (now["month"] == prior["_pm"])
+    for k in keys:
+        cond = cond & now[k].eqNullSafe(prior[f"_p_{k}"])
+    j = now.join(prior, cond, "left")
+    return j.select(
+        "year",
+        "month",
+        *keys,
+        "total_trips",
+        "total_revenue",
+        "prior_trips",
+        "prior_revenue",
+        _pct_change("total_trips", "prior_trips").alias("trips_change_pct"),
+        _pct_change("total_revenue", "prior_revenue").alias("revenue_change_pct"),
+    )
+
+
+# Zone and borough views --------------------------------------------------------
+
+def zone_demand_vs_efficiency(zone_trips: DataFrame, min_trips: int = 100) -> DataFrame:
+    """Zones ranked by volume and by revenue per minute, side by side.
+
+    ``zone_trips`` are cleaned trips labelled with their pickup zone (as for
+    the zone summary).  Zones below ``min_trips`` are dropped first, which
+    removes the noisy ranks of thinly sampled zones.  The ranking windows
+    run over one row per zone, a table bounded by the zone dictionary.
+    """
+    keys = ["pickup_location_id", "pickup_borough", "pickup_zone"]
+    per_zone = zone_trips.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("total_amount").cast("double").alias("total_revenue"),
+        F.try_divide(F.sum("total_amount"), F.sum("trip_duration_minutes").cast("double")).alias(
+            "revenue_per_minute"
+        ),
+    )
+    kept = per_zone.filter(F.col("total_trips") >= F.lit(min_trips))
+    return kept.select(
+        *keys,
+        "total_trips",
+        "total_revenue",
+        "revenue_per_minute",
+        F.dense_rank().over(Window.orderBy(F.desc_nulls_last("total_trips"))).cast("long").alias(
+            "trips_rank"
+        ),
+        F.dense_rank()
+        .over(Window.orderBy(F.desc_nulls_last("revenue_per_minute")))
+        .cast("long")
+        .alias("efficiency_rank"),
+    )
+
+
+def zone_revenue_efficiency_monthly(zone_perf: DataFrame, min_trips: int = 100) -> DataFrame:
+    """Per file month, zones with at least ``min_trips`` ranked by revenue
+    per minute and by volume (dense ranks, NULL efficiency last)."""
+    w = Window.partitionBy("year", "month")
+    kept = zone_perf.filter(F.col("total_trips") >= F.lit(min_trips))
+    return kept.select(
+        "year",
+        "month",
+        "pickup_location_id",
+        "pickup_borough",
+        "pickup_zone",
+        "total_trips",
+        "revenue_per_minute",
+        F.dense_rank().over(w.orderBy(F.desc_nulls_last("total_trips"))).cast("long").alias(
+            "volume_rank"
+        ),
+        F.dense_rank()
+        .over(w.orderBy(F.desc_nulls_last("revenue_per_minute")))
+        .cast("long")
+        .alias("efficiency_rank"),
+    )
+
+
+def borough_demand_share(zone_perf: DataFrame) -> DataFrame:
+    """Each pickup borough's trips and revenue and its share of the whole.
+
+    The share window runs over one row per borough.
+    """
+    per_b = zone_perf.groupBy("pickup_borough").agg(
+        F.sum("total_trips").cast("long").alias("trips"),
+        F.sum("total_revenue").cast("double").alias("revenue"),
+    )
+    everything = Window.partitionBy()
+    return per_b.select(
+        "pickup_borough",
+        "trips",
+        "revenue",
+        F.try_divide(F.col("trips").cast("double"), F.sum("trips").over(everything).cast("double")).alias(
+            "trip_share"
+        ),
+        F.try_divide(F.col("revenue"), F.sum("revenue").over(everything)).alias("revenue_share"),
+    )
+
+
+def top_zones_per_month(zone_perf: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` busiest pickup zones of each file month; ties broken by
+    zone key, so ranks are never shared."""
+    w = Window.partitionBy("year", "month").orderBy(
+        F.desc_nulls_last("total_trips"),
+        F.asc_nulls_last("pickup_location_id"),
+        F.asc_nulls_last("pickup_borough"),
+        F.asc_nulls_last("pickup_zone"),
+    )
+    ranked = zone_perf.withColumn("rank", F.row_number().over(w).cast("long"))
+    return ranked.filter(F.col("rank") <= F.lit(n)).select(
+        "year",
+        "month",
+        "rank",
+        "pickup_location_id",
+        "pickup_borough",
+        "pickup_zone",
+        "total_trips",
+        "total_revenue",
+        "revenue_per_minute",
+    )
+
+
+def top_routes_per_month(route_perf: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` highest-revenue directed routes of each file month.
+
+    Spark plans the rank filter as a per-partition ``WindowGroupLimit``
+    before the shuffle, so only the top rows of each month travel.
+    """
+    w = Window.partitionBy("year", "month").orderBy(
+        F.desc_nulls_last("total_revenue"),
+        F.asc_nulls_last("pickup_location_id"),
+        F.asc_nulls_last("dropoff_location_id"),
+        F.asc_nulls_last("pickup_zone"),
+        F.asc_nulls_last("dropoff_zone"),
+    )
+    known = route_perf.filter(
+        F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull()
+    )
+    ranked = known.withColumn("rank", F.row_number().over(w).cast("long"))
+    return ranked.filter(F.col("rank") <= F.lit(n)).select(
+        "year",
+        "month",
+        "rank",
+        "pickup_location_id",
+        "pickup_zone",
+        "dropoff_location_id",
+        "dropoff_zone",
+        "total_trips",
+        "total_revenue",
+    )
+
+
+def borough_flow_matrix(route_perf: DataFrame) -> DataFrame:
+    """Directed trips and revenue between pickup and dropoff boroughs."""
+    return route_perf.groupBy("pickup_borough", "dropoff_borough").agg(
+        F.sum("total_trips").cast("long").alias("trips"),
+        F.sum("total_revenue").cast("double").alias("revenue"),
+        F.try_divide(F.sum("total_revenue"), F.sum("total_trips").cast("double")).alias(
+            "revenue_per_trip"
+        ),
+    )
+
+
+# Airport corridors -----------------------------------------------------------------
+
+def airport_ids(zones: DataFrame, label: str = "Airports") -> DataFrame:
+    """Distinct IDs whose service zone, unquoted and trimmed, is ``label``."""
+    sz = F.trim(strip_quotes("service_zone"))
+    return zones.filter(sz == F.lit(label)).select("locationid").distinct()
+
+
+def _flag_airports(df: DataFrame, airports: DataFrame, role: str) -> DataFrame:
+    from meterflow.operators.gold import sized_for_broadcast
+
+    a = sized_for_broadcast(
+        airports.select(F.col("locationid").alias(f"_{role}_airport"), F.lit(True).alias(f"{role}_is_airport"))
+    )
+    j = df.join(a, df[f"{role}_location_id"] == a[f"_{role}_airport"], "left")
+    return j.drop(f"_{role}_airport").withColumn(
+        f"{role}_is_airport", F.coalesce(F.col(f"{role}_is_airport"), F.lit(False))
+    )
+
+
+def airport_corridors(route_perf: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` highest-revenue routes starting or ending at an airport,
+    labelled ``from_airport``, ``to_airport`` or ``between_airports``."""
+    airports = airport_ids(zones)
+    flagged = _flag_airports(_flag_airports(route_perf, airports, "pickup"), airports, "dropoff")
+    touching = flagged.filter(F.col("pickup_is_airport") | F.col("dropoff_is_airport"))
+    keys = ["pickup_location_id", "pickup_zone", "dropoff_location_id", "dropoff_zone"]
+    per_route = touching.groupBy(*keys, "pickup_is_airport", "dropoff_is_airport").agg(
+        F.sum("total_trips").cast("long").alias("trips"),
+        F.sum("total_revenue").cast("double").alias("revenue"),
+    )
+    direction = (
+        F.when(F.col("pickup_is_airport") & F.col("dropoff_is_airport"), F.lit("between_airports"))
+        .when(F.col("pickup_is_airport"), F.lit("from_airport"))
+        .otherwise(F.lit("to_airport"))
+    )
+    return (
+        per_route.select(*keys, direction.alias("direction"), "trips", "revenue")
+        .orderBy(
+            F.desc_nulls_last("revenue"),
+            *[F.asc_nulls_last(k) for k in ["pickup_location_id", "dropoff_location_id", "pickup_zone", "dropoff_zone"]],
+        )
+        .limit(n)
+    )
+
+
+def two_way_corridors(
+    route_perf: DataFrame,
+    zones: DataFrame,
+    n: int = 10,
+    exclude_airports: bool = True,
+    exclude: tuple[str, ...] = ("N/A",),
+) -> DataFrame:
+    """The ``n`` highest-revenue corridors with both directions merged.
+
+    Names lose every double quote; the pair is ordered (smaller name first)
+    so A to B and B to A meet in one group.
+    """
+    df = route_perf
+    if exclude_airports:
+        airports = airport_ids(zones)
+        df = _flag_airports(_flag_airports(df, airports, "pickup"), airports, "dropoff")
+        df = df.filter(~F.col("pickup_is_airport") & ~F.col("dropoff_is_airport"))
+    named = df.select(
+        strip_quotes("pickup_zone").alias("a"),
+        strip_quotes("dropoff_zone").alias("b"),
+        "total_trips",
+        "total_revenue",
+    ).filter(~F.col("a").isin(*exclude) & ~F.col("b").isin(*exclude))
+    pairs = named.select(
+        F.least("a", "b").alias("zone_a"),
+        F.greatest("a", "b").alias("zone_b"),
+        "total_trips",
+        "total_revenue",
+    )
+    per_pair = pairs.groupBy("zone_a", "zone_b").agg(
+        F.sum("total_trips").cast("long").alias("trips"),
+        F.sum("total_revenue").cast("double").alias("revenue"),
+    )
+    return per_pair.orderBy(
+        F.desc_nulls_last("revenue"), F.asc_nulls_last("zone_a"), F.asc_nulls_last("zone_b")
+    ).limit(n)
