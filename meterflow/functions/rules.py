@@ -67,17 +67,31 @@ class CleaningRules:
         m = self.minutes() if minutes is None else minutes
         return {
             "distance_positive": d > F.lit(self.min_distance),
-            "distance_within_limit": d <= F.lit(self.max_distance),
+            "distance_max": d <= F.lit(self.max_distance),
             # NaN compares greater than any number in Spark, so it would pass
             # a lower bound alone; it is rejected explicitly.
-            "fare_not_negative": (fare >= F.lit(self.min_fare)) & ~F.isnan(fare),
+            "fare_nonnegative": (fare >= F.lit(self.min_fare)) & ~F.isnan(fare),
             "total_positive": tot > F.lit(self.min_total),
-            "total_within_limit": tot <= F.lit(self.max_total),
+            "total_max": tot <= F.lit(self.max_total),
             "dropoff_after_pickup": do > pu,
             "duration_positive": m > F.lit(self.min_minutes),
-            "duration_within_limit": m <= F.lit(self.max_minutes),
+            "duration_max": m <= F.lit(self.max_minutes),
         }
 
+    def tested_columns(self) -> list[str]:
+        """The columns the rules read; a NULL in any leaves a rule undecided."""
+        return [self.distance_col, self.fare_col, self.total_col, self.pickup_col, self.dropoff_col]
+
+    def failed_rules(self, minutes: Column | None = None) -> Column:
+        """Array of the names of rules that are false, in rule order.
+
+        A rule whose predicate is NULL (a NULL input) is not listed.
+        """
+        names = [
+            F.when(~p, F.lit(n)) for n, p in self.keep_predicates(minutes).items()
+        ]
+        return F.filter(F.array(*names), lambda x: x.isNotNull())
+
     def keep(self, minutes: Column | None = None, skip: tuple[str, ...] = ()) -> Column:
         """Conjunction of all keep predicates except those in ``skip``."""
         preds = [p for n, p in self.keep_predicates(minutes).items() if n not in skip]

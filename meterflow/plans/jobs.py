@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import gold, quality, reports
+from meterflow.operators import audit, demand, gold, outliers, quality, reports
 from meterflow.operators import silver as silver_ops
-from meterflow.plans.tables import bronze, silver, zones
+from meterflow.plans.tables import bronze, late, silver, zone_trips, zones
 
 
 # Cleaned trips and summary tables -------------------------------------------
@@ -107,3 +107,127 @@ def zone_lookup_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.zone_key_uniqueness(zones(spark, folder))
+
+
+def outlier_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers.outlier_profile(bronze(spark, folder))
+
+
+def outlier_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers.outlier_profile_approx(bronze(spark, folder))
+
+
+def outlier_profile_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers.outlier_profile_by_month(bronze(spark, folder))
+
+
+def layer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.layer_retention(bronze(spark, folder))
+
+
+def layer_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.layer_retention_by_month(bronze(spark, folder))
+
+
+def dry_run_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.dry_run_gap(bronze(spark, folder))
+
+
+# Row-level audits ------------------------------------------------------------
+
+def cleaning_rule_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.cleaning_rule_flags(bronze(spark, folder))
+
+
+def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.rejected_trips(bronze(spark, folder))
+
+
+def misfiled_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.misfiled_trips(bronze(spark, folder))
+
+
+def duplicate_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.duplicate_trip_groups(bronze(spark, folder))
+
+
+def unmatched_zone_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.unmatched_zone_ids(bronze(spark, folder), zones(spark, folder))
+
+
+def zone_lookup_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.zone_lookup_duplicates(zones(spark, folder))
+
+
+def zone_lookup_unquoted(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.zone_lookup_unquoted(zones(spark, folder))
+
+
+def conform_late_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return late(spark, folder)
+
+
+def late_delivery_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.late_delivery_profile(late(spark, folder), bronze(spark, folder))
+
+
+# Headline, trend and ranking reports -----------------------------------------
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.kpi_summary(gold_monthly_performance(spark, folder))
+
+
+def yoy_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.yoy_monthly_trend(gold_monthly_performance(spark, folder))
+
+
+def yoy_quarter_change(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.yoy_quarter_change(gold_monthly_performance(spark, folder))
+
+
+def zone_yoy_change(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.zone_yoy_change(gold_zone_performance(spark, folder))
+
+
+def zone_demand_vs_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.zone_demand_vs_efficiency(zone_trips(spark, folder))
+
+
+def zone_revenue_efficiency_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.zone_revenue_efficiency_monthly(gold_zone_performance(spark, folder))
+
+
+def borough_demand_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.borough_demand_share(gold_zone_performance(spark, folder))
+
+
+def top_zones_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_zones_per_month(gold_zone_performance(spark, folder))
+
+
+def top_routes_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_routes_per_month(gold_route_performance(spark, folder))
+
+
+def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.borough_flow_matrix(gold_route_performance(spark, folder))
+
+
+def airport_corridors(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.airport_corridors(gold_route_performance(spark, folder), zones(spark, folder))
+
+
+def two_way_corridors(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.two_way_corridors(gold_route_performance(spark, folder), zones(spark, folder))
+
+
+def temporal_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.temporal_demand(silver(spark, folder))
+
+
+def temporal_demand_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.temporal_demand_by_borough(zone_trips(spark, folder))
+
+
+def airport_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.airport_share_by_month(silver(spark, folder), zones(spark, folder))

@@ -6,7 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from meterflow.operators.gold import with_zone
 from meterflow.operators.silver import silver_trips
+from meterflow.sources.conform import conform
 from meterflow.sources.files import read_trips, read_zones
 
 
@@ -26,5 +30,22 @@ def late_path(folder: str) -> str:
     return table_path(folder, "late_trips")
 
 
+def late(spark: SparkSession, folder: str) -> DataFrame:
+    """The late delivery cast to the raw trip schema."""
+    return conform(spark.read.parquet(late_path(folder)))
+
+
 def silver(spark: SparkSession, folder: str) -> DataFrame:
     return silver_trips(bronze(spark, folder))
+
+
+def zone_trips(spark: SparkSession, folder: str, unknown: str = "Unknown") -> DataFrame:
+    """Cleaned trips labelled with their pickup borough and zone as the zone
+    summary labels them: ``unknown`` when unmatched or NULL."""
+    j = with_zone(silver(spark, folder), zones(spark, folder), "pickup")
+    return j.withColumns(
+        {
+            "pickup_borough": F.coalesce("pickup_borough", F.lit(unknown)),
+            "pickup_zone": F.coalesce("pickup_zone", F.lit(unknown)),
+        }
+    )
