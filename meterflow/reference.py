@@ -13,9 +13,22 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _FOLDERS = ("operators", "plans")
 
+# Streaming jobs whose final result, once every input file is processed,
+# equals a batch query's; they share its reference SQL.
+STREAMED_AS = {
+    "stream_silver_trips": "silver_trips",
+    "stream_rejected_quarantine": "rejected_trips_quarantine",
+    "stream_monthly_performance": "gold_monthly_performance",
+    "stream_zone_performance": "gold_zone_performance",
+    "stream_route_performance": "gold_route_performance",
+    "stream_layer_retention_by_month": "layer_retention_by_month",
+    "stream_late_merge": "merge_late_delivery",
+}
+
 
 def reference_sql(name: str) -> str | None:
     """The reference SQL of query ``name``, or ``None`` if it has none."""
+    name = STREAMED_AS.get(name, name)
     for folder in _FOLDERS:
         path = os.path.join(_HERE, folder, f"{name}.sql")
         if os.path.exists(path):
@@ -31,4 +44,5 @@ def reference_sql_names() -> list[str]:
         for fn in os.listdir(os.path.join(_HERE, folder)):
             if fn.endswith(".sql"):
                 out.append(fn[: -len(".sql")])
+    out += [s for s, batch in STREAMED_AS.items() if batch in out]
     return sorted(out)
