@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.rules import DEFAULT_RULES, DRY_RUN_SKIP, CleaningRules
+from meterflow.operators.gold import sized_for_broadcast
 from meterflow.operators.quality import flag_count
 from meterflow.schemas import BRONZE_TRIPS
 
@@ -128,10 +129,10 @@ def unmatched_zone_ids(bronze: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("role", "location_id")
         .agg(F.count(F.lit(1)).alias("trip_count"))
     )
-    known = zones.select(F.col("locationid").alias("_known")).distinct()
-    return per_id.join(
-        F.broadcast(known), per_id["location_id"] == known["_known"], "left_anti"
-    ).select("role", "location_id", "trip_count")
+    known = sized_for_broadcast(zones.select(F.col("locationid").alias("_known")).distinct())
+    return per_id.join(known, per_id["location_id"] == known["_known"], "left_anti").select(
+        "role", "location_id", "trip_count"
+    )
 
 
 def zone_lookup_duplicates(zones: DataFrame) -> DataFrame:
@@ -198,6 +199,21 @@ def _null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str], prefix:
     return cond
 
 
+def in_months_of(table: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``table`` restricted to the file months that occur in ``candidates``.
+
+    A semi-join with the candidates' distinct (year, month) pairs; on a
+    ``year=/month=`` layout Spark turns it into dynamic partition pruning,
+    so months the candidates never name are not read.  Tables without both
+    columns are returned as they are.
+    """
+    keys = [c for c in ("year", "month") if c in table.columns and c in candidates.columns]
+    if len(keys) < 2:
+        return table
+    months = sized_for_broadcast(candidates.select(*keys).distinct())
+    return table.join(months, keys, "left_semi")
+
+
 def flag_present(
     candidates: DataFrame,
     table: DataFrame,
@@ -216,6 +232,7 @@ def flag_present(
     probe is a shuffled semi-join.  Candidate multiplicity is kept.
     """
     prefix = "_p_"
+    table = in_months_of(table, candidates)
     probe = candidates.select(*cols).distinct()
     small = probe.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     renamed = probe.select(*[F.col(c).alias(prefix + c) for c in cols])
