@@ -229,7 +229,8 @@ def flag_present(
     landed trips).  Their distinct rows are broadcast when a bounded count
     proves them few, so the large table is only scanned, never shuffled; the
     matches found are at most the distinct candidates.  Past the bound the
-    probe is a shuffled semi-join.  Candidate multiplicity is kept.
+    probe is a shuffled semi-join against the table's distinct rows.
+    Candidate multiplicity is kept.
     """
     prefix = "_p_"
     table = in_months_of(table, candidates)
@@ -244,8 +245,12 @@ def flag_present(
             .distinct()
         )
     else:
+        # Distinct table rows first: partial aggregation collapses repeated
+        # copies inside each map task, so a row repeated across a large
+        # share of the table never reaches one reducer in bulk.
+        landed = table.select(*cols).distinct()
         found = renamed.join(
-            table, _null_safe_equal(table, renamed, cols, prefix), "left_semi"
+            landed, _null_safe_equal(landed, renamed, cols, prefix), "left_semi"
         )
     found = found.withColumn(flag, F.lit(True))
     if small:

@@ -98,3 +98,13 @@ def test_quarantine_accounts_for_every_dropped_row(spark, small, scratch):
     assert per_reason.agg(F.sum("rejected_rows")).first()[0] > 0
     stored = spark.read.parquet(path).count()
     assert stored + silver_trips(b).count() == b.count()
+
+
+def test_probe_without_broadcast_gives_the_same_flags(spark, small):
+    from meterflow.operators.audit import flag_present
+
+    b, lt = bronze(spark, small), late(spark, small)
+    a = flag_present(lt, b, flag="hit")
+    c = flag_present(lt, b, flag="hit", max_broadcast_rows=0)
+    _same(a, c)
+    assert a.filter("hit").count() > 0
