@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.trip_columns import per_unit
@@ -64,3 +64,41 @@ def airport_share_by_month(silver: DataFrame, zones: DataFrame) -> DataFrame:
             "airport_revenue_share": per_unit("airport_revenue", "total_revenue"),
         }
     )
+
+
+def payment_type_mix(silver: DataFrame) -> DataFrame:
+    """Per file month and payment type: trips, revenue, mean tip, and the
+    type's share of the month's trips and revenue.
+
+    Card tips are recorded and cash tips are not, so the mix explains the
+    tip averages of the summary tables.  The share window runs over one row
+    per month and payment type, never over trips.
+    """
+    per_type = silver.groupBy("year", "month", "payment_type").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("total_amount").cast("double").alias("total_revenue"),
+        F.avg("tip_amount").alias("average_tip"),
+    )
+    month = Window.partitionBy("year", "month")
+    return per_type.select(
+        "year",
+        "month",
+        "payment_type",
+        "total_trips",
+        "total_revenue",
+        "average_tip",
+        per_unit(F.col("total_trips"), F.sum("total_trips").over(month)).alias("trip_share"),
+        per_unit(F.col("total_revenue"), F.sum("total_revenue").over(month)).alias("revenue_share"),
+    )
+
+
+def hourly_revenue_by_month(silver: DataFrame) -> DataFrame:
+    """Trips, revenue and revenue per minute per file month and pickup hour,
+    to see whether the busy hours shift between months and years."""
+    return silver.groupBy("year", "month", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum("total_amount").cast("double").alias("total_revenue"),
+        per_unit(F.sum("total_amount"), F.sum("trip_duration_minutes")).alias(
+            "revenue_per_minute"
+        ),
+    )

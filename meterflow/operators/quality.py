@@ -169,3 +169,41 @@ def _retention_columns(per: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
             "retention_rate"
         ),
     )
+
+
+def vendor_quality_profile(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Per meter vendor: raw rows, rows kept by cleaning, the retention rate,
+    and for each rule the rows that fail it.
+
+    A row failing two rules counts under both; a rule left undecided by a
+    NULL input counts nowhere.  One grouped aggregate over a handful of
+    vendors: each task pre-aggregates its rows, so a vendor sending most
+    of the trips never concentrates them in one task.
+    """
+    failed = [flag_count(~p).alias(f"failed_{name}") for name, p in rules.keep_predicates().items()]
+    per_vendor = bronze.groupBy("vendorid").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        flag_count(rules.keep()).alias("kept_rows"),
+        *failed,
+    )
+    return per_vendor.select(
+        "vendorid",
+        "raw_rows",
+        "kept_rows",
+        F.try_divide(F.col("kept_rows").cast("double"), F.col("raw_rows").cast("double")).alias(
+            "retention_rate"
+        ),
+        *[f"failed_{name}" for name in rules.keep_predicates()],
+    )
+
+
+def passenger_count_profile(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Raw and kept rows per file month and driver-entered passenger count.
+
+    The cleaning rules do not test passenger counts, so counts of 0 or 9
+    pass into the cleaned table; this shows how many do.
+    """
+    return bronze.groupBy("year", "month", "passenger_count").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        flag_count(rules.keep()).alias("kept_rows"),
+    )

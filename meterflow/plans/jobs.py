@@ -231,3 +231,19 @@ def temporal_demand_by_borough(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return demand.airport_share_by_month(silver(spark, folder), zones(spark, folder))
+
+
+def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.payment_type_mix(silver(spark, folder))
+
+
+def hourly_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.hourly_revenue_by_month(silver(spark, folder))
+
+
+def vendor_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.vendor_quality_profile(bronze(spark, folder))
+
+
+def passenger_count_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.passenger_count_profile(bronze(spark, folder))
