@@ -143,13 +143,15 @@ def gold_root(root: str, name: str) -> str:
     return _join(root, name)
 
 
-def gold_versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Committed versions of a summary table, oldest first."""
+def gold_versions(spark: SparkSession, root: str, name: str, committed: bool = True) -> list[int]:
+    """Versions of a summary table, oldest first: the committed ones, or
+    with ``committed=False`` every version folder, also a failed write's."""
     base = gold_root(root, name)
     out = []
     for d in list_dirs(spark, base):
-        if d.startswith("v") and d[1:].isdigit() and is_complete(spark, _join(base, d)):
-            out.append(int(d[1:]))
+        if d.startswith("v") and d[1:].isdigit():
+            if not committed or is_complete(spark, _join(base, d)):
+                out.append(int(d[1:]))
     return sorted(out)
 
 
@@ -184,8 +186,9 @@ def _gold_frames(silver: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
 
 
 def _write_gold_version(df: DataFrame, path: str) -> None:
-    # Summary tables are small; a few output files are enough.
-    df.coalesce(8).write.mode("overwrite").parquet(path)
+    # Summary tables are small; a few output files are enough.  A version
+    # folder is always new, so nothing is overwritten.
+    df.coalesce(8).write.mode("errorifexists").parquet(path)
 
 
 @dataclass
@@ -208,9 +211,9 @@ def build_gold_tables(
     tables from the written cleaned table.
 
     ``mode``: ``"errorifexists"`` refuses occupied targets, ``"overwrite"``
-    rebuilds everything, ``"resume"`` keeps each table whose write already
-    committed and rewrites the rest, so a rerun after a stop finishes
-    without duplicating rows.
+    rebuilds everything (the summary tables as new versions), ``"resume"``
+    keeps each table whose write already committed and writes the rest, so
+    a rerun after a stop finishes without duplicating rows.
     """
     if mode not in ("errorifexists", "overwrite", "resume"):
         raise ValueError(f"unknown mode {mode}")
@@ -242,7 +245,8 @@ def build_gold_tables(
             continue
         if mode == "errorifexists" and path_exists(spark, base):
             raise FileExistsError(f"{base} is occupied")
-        _write_gold_version(df, _join(base, "v1"))
+        taken = gold_versions(spark, root, name, committed=False)
+        _write_gold_version(df, _join(base, f"v{(taken[-1] if taken else 0) + 1}"))
     return BuildReport(root, validation, uniqueness, skipped)
 
 
@@ -293,10 +297,10 @@ def refresh_months(
     )
     written = read_silver(spark, root, _silver_schema(spark)).filter(pick)
     for name, recomputed in _gold_frames(written, zones).items():
-        versions = gold_versions(spark, root, name)
+        taken = gold_versions(spark, root, name, committed=False)
         previous = read_gold(spark, root, name, schema=recomputed.schema)
         kept = previous.filter(~pick)
-        nxt = (versions[-1] if versions else 0) + 1
+        nxt = (taken[-1] if taken else 0) + 1
         _write_gold_version(
             kept.unionByName(recomputed), _join(gold_root(root, name), f"v{nxt}")
         )

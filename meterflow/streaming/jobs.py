@@ -26,9 +26,9 @@ from meterflow.operators.silver import silver_trips
 from meterflow.plans.pipeline import file_months, months_filter
 from meterflow.schemas import BRONZE_TRIPS, PARTITION_COLUMNS
 from meterflow.sources.conform import conform
-from meterflow.sources.files import list_dirs, read_trips
+from meterflow.sources.files import read_trips
 from meterflow.streaming.sinks import (
-    BATCH_COLUMN,
+    read_batches,
     start_file_sink,
     start_update_log,
     write_batch,
@@ -179,8 +179,8 @@ def late_merge(
     landed at ``bronze_path``.
 
     Arriving rows are cast to the raw schema first; re-sends of landed rows
-    are dropped and new rows go to ``out``, one folder per micro-batch, so
-    a re-run batch replaces its own attempt.  :func:`read_merged` is the raw
+    are dropped and new rows go to ``out``, a new folder per attempt at a
+    micro-batch, of which readers take one per batch.  :func:`read_merged` is the raw
     table with the merged rows.
     """
     conformed = conform(delivery_stream(spark, source, max_files_per_trigger))
@@ -196,7 +196,5 @@ def late_merge(
 def read_merged(spark: SparkSession, bronze_path: str, merged: str) -> DataFrame:
     """Landed raw trips plus the rows merged from late deliveries."""
     landed = read_trips(spark, bronze_path)
-    if not any(d.startswith(f"{BATCH_COLUMN}=") for d in list_dirs(spark, merged)):
-        return landed
-    added = spark.read.schema(BRONZE_TRIPS).parquet(merged).select(*BRONZE_TRIPS.fieldNames())
+    added = read_batches(spark, merged, BRONZE_TRIPS).select(*BRONZE_TRIPS.fieldNames())
     return landed.unionByName(added)

@@ -9,21 +9,25 @@ Two kinds:
 
 * Running aggregates (the summary tables) keep their state in the query's
   checkpoint and emit, per micro-batch, the groups that changed (``update``
-  mode).  Each micro-batch's rows are written to their own
-  ``batch_id=<N>`` folder with overwrite, so a re-run of batch N replaces
-  its own earlier attempt.  The current table is the newest row of each
-  group across the batch folders.  Groups are bounded by months and zones,
-  not by rows, so the state stays small however many trips arrive.
+  mode).  Each attempt at micro-batch N writes to its own new folder
+  ``batch_id=<N>/attempt=<id>``; nothing is overwritten or deleted.  A
+  batch re-run after a failure processes the same input from the same
+  state, so any committed attempt of a batch is a correct one, and readers
+  take exactly one per batch.  The current table is the newest row of each
+  group across the batches.  Groups are bounded by months and zones, not by
+  rows, so the state stays small however many trips arrive.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from meterflow.sources.files import list_dirs
+from meterflow.sources.files import is_complete, list_dirs
 
 # Run until every file present at start is processed, then stop.
 AVAILABLE_NOW = {"availableNow": True}
@@ -62,9 +66,40 @@ def read_file_sink(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder, replacing an
-    earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    """Write one attempt at a micro-batch's rows to a new folder of its own."""
+    target = f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+
+
+def committed_batches(spark: SparkSession, path: str) -> list[str]:
+    """One committed attempt folder per logged micro-batch, in batch order.
+
+    An attempt is committed when its write finished (``_SUCCESS``); of
+    several committed attempts at one batch the first by name is taken.
+    Only folder names are listed, one entry per batch.
+    """
+    out = []
+    batches = [d for d in list_dirs(spark, path) if d.startswith(f"{BATCH_COLUMN}=")]
+    for b in sorted(batches, key=lambda d: int(d.split("=", 1)[1])):
+        folder = f"{path.rstrip('/')}/{b}"
+        done = sorted(a for a in list_dirs(spark, folder) if is_complete(spark, f"{folder}/{a}"))
+        if done:
+            out.append(f"{folder}/{done[0]}")
+    return out
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of one committed attempt per micro-batch, with ``batch_id``."""
+    parts = committed_batches(spark, path)
+    logged_schema = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
+    if not parts:
+        return spark.createDataFrame([], logged_schema)
+    return (
+        spark.read.schema(logged_schema)
+        .option("basePath", path)
+        .parquet(*parts)
+        .select(*logged_schema.fieldNames())
+    )
 
 
 def start_update_log(
@@ -95,10 +130,7 @@ def read_update_log(
     One grouped ``max_by`` over the logged rows, partial-aggregated before
     its shuffle; NULL key values form their own group as in the aggregate.
     """
-    if not any(d.startswith(f"{BATCH_COLUMN}=") for d in list_dirs(spark, path)):
-        return spark.createDataFrame([], schema)
-    logged_schema = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-    logged = spark.read.schema(logged_schema).parquet(path)
+    logged = read_batches(spark, path, schema)
     values = [c for c in schema.fieldNames() if c not in keys]
     newest = logged.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")

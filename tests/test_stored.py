@@ -108,3 +108,18 @@ def test_probe_without_broadcast_gives_the_same_flags(spark, small):
     c = flag_present(lt, b, flag="hit", max_broadcast_rows=0)
     _same(a, c)
     assert a.filter("hit").count() > 0
+
+
+def test_rebuild_writes_a_new_summary_version(spark, small, scratch):
+    z = zones(spark, small)
+    root = os.path.join(scratch, "tables")
+    pipeline.build_gold_tables(spark, bronze(spark, small), z, root)
+    pipeline.build_gold_tables(spark, bronze(spark, small), z, root, mode="overwrite")
+    assert pipeline.gold_versions(spark, root, "gold_monthly_performance") == [1, 2]
+    from meterflow.operators import gold
+    from meterflow.plans.tables import silver
+
+    _same(
+        pipeline.read_gold(spark, root, "gold_zone_performance"),
+        gold.gold_zone_performance(silver(spark, small), z),
+    )

@@ -130,3 +130,17 @@ def test_late_merge(spark, small, late_files, scratch):
     pipeline.land_bronze(spark, bronze(spark, small), expected_path)
     pipeline.merge_late_delivery(spark, expected_path, late(spark, small), os.path.join(scratch, "staging"))
     _same(merged, read_trips(spark, expected_path))
+
+
+def test_a_repeated_batch_attempt_is_read_once(spark, scratch):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from meterflow.streaming.sinks import write_batch
+
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    out = os.path.join(scratch, "log")
+    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), out, 0)
+    write_batch(spark.createDataFrame([("a", 2)], schema), out, 1)
+    write_batch(spark.createDataFrame([("a", 2)], schema), out, 1)  # a re-run after a failure
+    current = sorted(tuple(r) for r in read_update_log(spark, out, schema, ["k"]).collect())
+    assert current == [("a", 2), ("b", 1)]
