@@ -117,37 +117,43 @@ def kpi_summary(monthly: DataFrame) -> DataFrame:
     )
 
 
-def yoy_monthly_trend(monthly: DataFrame) -> DataFrame:
-    """Each month beside the same month one year earlier.
-
-    A left self-join on (month, year - 1), not ``lag``, so a missing year is
-    never jumped over.
+def with_prior_year(df: DataFrame, within: list[str], measures: dict[str, str]) -> DataFrame:
+    """``df`` with, per ``measures`` entry ``column -> prior_name``, the
+    value of the row with the same ``within`` keys and a year one less.
+
+    ``df`` holds one row per (year, *within), an already aggregated table,
+    so the window partitions are small.  The previous row by year is
+    taken with ``lag`` and used only when its year is exactly one less, so
+    a missing year is never jumped over.  NULL keys form their own
+    partition, as a NULL-safe match would pair them.
     """
-    now = monthly.select(
-        "year",
-        "month",
-        "total_trips",
-        "total_revenue",
-        F.col("year").cast("int").alias("_y"),
-    )
-    prior = monthly.select(
-        (F.col("year").cast("int") + F.lit(1)).alias("_py"),
-        F.col("month").alias("_pm"),
-        F.col("total_trips").alias("prior_trips"),
-        F.col("total_revenue").alias("prior_revenue"),
-    )
-    j = now.join(
-        prior, (now["_y"] == prior["_py"]) & (now["month"] == prior["_pm"]), "left"
+    y = F.col("year").cast("int")
+    w = Window.partitionBy(*within).orderBy(y.asc_nulls_first())
+    prev = F.lag(F.struct(y.alias("y"), *[F.col(c).alias(c) for c in measures]), 1).over(w)
+    hit = F.col("_prev.y") == y - F.lit(1)
+    return (
+        df.withColumn("_prev", prev)
+        .withColumns({out: F.when(hit, F.col(f"_prev.{c}")) for c, out in measures.items()})
+        .drop("_prev")
     )
-    return j.select(
-        "year",
-        "month",
-        "total_trips",
-        "total_revenue",
-        "prior_trips",
-        "prior_revenue",
+
+
+_PRIOR = {"total_trips": "prior_trips", "total_revenue": "prior_revenue"}
+
+
+def _changes() -> list[F.Column]:
+    return [
         _pct_change("total_trips", "prior_trips").alias("trips_change_pct"),
         _pct_change("total_revenue", "prior_revenue").alias("revenue_change_pct"),
+    ]
+
+
+def yoy_monthly_trend(monthly: DataFrame) -> DataFrame:
+    """Each month beside the same month one year earlier (NULL when that
+    month is absent), with percent changes."""
+    j = with_prior_year(monthly.select("year", "month", "total_trips", "total_revenue"), ["month"], _PRIOR)
+    return j.select(
+        "year", "month", "total_trips", "total_revenue", "prior_trips", "prior_revenue", *_changes()
     )
 
 
@@ -162,17 +168,7 @@ def yoy_quarter_change(monthly: DataFrame) -> DataFrame:
         F.sum("total_trips").cast("long").alias("total_trips"),
         F.sum("total_revenue").cast("double").alias("total_revenue"),
     )
-    now = per_q.withColumn("_y", F.col("year").cast("int"))
-    prior = per_q.select(
-        (F.col("year").cast("int") + F.lit(1)).alias("_py"),
-        F.col("quarter").alias("_pq"),
-        F.col("months").alias("prior_months"),
-        F.col("total_trips").alias("prior_trips"),
-        F.col("total_revenue").alias("prior_revenue"),
-    )
-    j = now.join(
-        prior, (now["_y"] == prior["_py"]) & (now["quarter"] == prior["_pq"]), "left"
-    )
+    j = with_prior_year(per_q, ["quarter"], {"months": "prior_months", **_PRIOR})
     return j.select(
         "year",
         "quarter",
@@ -182,47 +178,19 @@ def yoy_quarter_change(monthly: DataFrame) -> DataFrame:
         "prior_months",
         "prior_trips",
         "prior_revenue",
-        _pct_change("total_trips", "prior_trips").alias("trips_change_pct"),
-        _pct_change("total_revenue", "prior_revenue").alias("revenue_change_pct"),
+        *_changes(),
     )
 
 
 def zone_yoy_change(zone_perf: DataFrame) -> DataFrame:
-    """Each zone-month beside the same zone and month a year earlier.
-
-    The zone key is matched NULL-safely, so the NULL pickup ID group meets
-    its own prior year.
-    """
+    """Each zone-month beside the same zone and month a year earlier; the
+    NULL pickup ID group meets its own prior year."""
     keys = ["pickup_location_id", "pickup_borough", "pickup_zone"]
-    now = zone_perf.select(
-        "year",
-        "month",
-        *keys,
-        "total_trips",
-        "total_revenue",
-        F.col("year").cast("int").alias("_y"),
-    )
-    prior = zone_perf.select(
-        (F.col("year").cast("int") + F.lit(1)).alias("_py"),
-        F.col("month").alias("_pm"),
-        *[F.col(k).alias(f"_p_{k}") for k in keys],
-        F.col("total_trips").alias("prior_trips"),
-        F.col("total_revenue").alias("prior_revenue"),
-    )
-    cond = (now["_y"] == prior["_py"]) & (now["month"] == prior["_pm"])
-    for k in keys:
-        cond = cond & now[k].eqNullSafe(prior[f"_p_{k}"])
-    j = now.join(prior, cond, "left")
+    j = with_prior_year(
+        zone_perf.select("year", "month", *keys, "total_trips", "total_revenue"), ["month", *keys], _PRIOR
+    )
     return j.select(
-        "year",
-        "month",
-        *keys,
-        "total_trips",
-        "total_revenue",
-        "prior_trips",
-        "prior_revenue",
-        _pct_change("total_trips", "prior_trips").alias("trips_change_pct"),
-        _pct_change("total_revenue", "prior_revenue").alias("revenue_change_pct"),
+        "year", "month", *keys, "total_trips", "total_revenue", "prior_trips", "prior_revenue", *_changes()
     )
 
 

@@ -133,3 +133,15 @@ def test_broadcast_bound_does_not_change_results(spark, small):
     a = sorted(tuple(r) for r in gold.with_route(s, zl).collect())
     b = sorted(tuple(r) for r in gold.with_route(s, zl, max_broadcast_rows=0).collect())
     assert a == b
+
+
+def test_year_over_year_never_jumps_a_missing_year(spark):
+    monthly = spark.createDataFrame(
+        [("2014", "01", 10, 100.0), ("2016", "01", 20, 300.0), ("2017", "01", 30, 300.0), ("2017", "02", 5, 50.0)],
+        "year string, month string, total_trips long, total_revenue double",
+    )
+    got = {(r.year, r.month): r for r in reports.yoy_monthly_trend(monthly).collect()}
+    assert got[("2016", "01")].prior_trips is None
+    assert got[("2017", "01")].prior_trips == 20 and got[("2017", "01")].trips_change_pct == 50.0
+    assert got[("2017", "01")].revenue_change_pct == 0.0
+    assert got[("2017", "02")].prior_trips is None
