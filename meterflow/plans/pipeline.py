@@ -119,14 +119,14 @@ def merge_late_delivery(
     new_rows = flagged.filter(~F.col("_resent")).drop("_resent")
     new_rows.write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(late.schema).parquet(staging)
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_resent"), F.lit(1))).alias("r")
-    ).first()
-    added_months = file_months(staged)
+    # Every delivered row is either a re-send or staged, so the counts need
+    # no second probe of the landed months.
+    delivered = late.count()
     added = staged.count()
+    added_months = file_months(staged) if added else []
     if added:
         land_trips(staged, bronze_path, mode="append")
-    return MergeReport(int(counts["n"]), int(counts["r"]), int(added), added_months)
+    return MergeReport(int(delivered), int(delivered - added), int(added), added_months)
 
 
 # Cleaned and summary tables ----------------------------------------------------
