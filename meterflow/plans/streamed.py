@@ -10,6 +10,7 @@ with the same folders, a job resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from meterflow.operators import gold
 from meterflow.operators.audit import rejected_trips
@@ -77,6 +78,20 @@ def stream_layer_retention_by_month(spark: SparkSession, folder: str) -> DataFra
     return read_update_log(spark, out, schema, streams.MONTH_KEYS)
 
 
+def stream_quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out, ckpt = _folders(spark, "stream-reasons")
+    run_to_end(streams.rejection_reasons(spark, _trips(folder), out, ckpt))
+    schema = StructType(
+        [
+            StructField("year", StringType()),
+            StructField("month", StringType()),
+            StructField("reason", StringType()),
+            StructField("rejected_rows", LongType(), False),
+        ]
+    )
+    return read_update_log(spark, out, schema, streams.REASON_KEYS)
+
+
 def stream_late_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw trips, then merge the late delivery as a stream."""
     landed = fresh_dir(spark, "bronze")

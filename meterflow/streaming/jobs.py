@@ -38,6 +38,7 @@ from meterflow.streaming.sources import delivery_stream, trip_stream
 MONTH_KEYS = ["year", "month"]
 ZONE_KEYS = ["year", "month", "pickup_location_id", "pickup_borough", "pickup_zone"]
 ROUTE_KEYS = list(gold.ROUTE_KEYS)
+REASON_KEYS = ["year", "month", "reason"]
 
 
 # Row outputs -------------------------------------------------------------------
@@ -143,6 +144,27 @@ def layer_retention(
     )
 
 
+def rejection_reasons(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> StreamingQuery:
+    """Keep the count of rejected raw rows per file month and reason up to
+    date while a delivery lands; a row with two reasons counts under both.
+    State is one row per month and reason."""
+    rejected = rejected_trips(trip_stream(spark, source, max_files_per_trigger), rules)
+    per_reason = (
+        rejected.select("year", "month", F.explode("reasons").alias("reason"))
+        .groupBy("year", "month", "reason")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    )
+    return start_update_log(per_reason, out, checkpoint, trigger, "rejection_reasons")
+
+
 # Late deliveries ----------------------------------------------------------------
 
 def merge_late_batch(batch: DataFrame, batch_id: int, bronze_path: str, out: str) -> None:

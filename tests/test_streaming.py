@@ -8,6 +8,7 @@ import shutil
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
 from meterflow.operators import gold
@@ -89,7 +90,7 @@ def test_clean_and_quarantine(spark, small, raw_files, scratch):
     assert cleaned.count() + quarantined.count() == everything.count()
 
 
-@pytest.mark.parametrize("kind", ["monthly", "zones", "routes", "retention"])
+@pytest.mark.parametrize("kind", ["monthly", "zones", "routes", "retention", "reasons"])
 def test_running_summaries(spark, small, raw_files, scratch, kind):
     landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
     z = zones(spark, small)
@@ -100,6 +101,13 @@ def test_running_summaries(spark, small, raw_files, scratch, kind):
         "zones": (gold.gold_zone_performance(cleaned, z), streams.ZONE_KEYS),
         "routes": (gold.gold_route_performance(cleaned, z), streams.ROUTE_KEYS),
         "retention": (layer_retention_by_month(everything), streams.MONTH_KEYS),
+        "reasons": (
+            rejected_trips(everything)
+            .select("year", "month", F.explode("reasons").alias("reason"))
+            .groupBy("year", "month", "reason")
+            .agg(F.count(F.lit(1)).alias("rejected_rows")),
+            streams.REASON_KEYS,
+        ),
     }[kind]
 
     def start(trigger, per):
@@ -109,7 +117,9 @@ def test_running_summaries(spark, small, raw_files, scratch, kind):
             return streams.zone_performance(spark, landing, z, out, ck, trigger, per)
         if kind == "routes":
             return streams.route_performance(spark, landing, z, out, ck, trigger, per)
-        return streams.layer_retention(spark, landing, out, ck, trigger, per)
+        if kind == "retention":
+            return streams.layer_retention(spark, landing, out, ck, trigger, per)
+        return streams.rejection_reasons(spark, landing, out, ck, trigger, per)
 
     _stop_and_resume(start, raw_files, landing)
     _same(read_update_log(spark, out, expected.schema, keys), expected)
