@@ -33,6 +33,7 @@ from meterflow.sources.files import is_complete, list_dirs
 AVAILABLE_NOW = {"availableNow": True}
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_PREFIX = "snapshot_upto"
 
 
 def _with_trigger(writer, trigger: dict | None):
@@ -88,18 +89,52 @@ def committed_batches(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
+def _batch_number(folder: str) -> int:
+    return int(folder.rstrip("/").rsplit("/", 2)[-2].split("=", 1)[1])
+
+
+def newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """``(N, folder)`` of the newest committed snapshot, which holds the
+    current rows after batch N; ``None`` when there is none."""
+    found = []
+    for d in list_dirs(spark, path):
+        if d.startswith(f"{SNAPSHOT_PREFIX}="):
+            folder = f"{path.rstrip('/')}/{d}"
+            done = sorted(a for a in list_dirs(spark, folder) if is_complete(spark, f"{folder}/{a}"))
+            if done:
+                found.append((int(d.split("=", 1)[1]), f"{folder}/{done[0]}"))
+    return max(found) if found else None
+
+
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of one committed attempt per micro-batch, with ``batch_id``."""
-    parts = committed_batches(spark, path)
+    """The rows of one committed attempt per micro-batch, with ``batch_id``.
+
+    When a snapshot exists, its rows stand for every batch up to the one it
+    covers (they carry that batch's number) and only later batches are
+    read.
+    """
     logged_schema = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-    if not parts:
+    snap = newest_snapshot(spark, path)
+    upto = snap[0] if snap else -1
+    parts = [p for p in committed_batches(spark, path) if _batch_number(p) > upto]
+    frames = []
+    if snap:
+        frames.append(
+            spark.read.schema(schema).parquet(snap[1]).select(*schema.fieldNames(), F.lit(upto).cast("long").alias(BATCH_COLUMN))
+        )
+    if parts:
+        frames.append(
+            spark.read.schema(logged_schema)
+            .option("basePath", path)
+            .parquet(*parts)
+            .select(*logged_schema.fieldNames())
+        )
+    if not frames:
         return spark.createDataFrame([], logged_schema)
-    return (
-        spark.read.schema(logged_schema)
-        .option("basePath", path)
-        .parquet(*parts)
-        .select(*logged_schema.fieldNames())
-    )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def start_update_log(
@@ -122,15 +157,22 @@ def start_update_log(
 
 
 def read_update_log(
-    spark: SparkSession, path: str, schema: StructType, keys: list[str]
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: list[str],
+    upto: int | None = None,
 ) -> DataFrame:
     """The current aggregate: for each group in ``keys`` the row of the
-    newest micro-batch that changed it.
+    newest micro-batch that changed it (only batches up to ``upto`` when
+    given).
 
     One grouped ``max_by`` over the logged rows, partial-aggregated before
     its shuffle; NULL key values form their own group as in the aggregate.
     """
     logged = read_batches(spark, path, schema)
+    if upto is not None:
+        logged = logged.filter(F.col(BATCH_COLUMN) <= F.lit(upto))
     values = [c for c in schema.fieldNames() if c not in keys]
     newest = logged.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
@@ -140,6 +182,27 @@ def read_update_log(
     )
 
 
+def snapshot_update_log(
+    spark: SparkSession, path: str, schema: StructType, keys: list[str]
+) -> int | None:
+    """Write the current rows of an update log as a snapshot covering every
+    batch committed so far; return the last batch it covers.
+
+    Readers then start from the newest committed snapshot and read only the
+    batches after it, so reading stays bounded however long the stream
+    runs.  Batch folders are left in place.  Safe while the stream runs:
+    later batches have higher numbers.
+    """
+    batches = committed_batches(spark, path)
+    if not batches:
+        return None
+    upto = _batch_number(batches[-1])
+    current = read_update_log(spark, path, schema, keys, upto=upto)
+    target = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}={upto}/attempt={uuid.uuid4().hex}"
+    current.coalesce(8).write.mode("errorifexists").parquet(target)
+    return upto
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` trigger to finish;
     raise its error if it failed."""

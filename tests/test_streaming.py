@@ -154,3 +154,18 @@ def test_a_repeated_batch_attempt_is_read_once(spark, scratch):
     write_batch(spark.createDataFrame([("a", 2)], schema), out, 1)  # a re-run after a failure
     current = sorted(tuple(r) for r in read_update_log(spark, out, schema, ["k"]).collect())
     assert current == [("a", 2), ("b", 1)]
+
+
+def test_snapshot_bounds_the_read_and_keeps_the_result(spark, small, raw_files, scratch):
+    from meterflow.streaming.sinks import snapshot_update_log
+
+    landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
+    expected = gold.gold_monthly_performance(silver_trips(bronze(spark, small)))
+    schema, keys = expected.schema, streams.MONTH_KEYS
+    _arrive(raw_files[:3], landing)
+    run_to_end(streams.monthly_performance(spark, landing, out, ck, None, 1), timeout_s=300)
+    covered = snapshot_update_log(spark, out, schema, keys)
+    assert covered == 2
+    _arrive(raw_files[3:], landing)
+    run_to_end(streams.monthly_performance(spark, landing, out, ck, None, 1), timeout_s=300)
+    _same(read_update_log(spark, out, schema, keys), expected)
