@@ -123,3 +123,22 @@ def test_rebuild_writes_a_new_summary_version(spark, small, scratch):
         pipeline.read_gold(spark, root, "gold_zone_performance"),
         gold.gold_zone_performance(silver(spark, small), z),
     )
+
+
+def test_zone_csv_keeps_or_removes_quotes(spark, scratch):
+    from meterflow.operators.audit import zone_lookup_unquoted
+    from meterflow.sources.files import read_zone_csv
+
+    # A made-up dictionary in the hand-kept CSV form.
+    path = os.path.join(scratch, "zones.csv")
+    with open(path, "w") as f:
+        f.write('"LocationID","Borough","Zone","service_zone"\n')
+        f.write('1,"EWR","Newark Airport","EWR"\n')
+        f.write('2," Queens ","Jamaica Bay","Boro Zone"\n')
+        f.write('264,"Unknown","NV","N/A"\n')
+    raw_rows = {r.locationid: r for r in read_zone_csv(spark, path).collect()}
+    assert raw_rows[1].zone == '"Newark Airport"'
+    standard = {r.locationid: r for r in read_zone_csv(spark, path, keep_quotes=False).collect()}
+    assert standard[1].zone == "Newark Airport"
+    cleaned = {r.locationid: r for r in zone_lookup_unquoted(read_zone_csv(spark, path)).collect()}
+    assert cleaned[1].zone == "Newark Airport" and cleaned[2].borough == "Queens"
