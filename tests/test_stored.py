@@ -142,3 +142,15 @@ def test_zone_csv_keeps_or_removes_quotes(spark, scratch):
     assert standard[1].zone == "Newark Airport"
     cleaned = {r.locationid: r for r in zone_lookup_unquoted(read_zone_csv(spark, path)).collect()}
     assert cleaned[1].zone == "Newark Airport" and cleaned[2].borough == "Queens"
+
+
+def test_command_line_report_and_build(spark, small, scratch):
+    from meterflow.__main__ import main
+    from meterflow.plans import jobs
+
+    out = os.path.join(scratch, "report")
+    assert main(["report", "kpi_summary", "--input", small, "--out", out]) == 0
+    _same(spark.read.parquet(out), jobs.kpi_summary(spark, small))
+    root = os.path.join(scratch, "tables")
+    assert main(["build", "--input", small, "--root", root]) == 0
+    assert pipeline.gold_versions(spark, root, "gold_route_performance") == [1]
