@@ -53,3 +53,13 @@ def test_no_python_in_any_report(spark, small):
             continue
         p = plan(fn(spark, small))
         assert not any(node in p for node in PYTHON_NODES), name
+
+
+def test_per_month_top_k_limits_before_the_shuffle(spark, small):
+    for job in (jobs.top_zones_per_month, jobs.top_routes_per_month):
+        assert plan(job(spark, small)).count("WindowGroupLimit") == 2, job.__name__
+
+
+def test_year_over_year_scans_trips_once(spark, small):
+    p = plan(jobs.yoy_monthly_trend(spark, small))
+    assert "Join" not in p and p.count("FileScan parquet") == 1
