@@ -72,15 +72,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(target)
 
 
-def committed_batches(spark: SparkSession, path: str) -> list[str]:
-    """One committed attempt folder per logged micro-batch, in batch order.
+def committed_batches(spark: SparkSession, path: str, after: int = -1) -> list[str]:
+    """One committed attempt folder per logged micro-batch numbered above
+    ``after``, in batch order.
 
     An attempt is committed when its write finished (``_SUCCESS``); of
     several committed attempts at one batch the first by name is taken.
-    Only folder names are listed, one entry per batch.
+    Only folder names are listed, and attempts only of the batches asked
+    for, so a reader past a snapshot lists little.
     """
     out = []
-    batches = [d for d in list_dirs(spark, path) if d.startswith(f"{BATCH_COLUMN}=")]
+    batches = [
+        d
+        for d in list_dirs(spark, path)
+        if d.startswith(f"{BATCH_COLUMN}=") and int(d.split("=", 1)[1]) > after
+    ]
     for b in sorted(batches, key=lambda d: int(d.split("=", 1)[1])):
         folder = f"{path.rstrip('/')}/{b}"
         done = sorted(a for a in list_dirs(spark, folder) if is_complete(spark, f"{folder}/{a}"))
@@ -116,7 +122,7 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     logged_schema = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
     snap = newest_snapshot(spark, path)
     upto = snap[0] if snap else -1
-    parts = [p for p in committed_batches(spark, path) if _batch_number(p) > upto]
+    parts = committed_batches(spark, path, after=upto)
     frames = []
     if snap:
         frames.append(
