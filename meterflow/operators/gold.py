@@ -18,15 +18,18 @@ from meterflow.functions.trip_columns import per_unit
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def sized_for_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows.
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows.
 
     The count reads at most ``max_rows + 1`` rows, so the check itself stays
     cheap however large ``dim`` is.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_for_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows."""
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
 
 def measures(with_tip: bool = True) -> list[Column]:
@@ -62,6 +65,15 @@ def _zone_side(zones: DataFrame, role: str) -> DataFrame:
     )
 
 
+def _join_zone(trips: DataFrame, zones: DataFrame, role: str, broadcast: bool) -> DataFrame:
+    side = _zone_side(zones, role)
+    if broadcast:
+        side = F.broadcast(side)
+    key = f"{role}_location_id"
+    joined = trips.join(side, trips[key] == side[f"_{role}_locationid"], "left")
+    return joined.drop(f"_{role}_locationid")
+
+
 def with_zone(
     trips: DataFrame,
     zones: DataFrame,
@@ -75,22 +87,16 @@ def with_zone(
     (and NULL IDs) keep one row with NULL names; an ID listed twice matches
     twice.
     """
-    side = sized_for_broadcast(_zone_side(zones, role), max_broadcast_rows)
-    key = f"{role}_location_id"
-    joined = trips.join(side, trips[key] == side[f"_{role}_locationid"], "left")
-    return joined.drop(f"_{role}_locationid")
+    return _join_zone(trips, zones, role, fits_broadcast(zones, max_broadcast_rows))
 
 
 def with_route(
     trips: DataFrame, zones: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
-    """Both trip ends joined to the dictionary, each as its own role."""
-    return with_zone(
-        with_zone(trips, zones, "pickup", max_broadcast_rows),
-        zones,
-        "dropoff",
-        max_broadcast_rows,
-    )
+    """Both trip ends joined to the dictionary, each as its own role; the
+    dictionary's size is checked once for both joins."""
+    small = fits_broadcast(zones, max_broadcast_rows)
+    return _join_zone(_join_zone(trips, zones, "pickup", small), zones, "dropoff", small)
 
 
 def gold_monthly_performance(silver: DataFrame) -> DataFrame:
