@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.trip_columns import per_unit
-from meterflow.operators.reports import _flag_airports, airport_ids
+from meterflow.operators.reports import airport_ids, flag_airports
 
 
 def temporal_demand(silver: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -45,7 +45,7 @@ def airport_share_by_month(silver: DataFrame, zones: DataFrame) -> DataFrame:
     The airport set is distinct IDs, so flagging never duplicates a trip.
     """
     airports = airport_ids(zones)
-    flagged = _flag_airports(_flag_airports(silver, airports, "pickup"), airports, "dropoff")
+    flagged = flag_airports(silver, airports)
     at_airport = F.col("pickup_is_airport") | F.col("dropoff_is_airport")
     per_month = flagged.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("total_trips"),

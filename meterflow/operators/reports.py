@@ -344,23 +344,35 @@ def airport_ids(zones: DataFrame, label: str = "Airports") -> DataFrame:
     return zones.filter(sz == F.lit(label)).select("locationid").distinct()
 
 
-def _flag_airports(df: DataFrame, airports: DataFrame, role: str) -> DataFrame:
-    from meterflow.operators.gold import sized_for_broadcast
-
-    a = sized_for_broadcast(
-        airports.select(F.col("locationid").alias(f"_{role}_airport"), F.lit(True).alias(f"{role}_is_airport"))
+def _flag_role(df: DataFrame, airports: DataFrame, role: str, broadcast: bool) -> DataFrame:
+    a = airports.select(
+        F.col("locationid").alias(f"_{role}_airport"), F.lit(True).alias(f"{role}_is_airport")
     )
+    if broadcast:
+        a = F.broadcast(a)
     j = df.join(a, df[f"{role}_location_id"] == a[f"_{role}_airport"], "left")
     return j.drop(f"_{role}_airport").withColumn(
         f"{role}_is_airport", F.coalesce(F.col(f"{role}_is_airport"), F.lit(False))
     )
 
 
+def flag_airports(df: DataFrame, airports: DataFrame) -> DataFrame:
+    """``df`` with boolean ``pickup_is_airport`` and ``dropoff_is_airport``.
+
+    ``airports`` holds distinct IDs, so flagging never duplicates a row; it
+    is broadcast to both joins after one bounded size check.
+    """
+    from meterflow.operators.gold import fits_broadcast
+
+    small = fits_broadcast(airports)
+    return _flag_role(_flag_role(df, airports, "pickup", small), airports, "dropoff", small)
+
+
 def airport_corridors(route_perf: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` highest-revenue routes starting or ending at an airport,
     labelled ``from_airport``, ``to_airport`` or ``between_airports``."""
     airports = airport_ids(zones)
-    flagged = _flag_airports(_flag_airports(route_perf, airports, "pickup"), airports, "dropoff")
+    flagged = flag_airports(route_perf, airports)
     touching = flagged.filter(F.col("pickup_is_airport") | F.col("dropoff_is_airport"))
     keys = ["pickup_location_id", "pickup_zone", "dropoff_location_id", "dropoff_zone"]
     per_route = touching.groupBy(*keys, "pickup_is_airport", "dropoff_is_airport").agg(
@@ -397,7 +409,7 @@ def two_way_corridors(
     df = route_perf
     if exclude_airports:
         airports = airport_ids(zones)
-        df = _flag_airports(_flag_airports(df, airports, "pickup"), airports, "dropoff")
+        df = flag_airports(df, airports)
         df = df.filter(~F.col("pickup_is_airport") & ~F.col("dropoff_is_airport"))
     named = df.select(
         strip_quotes("pickup_zone").alias("a"),
