@@ -23,7 +23,9 @@ nothing within a component that is already known.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.tables import stored, table
-from meterflow.llm.words import byte_classes, groups_of_texts, shingle_sets, words_of
+from meterflow.llm.words import byte_classes, groups_of_texts, mixed, sequences, words_of
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent, whole so that the limit is exact.
@@ -41,34 +43,50 @@ PERCENT = 80
 RARITY_BITS = 20
 #: Longs in the row of bits of a set.
 SIGNATURE_LONGS = 8
-
 #: Words are whatever ASCII white space separates.
 CLASSES = byte_classes(b" \t\n\v\f\r")
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+#: Sets of one n-gram's group that are paired in one go.
+BLOCK_SETS = 1024
 
 
-def _sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    return list(shingle_sets(words_of(texts, CLASSES), shingle_words))
+def _counter(ngrams: np.ndarray) -> np.ndarray:
+    return (ngrams >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
-def ngram_frequencies(documents: DataFrame, shingle_words: int) -> np.ndarray:
-    """In how many documents the n-grams of each counter occur.
+class Sets(NamedTuple):
+    """Distinct n-grams of some texts, sorted within each text, and where each
+    text's begin (one entry more than texts)."""
 
-    Tasks count for themselves and send their table in slices, which are added
-    up as they arrive; the driver gets one table of fixed size.
-    """
-    slices = 16
+    ngrams: np.ndarray
+    first: np.ndarray
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << RARITY_BITS, dtype=np.int64)
-        for batch in batches:
-            for _, texts in groups_of_texts(batch.column("text")):
-                total += np.bincount(_counter(np.concatenate(_sets(texts, shingle_words))), minlength=len(total))
-        parts = [x.tobytes() for x in total.astype(np.int64).reshape(slices, -1)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
+
+def ngram_sets(texts: pa.Array, shingle_words: int, rarity: np.ndarray) -> Sets:
+    """The n-grams of each text as 64-bit numbers that sort by rarity: the
+    level of their counter, then 58 bits of their hash."""
+    words = words_of(texts, CLASSES)
+    runs = sequences(words.hashes, shingle_words)
+    counts = np.diff(words.first)
+    lengths = np.where(counts >= shingle_words, counts - shingle_words + 1, np.minimum(counts, 1))
+    first = np.concatenate(([0], np.cumsum(lengths)))
+    ngrams = np.zeros(int(first[-1]), dtype=np.uint64)
+    for a, n, at, k in zip(words.first.tolist(), counts.tolist(), first.tolist(), lengths.tolist()):
+        if k:
+            ngrams[at : at + k] = runs[a : a + k] if n >= shingle_words else sequences(words.hashes[a : a + n], n)
+    ngrams = rarity[_counter(ngrams)] << np.uint64(58) | ngrams >> np.uint64(6)
+    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+        ngrams[a:b].sort()
+    new = np.ones(len(ngrams), dtype=bool)
+    new[1:] = ngrams[1:] != ngrams[:-1]
+    new[first[:-1][lengths > 0]] = True
+    return Sets(ngrams[new], np.concatenate(([0], np.cumsum(new)))[first])
+
+
+def summed_tables(tables: DataFrame, length: int) -> np.ndarray:
+    """The sum of many tables of ``length`` counters, which arrive as ``slice``
+    and ``counts`` and are added up as they come."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -77,42 +95,64 @@ def ngram_frequencies(documents: DataFrame, shingle_words: int) -> np.ndarray:
                 counts = np.frombuffer(counts.as_buffer(), dtype=np.int64)
                 total[part] = total[part] + counts if part in total else counts.copy()
         parts = [x.tobytes() for x in total.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(parts, pa.binary())], _SLICES)
 
-    form = "slice int, counts binary"
-    rows = documents.select("text").mapInArrow(count, form).repartition(slices, "slice").mapInArrow(add, form).collect()
-    out = np.zeros((slices, (1 << RARITY_BITS) // slices), dtype=np.int64)
-    for row in rows:
+    out = np.zeros((SLICES, length // SLICES), dtype=np.int64)
+    for row in tables.repartition(SLICES, "slice").mapInArrow(add, "slice int, counts binary").collect():
         out[row["slice"]] = np.frombuffer(row["counts"], dtype=np.int64)
     return out.reshape(-1)
 
 
-def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+SLICES = 16
+_SLICES = ["slice", "counts"]
+
+
+def _sliced(total: np.ndarray) -> pa.RecordBatch:
+    parts = [x.tobytes() for x in total.reshape(SLICES, -1)]
+    return pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], _SLICES)
+
+
+def ngram_rarity(documents: DataFrame, shingle_words: int) -> np.ndarray:
+    """A level from 0 to 63 for each counter: four for each doubling of how
+    often its n-grams occur in all documents, above an average counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, dtype=np.int64)
+        for batch in batches:
+            for _, texts in groups_of_texts(batch.column("text")):
+                runs = sequences(words_of(texts, CLASSES).hashes, shingle_words)
+                total += np.bincount(_counter(runs), minlength=len(total))
+        yield _sliced(total)
+
+    total = summed_tables(documents.select("text").mapInArrow(count, "slice int, counts binary"), 1 << RARITY_BITS)
+    above = np.log2(np.maximum(total, 1) / max(1.0, total.mean()))
+    return np.clip(np.ceil(4 * above), 0, 63).astype(np.uint64)
+
+
+def describe_sets(documents: DataFrame, shingle_words: int, percent: int, rarity: np.ndarray) -> DataFrame:
     """Per document: ``doc_id``, ``set_id`` (a 64-bit hash of its n-gram set),
     ``size``, ``prefix`` (the n-grams to join, rarest first) and ``bits``."""
-    shared = documents.sparkSession.sparkContext.broadcast(ngram_frequencies(documents, shingle_words).astype(np.float32))
+    shared = documents.sparkSession.sparkContext.broadcast(rarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency, flips = shared.value, 64 * SIGNATURE_LONGS
+        flips = 64 * SIGNATURE_LONGS
         for batch in batches:
-            for first, texts in groups_of_texts(batch.column("text")):
-                ids, sizes, prefixes, bits = [], [], [], []
-                for own in _sets(texts, shingle_words):
-                    n = len(own)
-                    order = np.lexsort((own, frequency[_counter(own)]))
-                    prefixes.append(own[order[: n - -(-percent * n // 100) + 1 if n else 0]].view(np.int64))
-                    odd = np.bincount((own % np.uint64(flips)).astype(np.int64), minlength=flips) % 2
-                    bits.append(np.packbits(odd.astype(bool)).view(np.int64))
-                    mix = own * np.uint64(0x9E3779B97F4A7C15) ^ (own >> np.uint64(29))
-                    ids.append(int((mix * (mix >> np.uint64(32) | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)))
-                    sizes.append(n)
+            for at, texts in groups_of_texts(batch.column("text")):
+                ngrams, first = ngram_sets(texts, shingle_words, shared.value)
+                sizes = np.diff(first)
+                hashes = np.concatenate(([0], np.cumsum(mixed(ngrams), dtype=np.uint64))).astype(np.uint64)
+                owner = np.repeat(np.arange(len(texts)), sizes)
+                odd = np.bincount(owner * flips + (ngrams % np.uint64(flips)).astype(np.int64), minlength=len(texts) * flips) % 2
+                bits = np.packbits(odd.astype(bool)).view(np.int64)
+                length = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+                within = np.arange(len(ngrams)) - first[owner]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(first, len(texts)),
-                        pa.array(ids, pa.int64()),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(prefixes, pa.list_(pa.int64())),
-                        pa.array(bits, pa.list_(pa.int64())),
+                        batch.column("doc_id").slice(at, len(texts)),
+                        pa.array((hashes[first[1:]] - hashes[first[:-1]]).view(np.int64)),
+                        pa.array(sizes),
+                        _lists(ngrams[within < length[owner]].view(np.int64), length),
+                        _lists(bits, np.full(len(texts), SIGNATURE_LONGS)),
                     ],
                     ["doc_id", "set_id", "size", "prefix", "bits"],
                 )
@@ -123,6 +163,10 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
     )
 
 
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32()), pa.array(values))
+
+
 def _least_overlap(percent: int) -> Column:
     return F.ceil(percent * (F.col("a.size") + F.col("b.size")) / (100 + percent))
 
@@ -158,17 +202,93 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(verify, f"a {kind}, b {kind}")
 
 
-def _full_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``id`` and the whole ``set`` of the documents whose ids are ``wanted``."""
+def _full_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int, rarity: np.ndarray) -> DataFrame:
+    """``id`` and the whole ``set`` of the documents whose ids are ``wanted``.
+
+    A table of fixed size, marked with the hashes of the wanted ids, turns
+    most other texts away before they are shuffled; the join decides.
+    """
+    length, context = 1 << 22, documents.sparkSession.sparkContext
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(length)).alias("slot")
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(length, dtype=np.int64)
+        for batch in batches:
+            total[batch.column("slot").to_numpy()] = 1
+        yield _sliced(total)
+
+    marks = wanted.select(slot).coalesce(SLICES).mapInArrow(mark, "slice int, counts binary")
+    shared = context.broadcast((summed_tables(marks, length) > 0, rarity))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value[0][batch.column("slot").to_numpy()])).select(["doc_id", "text"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in groups_of_texts(batch.column("text")):
-                own = pa.array([x.tobytes() for x in _sets(texts, shingle_words)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), own], ["id", "set"])
+            for at, texts in groups_of_texts(batch.column("text")):
+                ngrams, first = ngram_sets(texts, shingle_words, shared.value[1])
+                own = [ngrams[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), pa.array(own, pa.binary())], ["id", "set"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(read, f"id {kind}, set binary")
+    picked = documents.select("doc_id", "text", slot).mapInArrow(pick, f"doc_id {kind}, text string")
+    return picked.join(wanted, "doc_id", "left_semi").mapInArrow(read, f"id {kind}, set binary")
+
+
+def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids that share an n-gram, lie in different
+    components and pass all filters.
+
+    ``entries`` has ``ngram``, ``n`` (entries of that n-gram), ``id``,
+    ``size``, ``place``, ``component`` and ``bits``.  A large group is split
+    into blocks, and each two blocks meet in a place of their own.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_SETS)
+    dealt = (
+        entries.withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .withColumn("x", F.least("own", "other"))
+        .withColumn("y", F.greatest("own", "other"))
+        .repartition("ngram", "x", "y")
+        .sortWithinPartitions("ngram", "x", "y")
+        .select("ngram", "x", "y", "own", "id", "size", "place", "component", "bits")
+    )
+
+    def pairs_of(group: pa.RecordBatch) -> pa.RecordBatch:
+        own, x, y, size, place = (group.column(c).to_numpy() for c in ("own", "x", "y", "size", "place"))
+        component = group.column("component").to_numpy()
+        bits = group.column("bits").flatten().to_numpy().reshape(-1, SIGNATURE_LONGS)
+        a, b = np.flatnonzero(own == x), np.flatnonzero(own == y)
+        rest, total = (size - place), size[a][:, None] + size[b][None, :]
+        overlap = -(-percent * total // (100 + percent))
+        i, j = np.nonzero(
+            (component[a][:, None] != component[b][None, :])
+            & (np.minimum(rest[a][:, None], rest[b][None, :]) >= overlap)
+            & (100 * np.minimum(size[a][:, None], size[b][None, :]) >= percent * np.maximum(size[a][:, None], size[b][None, :]))
+        )
+        differ = np.bitwise_count(bits[a[i]] ^ bits[b[j]]).sum(axis=1, dtype=np.int64)
+        near = differ <= total[i, j] - 2 * overlap[i, j]
+        ids = group.column("id")
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(a[i[near]])), ids.take(pa.array(b[j[near]]))], ["a", "b"])
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            rows = [x for x in (held, batch) if x is not None and x.num_rows]
+            if not rows:
+                continue
+            rows = pa.concat_batches(rows)
+            keys = np.stack([rows.column(c).to_numpy() for c in ("ngram", "x", "y")])
+            starts = np.flatnonzero(np.any(np.diff(keys, axis=1), axis=0)) + 1
+            ends = [*starts.tolist(), *([rows.num_rows] if batch is None else [])]
+            for start, end in zip([0, *ends], ends):
+                yield pairs_of(rows.slice(start, end - start))
+            held = rows.slice(ends[-1] if ends else 0)
+
+    kind = entries.schema["id"].dataType.simpleString()
+    pairs = dealt.mapInArrow(pair, f"a {kind}, b {kind}")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -176,77 +296,56 @@ def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     and ``component_id``, the smallest id reachable over links.
 
     A text with fewer words than an n-gram has one n-gram, all its words;
-    one without words, or NULL, has none and links with nothing.  Ids must be
-    unique; rows without an id keep a NULL component.
+    one without words, or NULL, has none and links with nothing.  Ids are
+    whole numbers and must be unique; rows without an id keep a NULL component.
     """
-    described = stored(describe_sets(documents, shingle_words, percent), "sets")
-    distinct = stored(
-        described.where("size > 0 and doc_id is not null")
-        .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "size", "prefix", "bits")).alias("row"))
-        .select("set_id", F.col("row.doc_id").alias("id"), "row.size", "row.prefix", "row.bits"),
-        "distinct-sets",
-    )
+    rarity = ngram_rarity(documents, shingle_words)
+    described = stored(describe_sets(documents, shingle_words, percent, rarity), "sets")
+    usable = described.where("size > 0 and doc_id is not null")
+    kept = usable.groupBy("set_id").agg(F.min("doc_id").alias("id"))
+    distinct = usable.join(kept.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
+
     entries = distinct.select("id", "size", F.posexplode("prefix").alias("place", "ngram"))
-    leaders = (
-        entries.groupBy("ngram")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "size", "id")).alias("leader"))
-        .where("n > 1")
-        .select("ngram", "leader")
+    several = entries.groupBy("ngram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(entries.join(several, "ngram"), "shared-ngrams")
+    bits = described.select(F.col("doc_id").alias("id"), "size", "bits")
+
+    leaders = shared.groupBy("ngram").agg(F.min(F.struct("place", "size", "id")).alias("b"))
+    with_leader = (
+        shared.select("ngram", F.struct("place", "size", "id").alias("a"))
+        .join(leaders, "ngram")
+        .where((F.col("a.id") != F.col("b.id")) & _may_link(percent))
+        .select(F.least("a.id", "b.id").alias("a_id"), F.greatest("a.id", "b.id").alias("b_id"))
+        .distinct()
+    )
+    led = stored(
+        with_leader.join(bits.select(F.col("id").alias("a_id"), F.struct("size", "bits").alias("a")), "a_id")
+        .join(bits.select(F.col("id").alias("b_id"), F.struct("size", "bits").alias("b")), "b_id")
+        .where(_suffix_may_link(percent))
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")),
+        "pairs",
     )
-    shared = stored(entries.join(leaders, "ngram"), "shared-ngrams")
-
-    a, b = shared.select("leader", F.struct("id", "size", "place").alias("a")), F.col("leader").alias("b")
-    bits = distinct.select("id", "size", "bits")
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Distinct pairs of ids that pass the suffix filter."""
-        return (
-            pairs.distinct()
-            .join(bits.select(F.col("id").alias("a_id"), F.struct("size", "bits").alias("a")), "a_id")
-            .join(bits.select(F.col("id").alias("b_id"), F.struct("size", "bits").alias("b")), "b_id")
-            .where(_suffix_may_link(percent))
-            .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-        )
 
-    with_leader = a.select("a", b).where((F.col("a.id") != F.col("b.id")) & _may_link(percent))
-    first = stored(candidates(with_leader.select(F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id"))), "pairs")
-    sets = stored(_full_sets(documents, shared.select(F.col("id").alias("doc_id")).distinct(), shingle_words), "full-sets")
-    links = stored(_verified(first, sets, percent), "links")
-    known = connected_components(links)
+    def verified(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = stored(_full_sets(documents, wanted, shingle_words, rarity), "full-sets")
+        return stored(_verified(pairs, sets, percent), "links")
 
-    grouped = (
-        shared.drop("leader")
-        .join(known.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
+    links = verified(led)
+    known = connected_components(links).withColumnRenamed("node", "id")
+    # In a group of two, the leader was the only partner.
+    grouped = shared.where("n > 2").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = grouped.groupBy("ngram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_entries = stored(grouped.join(apart.select("ngram"), "ngram", "left_semi").join(bits.select("id", "bits"), "id"), "open-ngrams")
-    rest = (
-        open_entries.alias("a")
-        .join(
-            open_entries.alias("b"),
-            (F.col("a.ngram") == F.col("b.ngram"))
-            & (F.col("a.id") < F.col("b.id"))
-            & (F.col("a.component") != F.col("b.component"))
-            & _may_link(percent)
-            & _suffix_may_link(percent),
-        )
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
-        .join(first.select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")), ["a", "b"], "left_anti")
-    )
-    components = connected_components(links.unionByName(_verified(rest, sets, percent)))
-    by_set = distinct.select("set_id", "id").join(components, F.col("id") == F.col("node"), "left")
-    by_set = by_set.select("set_id", F.coalesce("component", "id").alias("component_id"))
+    open_entries = grouped.join(apart.select("ngram"), "ngram", "left_semi").join(bits.drop("size"), "id")
+    rest = stored(_pairs_apart(open_entries, percent).join(led, ["a", "b"], "left_anti"), "pairs")
+    if not rest.isEmpty():
+        known = connected_components(links.unionByName(verified(rest))).withColumnRenamed("node", "id")
+
+    by_set = kept.join(known, "id", "left").select("set_id", F.coalesce("component", "id").alias("found"))
     return (
         described.select("doc_id", F.when(F.col("size") > 0, F.col("set_id")).alias("set_id"), F.col("size").alias("n_shingles"))
         .join(by_set, "set_id", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        )
+        .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
     )
 
 

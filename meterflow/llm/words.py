@@ -114,14 +114,3 @@ def sequences(hashes: np.ndarray, length: int) -> np.ndarray:
     for i in range(length):
         out = out * np.uint64(0xD6E8FEB86659FD93) + hashes[i : i + n]
     return mixed(out)
-
-
-def shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
-    """Per text the sorted distinct hashes of its runs of ``length`` words.  A
-    shorter text has one run, all its words; a text without words has none."""
-    runs = sequences(words.hashes, length)
-    for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        if b - a >= length:
-            yield np.unique(runs[a : b - length + 1])
-        else:
-            yield sequences(words.hashes[a:b], b - a) if b > a else runs[:0]
