@@ -29,6 +29,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Counters of the rarity table, as a power of two.
 RARITY_BITS = 20
-#: Longs in the row of bits of a set.
+#: Longs in the row of bits of a set with up to ``64 * SIGNATURE_LONGS``
+#: n-grams; larger sets get twice as many for each doubling.
 SIGNATURE_LONGS = 8
 #: Words are whatever ASCII white space separates.
 CLASSES = byte_classes(b" \t\n\v\f\r")
@@ -135,15 +137,16 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int, rarity
     shared = documents.sparkSession.sparkContext.broadcast(rarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flips = 64 * SIGNATURE_LONGS
         for batch in batches:
             for at, texts in groups_of_texts(batch.column("text")):
                 ngrams, first = ngram_sets(texts, shingle_words, shared.value)
                 sizes = np.diff(first)
                 hashes = np.concatenate(([0], np.cumsum(mixed(ngrams), dtype=np.uint64))).astype(np.uint64)
                 owner = np.repeat(np.arange(len(texts)), sizes)
-                odd = np.bincount(owner * flips + (ngrams % np.uint64(flips)).astype(np.int64), minlength=len(texts) * flips) % 2
-                bits = np.packbits(odd.astype(bool)).view(np.int64)
+                flips = 64 * SIGNATURE_LONGS << np.ceil(np.log2(np.maximum(1, sizes / (64 * SIGNATURE_LONGS)))).astype(np.int64)
+                ends = np.cumsum(flips)
+                place = (ends - flips)[owner] + (ngrams % flips[owner].astype(np.uint64)).astype(np.int64)
+                bits = np.packbits(np.bincount(place, minlength=ends[-1]) % 2 == 1).tobytes()
                 length = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
                 within = np.arange(len(ngrams)) - first[owner]
                 yield pa.RecordBatch.from_arrays(
@@ -152,14 +155,14 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int, rarity
                         pa.array((hashes[first[1:]] - hashes[first[:-1]]).view(np.int64)),
                         pa.array(sizes),
                         _lists(ngrams[within < length[owner]].view(np.int64), length),
-                        _lists(bits, np.full(len(texts), SIGNATURE_LONGS)),
+                        pa.array([bits[a:b] for a, b in zip(((ends - flips) // 8).tolist(), (ends // 8).tolist())], pa.binary()),
                     ],
                     ["doc_id", "set_id", "size", "prefix", "bits"],
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, set_id long, size long, prefix array<long>, bits array<long>"
+        describe, f"doc_id {kind}, set_id long, size long, prefix array<long>, bits binary"
     )
 
 
@@ -177,10 +180,48 @@ def _may_link(percent: int) -> Column:
     return (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")) & (rest >= _least_overlap(percent))
 
 
-def _suffix_may_link(percent: int) -> Column:
-    """Bits that differ between ``a`` and ``b`` are n-grams that only one has."""
-    differ = sum((F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(SIGNATURE_LONGS)), F.lit(0))
-    return differ <= F.col("a.size") + F.col("b.size") - 2 * _least_overlap(percent)
+def bits_that_differ(bits: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """In how many bits entries ``i`` and ``j`` of ``bits`` differ, pair by
+    pair.  A longer row is folded to the length of the shorter, which gives
+    the row that its set would have at that length."""
+    lengths = pc.binary_length(bits).to_numpy() // 8
+    rows, place = {}, np.zeros(len(bits), dtype=np.int64)
+    for n in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == n)
+        rows[n] = np.frombuffer(b"".join(bits.take(pa.array(own)).to_pylist()), dtype=np.uint64).reshape(-1, n)
+        place[own] = np.arange(len(own))
+    out = np.zeros(len(i), dtype=np.int64)
+    for a in rows:
+        for b in rows:
+            both, n = np.flatnonzero((lengths[i] == a) & (lengths[j] == b)), min(a, b)
+            step = max(1, (1 << 20) // max(a, b))
+            for at in range(0, len(both), step):
+                own = both[at : at + step]
+                x = np.bitwise_xor.reduce(rows[a][place[i[own]]].reshape(-1, a // n, n), axis=1)
+                y = np.bitwise_xor.reduce(rows[b][place[j[own]]].reshape(-1, b // n, n), axis=1)
+                out[own] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+    return out
+
+
+def _suffix_may_link(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of structs with ``id``, ``size`` and ``bits`` whose
+    sets don't differ too much, judging by their bits; as ids."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total, n = batch.column("total").to_numpy(), np.arange(batch.num_rows)
+            bits = pa.concat_arrays([batch.column("a_bits"), batch.column("b_bits")])
+            near = bits_that_differ(bits, n, n + len(n)) <= total - 2 * -(-percent * total // (100 + percent))
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    kind = pairs.select("a.id").schema["id"].dataType.simpleString()
+    return pairs.select(
+        F.col("a.id").alias("a"),
+        F.col("b.id").alias("b"),
+        (F.col("a.size") + F.col("b.size")).alias("total"),
+        F.col("a.bits").alias("a_bits"),
+        F.col("b.bits").alias("b_bits"),
+    ).mapInArrow(judge, f"a {kind}, b {kind}")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -257,20 +298,23 @@ def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
 
     def pairs_of(group: pa.RecordBatch) -> pa.RecordBatch:
         own, x, y, size, place = (group.column(c).to_numpy() for c in ("own", "x", "y", "size", "place"))
-        component = group.column("component").to_numpy()
-        bits = group.column("bits").flatten().to_numpy().reshape(-1, SIGNATURE_LONGS)
+        component, rest = group.column("component").to_numpy(), size - place
         a, b = np.flatnonzero(own == x), np.flatnonzero(own == y)
-        rest, total = (size - place), size[a][:, None] + size[b][None, :]
-        overlap = -(-percent * total // (100 + percent))
-        i, j = np.nonzero(
-            (component[a][:, None] != component[b][None, :])
-            & (np.minimum(rest[a][:, None], rest[b][None, :]) >= overlap)
-            & (100 * np.minimum(size[a][:, None], size[b][None, :]) >= percent * np.maximum(size[a][:, None], size[b][None, :]))
-        )
-        differ = np.bitwise_count(bits[a[i]] ^ bits[b[j]]).sum(axis=1, dtype=np.int64)
-        near = differ <= total[i, j] - 2 * overlap[i, j]
+        found = []
+        for at in range(0, len(a), 64):
+            i, j = a[at : at + 64][:, None], b[None, :]
+            overlap = -(-percent * (size[i] + size[j]) // (100 + percent))
+            i, j = np.nonzero(
+                (component[i] != component[j])
+                & (np.minimum(rest[i], rest[j]) >= overlap)
+                & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
+            )
+            found.append((a[i + at], b[j]))
+        i, j = (np.concatenate(k) for k in zip(*found)) if found else (a, a)
+        total = size[i] + size[j]
+        near = bits_that_differ(group.column("bits"), i, j) <= total - 2 * -(-percent * total // (100 + percent))
         ids = group.column("id")
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(a[i[near]])), ids.take(pa.array(b[j[near]]))], ["a", "b"])
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(i[near])), ids.take(pa.array(j[near]))], ["a", "b"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -287,8 +331,7 @@ def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
             held = rows.slice(ends[-1] if ends else 0)
 
     kind = entries.schema["id"].dataType.simpleString()
-    pairs = dealt.mapInArrow(pair, f"a {kind}, b {kind}")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return dealt.mapInArrow(pair, f"a {kind}, b {kind}")
 
 
 def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -315,29 +358,38 @@ def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
         shared.select("ngram", F.struct("place", "size", "id").alias("a"))
         .join(leaders, "ngram")
         .where((F.col("a.id") != F.col("b.id")) & _may_link(percent))
-        .select(F.least("a.id", "b.id").alias("a_id"), F.greatest("a.id", "b.id").alias("b_id"))
+        .select(F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id"))
         .distinct()
+        .join(bits.select(F.col("id").alias("a_id"), F.struct("id", "size", "bits").alias("a")), "a_id")
+        .join(bits.select(F.col("id").alias("b_id"), F.struct("id", "size", "bits").alias("b")), "b_id")
     )
-    led = stored(
-        with_leader.join(bits.select(F.col("id").alias("a_id"), F.struct("size", "bits").alias("a")), "a_id")
-        .join(bits.select(F.col("id").alias("b_id"), F.struct("size", "bits").alias("b")), "b_id")
-        .where(_suffix_may_link(percent))
-        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")),
-        "pairs",
-    )
+    led = stored(_suffix_may_link(with_leader, percent), "pairs")
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def verified(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = stored(_full_sets(documents, wanted, shingle_words, rarity), "full-sets")
         return stored(_verified(pairs, sets, percent), "links")
 
-    links = verified(led)
+    # One leader for each set is enough to begin with.
+    first = ordered(led.groupBy("a").agg(F.min("b").alias("b")))
+    links = verified(first)
     known = connected_components(links).withColumnRenamed("node", "id")
+
     # In a group of two, the leader was the only partner.
     grouped = shared.where("n > 2").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = grouped.groupBy("ngram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     open_entries = grouped.join(apart.select("ngram"), "ngram", "left_semi").join(bits.drop("size"), "id")
-    rest = stored(_pairs_apart(open_entries, percent).join(led, ["a", "b"], "left_anti"), "pairs")
+    ends = [known.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in ("a", "b")]
+    led_apart = (
+        led.join(ends[0], "a", "left")
+        .join(ends[1], "b", "left")
+        .where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b"))
+    )
+    rest = ordered(_pairs_apart(open_entries, percent).unionByName(led_apart.select("a", "b")))
+    rest = stored(rest.join(first, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         known = connected_components(links.unionByName(verified(rest))).withColumnRenamed("node", "id")
 

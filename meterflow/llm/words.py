@@ -66,6 +66,12 @@ def groups_of_texts(texts: pa.Array, most_bytes: int = GROUP_BYTES) -> Iterator[
         start = end
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of an odd number modulo 2^64, and of its inverse.
+    Sums of letters times powers give the hash of any stretch of bytes."""
+    return _powers(1 << max(20, n.bit_length()))
+
+
 @lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     base = 0x9E3779B97F4A7C15
@@ -99,7 +105,7 @@ def words_of(texts: pa.Array, classes: ByteClasses) -> Words:
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    power, inverse = _powers(1 << max(20, int(len(raw)).bit_length()))
+    power, inverse = powers(len(raw))
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(classes.value[raw] * power[: len(raw)], out=sums[1:])
     hashes = mixed((sums[end] - sums[start]) * inverse[start])
