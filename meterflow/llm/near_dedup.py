@@ -86,16 +86,16 @@ def ngram_sets(texts: pa.Array, shingle_words: int, rarity: np.ndarray) -> Sets:
     return Sets(ngrams[new], np.concatenate(([0], np.cumsum(new)))[first])
 
 
-def summed_tables(tables: DataFrame, length: int) -> np.ndarray:
-    """The sum of many tables of ``length`` counters, which arrive as ``slice``
-    and ``counts`` and are added up as they come."""
+def combined_tables(tables: DataFrame, length: int, combine: np.ufunc) -> np.ndarray:
+    """One table from many of ``length`` numbers, which arrive as ``slice`` and
+    ``counts`` and are combined as they come."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
                 counts = np.frombuffer(counts.as_buffer(), dtype=np.int64)
-                total[part] = total[part] + counts if part in total else counts.copy()
+                total[part] = combine(total[part], counts) if part in total else counts.copy()
         parts = [x.tobytes() for x in total.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(parts, pa.binary())], _SLICES)
 
@@ -126,7 +126,7 @@ def ngram_rarity(documents: DataFrame, shingle_words: int) -> np.ndarray:
                 total += np.bincount(_counter(runs), minlength=len(total))
         yield _sliced(total)
 
-    total = summed_tables(documents.select("text").mapInArrow(count, "slice int, counts binary"), 1 << RARITY_BITS)
+    total = combined_tables(documents.select("text").mapInArrow(count, "slice int, counts binary"), 1 << RARITY_BITS, np.add)
     above = np.log2(np.maximum(total, 1) / max(1.0, total.mean()))
     return np.clip(np.ceil(4 * above), 0, 63).astype(np.uint64)
 
@@ -249,21 +249,23 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int, rari
     A table of fixed size, marked with the hashes of the wanted ids, turns
     most other texts away before they are shuffled; the join decides.
     """
-    length, context = 1 << 22, documents.sparkSession.sparkContext
+    length, context = 1 << 24, documents.sparkSession.sparkContext
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(length)).alias("slot")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(length, dtype=np.int64)
+        total = np.zeros(length, dtype=bool)
         for batch in batches:
-            total[batch.column("slot").to_numpy()] = 1
-        yield _sliced(total)
+            total[batch.column("slot").to_numpy()] = True
+        yield _sliced(np.packbits(total).view(np.int64))
 
     marks = wanted.select(slot).coalesce(SLICES).mapInArrow(mark, "slice int, counts binary")
-    shared = context.broadcast((summed_tables(marks, length) > 0, rarity))
+    shared = context.broadcast((combined_tables(marks, length // 64, np.bitwise_or).view(np.uint8), rarity))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(shared.value[0][batch.column("slot").to_numpy()])).select(["doc_id", "text"])
+            slot = batch.column("slot").to_numpy()
+            marked = shared.value[0][slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(marked == 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,25 +298,22 @@ def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
         .select("ngram", "x", "y", "own", "id", "size", "place", "component", "bits")
     )
 
-    def pairs_of(group: pa.RecordBatch) -> pa.RecordBatch:
-        own, x, y, size, place = (group.column(c).to_numpy() for c in ("own", "x", "y", "size", "place"))
-        component, rest = group.column("component").to_numpy(), size - place
-        a, b = np.flatnonzero(own == x), np.flatnonzero(own == y)
-        found = []
+    def pairs_of(own, x, y, size, place, component, bits) -> tuple[np.ndarray, np.ndarray]:
+        rest, a, b = size - place, np.flatnonzero(own == x), np.flatnonzero(own == y)
+        found = [(a[:0], a[:0])]
         for at in range(0, len(a), 64):
-            i, j = a[at : at + 64][:, None], b[None, :]
-            overlap = -(-percent * (size[i] + size[j]) // (100 + percent))
-            i, j = np.nonzero(
-                (component[i] != component[j])
-                & (np.minimum(rest[i], rest[j]) >= overlap)
-                & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
-            )
-            found.append((a[i + at], b[j]))
-        i, j = (np.concatenate(k) for k in zip(*found)) if found else (a, a)
-        total = size[i] + size[j]
-        near = bits_that_differ(group.column("bits"), i, j) <= total - 2 * -(-percent * total // (100 + percent))
-        ids = group.column("id")
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(i[near])), ids.take(pa.array(j[near]))], ["a", "b"])
+            i, j = a[at : at + 64, None], b[None, :]
+            total = size[i] + size[j]
+            overlap = -(-percent * total // (100 + percent))
+            may = (component[i] != component[j]) & (np.minimum(rest[i], rest[j]) >= overlap)
+            may &= 100 * np.minimum(size[i], size[j]) >= percent * (total - np.minimum(size[i], size[j]))
+            if x[0] == y[0]:
+                may &= i < j
+            k, m = np.nonzero(may)
+            if len(k):
+                near = bits_that_differ(bits, a[at + k], b[m]) <= (total - 2 * overlap)[k, m]
+                found.append((a[at + k[near]], b[m[near]]))
+        return tuple(np.concatenate(k) for k in zip(*found))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -323,11 +322,17 @@ def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
             if not rows:
                 continue
             rows = pa.concat_batches(rows)
-            keys = np.stack([rows.column(c).to_numpy() for c in ("ngram", "x", "y")])
+            columns = [rows.column(c).to_numpy() for c in ("own", "x", "y", "size", "place", "component")]
+            keys = np.stack([rows.column("ngram").to_numpy(), *columns[1:3]])
             starts = np.flatnonzero(np.any(np.diff(keys, axis=1), axis=0)) + 1
             ends = [*starts.tolist(), *([rows.num_rows] if batch is None else [])]
+            found = [(keys[0, :0].astype(np.int64),) * 2]
             for start, end in zip([0, *ends], ends):
-                yield pairs_of(rows.slice(start, end - start))
+                if end - start > 1:
+                    i, j = pairs_of(*(c[start:end] for c in columns), rows.column("bits").slice(start, end - start))
+                    found.append((start + i, start + j))
+            ids = rows.column("id")
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.concatenate(k))) for k in zip(*found)], ["a", "b"])
             held = rows.slice(ends[-1] if ends else 0)
 
     kind = entries.schema["id"].dataType.simpleString()

@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.tables import table
+from meterflow.llm.tables import shuffle_partitions, stored, table
 from meterflow.llm.words import groups_of_texts, mixed, powers, text_bytes
 
 LENGTH = 400
@@ -52,22 +52,25 @@ def string_hashes(raw: np.ndarray, length: int) -> np.ndarray:
     return mixed((sums[length:] - sums[:-length]) * inverse[: len(raw) - length + 1])
 
 
-def anchors_of(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of one text and the first and last start of the strings that
-    belong to each.  A text shorter than ``length`` has none."""
-    starts = len(raw) - length + 1
-    if starts <= 0:
-        return (np.zeros(0, dtype=np.int64),) * 3
-    hashes = string_hashes(raw, SEED_BYTES)[: starts + STRETCH - 1]
-    # The smallest hash from each start on, over stretches that double.
-    least, place, step = hashes, np.arange(len(hashes)), 1
+def anchors_of(raw: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors in texts that lie one after another in ``raw``, and the first
+    and last start of the strings that belong to each.  Texts shorter than
+    ``length`` have none, and no string crosses from one text to the next."""
+    hashes = string_hashes(raw, SEED_BYTES)
+    # A hash and its place in one number: the smallest is the leftmost of equals.
+    least = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
+    step = 1
     while step < STRETCH:
-        left, right = least[:-step], least[step:]
-        place = np.where(left <= right, place[:-step], place[step:])
-        least, step = np.minimum(left, right), step * 2
-    owner = place[:starts]
+        least, step = np.minimum(least[:-step], least[step:]), step * 2
+    inside = np.zeros(len(raw) + 1, dtype=np.int64)
+    long = np.diff(bounds) >= length
+    inside[bounds[:-1][long]] += 1
+    inside[bounds[1:][long] - length + 1] -= 1
+    starts = np.flatnonzero(np.cumsum(inside)[: len(least)])
+    owner = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(owner, prepend=-1))
-    return owner[first], first, np.append(first[1:], starts) - 1
+    last = np.append(first[1:], len(starts))[: len(first)] - 1
+    return owner[first], starts[first], starts[last]
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -156,101 +159,97 @@ def merge_runs(runs: list[Iterator]) -> Iterator[tuple[int, bytes, bytes, int, i
             node //= 2
 
 
-def repeated_starts(group: list[tuple[bytes, bytes, int, int]], length: int) -> Iterator[tuple[int, int, int]]:
-    """Document, first and last start of the strings in a group of suffixes
-    that occur at least twice.  Strings belong together only at the same
-    distance from their anchor."""
-    hashes, distance, sizes = [], [], []
-    for suffix, before, _, _ in group:
-        own = string_hashes(np.frombuffer(before + suffix, dtype=np.uint8), length)
-        hashes.append(own)
-        distance.append(len(before) - np.arange(len(own)))
-        sizes.append(len(own))
-    keys = np.concatenate(hashes) ^ mixed(np.concatenate(distance).astype(np.uint64))
-    order = np.argsort(keys, kind="stable")
+def repeated_starts(groups: list[list[tuple[bytes, bytes, int, int]]], length: int) -> np.ndarray:
+    """Document, first and last start of the strings that occur at least twice
+    in their group of suffixes, one column for each stretch.  Strings belong
+    together only at the same distance from their anchor."""
+    members = [x for group in groups for x in group]
+    ends = np.cumsum([len(before) + len(suffix) for suffix, before, _, _ in members])
+    sizes = np.diff(ends, prepend=0) - length + 1
+    lead, document, place = (np.array(x, dtype=np.int64) for x in zip(*((len(b), d, p) for _, b, d, p in members)))
+    group = np.repeat(np.arange(len(groups)), [len(x) for x in groups])
+    own = np.repeat(np.arange(len(members)), sizes)
+    within = np.arange(len(own)) - (np.cumsum(sizes) - sizes)[own]
+    raw = np.frombuffer(b"".join(part for suffix, before, _, _ in members for part in (before, suffix)), dtype=np.uint8)
+    keys = string_hashes(raw, length)[(ends - sizes - length + 1)[own] + within]
+    keys ^= mixed(((group[own] << 16) + (lead[own] - within)).astype(np.uint64))
+    order = np.argsort(keys)
     same = keys[order[1:]] == keys[order[:-1]]
-    twice = np.zeros(len(keys) + 1, dtype=bool)
+    twice = np.zeros(len(keys), dtype=bool)
     twice[order[1:][same]] = twice[order[:-1][same]] = True
-    at = 0
-    for (_, before, document, place), n in zip(group, sizes):
-        own = np.concatenate(([False], twice[at : at + n], [False]))
-        edges = np.flatnonzero(own[1:] != own[:-1]) + place - len(before)
-        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            yield document, a, b - 1
-        at += n
+    found = np.flatnonzero(twice)
+    new = (np.diff(found, prepend=-2) != 1) | (np.diff(own[found], prepend=-1) != 0)
+    begin = found[new]
+    end = found[np.append(np.flatnonzero(new)[1:], len(found))[: len(begin)] - 1]
+    base = (place - lead)[own[begin]]
+    return np.stack([document[own[begin]], base + within[begin], base + within[end]])
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Stretches of bytes to remove: ``doc_id``, ``start`` and ``end``, which
     may overlap.  ``doc_id`` is a whole number and unique."""
     ahead = length - STRETCH + 1
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def texts_of(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for first, texts in groups_of_texts(batch.column("text")):
-            raw, bounds = text_bytes(texts)
-            for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-                if b - a >= length:
-                    yield first + i, raw[a:b]
+    parts = shuffle_partitions(documents.sparkSession)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for i, raw in texts_of(batch):
-                places = anchors_of(raw, length)[0]
-                rows.append((i, places, string_hashes(raw, ahead)[places].view(np.int64)))
-            if rows:
-                owner = np.repeat([i for i, _, _ in rows], [len(p) for _, p, _ in rows])
+            for at, texts in groups_of_texts(batch.column("text")):
+                raw, bounds = text_bytes(texts)
+                if len(raw) < length:
+                    continue
+                places, first, last = anchors_of(raw, bounds, length)
+                owner = np.searchsorted(bounds, places, side="right") - 1
+                # Place in the text, and how far the strings' starts lie before it.
+                packed = (places - bounds[owner]) << 16 | (places - first) << 8 | (places - last)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").take(pa.array(owner)),
-                        pa.array(np.concatenate([p for _, p, _ in rows]).astype(np.int32)),
-                        pa.array(np.concatenate([h for _, _, h in rows])),
+                        batch.column("doc_id").take(pa.array(at + owner)),
+                        pa.array(packed),
+                        pa.array(string_hashes(raw, ahead)[places].view(np.int64)),
                     ],
-                    ["doc_id", "place", "next"],
+                    ["doc_id", "anchor", "next"],
                 )
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs: dict[int, list] = {}
-            for i, raw in texts_of(batch):
-                wanted = set(batch.column("places")[i].as_py())
-                data, document = raw.tobytes(), batch.column("doc_id")[i].as_py()
-                anchors = anchors_of(raw, length)
-                targets = string_hashes(raw, ahead)[anchors[0]] % np.uint64(parts)
-                for place, first, last, target in zip(*(x.tolist() for x in (*anchors, targets))):
-                    if place in wanted:
-                        runs.setdefault(target, []).append((data[place : last + length], data[first:place], document, place))
+            for document, text, anchors in zip(*(batch.column(c) for c in ("doc_id", "text", "anchors"))):
+                data, document = text.as_py().encode(), document.as_py()
+                for packed, following in zip(anchors.values.field(0).to_pylist(), anchors.values.field(1).to_pylist()):
+                    place, before, after = packed >> 16, packed >> 8 & 255, packed & 255
+                    suffix = data[place : place - after + length]
+                    runs.setdefault(following % parts, []).append((suffix, data[place - before : place], document, place))
             coded = [front_coded(sorted(run)) for run in runs.values()]
             yield pa.RecordBatch.from_arrays([pa.array(list(runs), pa.int64()), pa.array(coded, pa.binary())], ["part", "run"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = [read_run(run) for batch in batches for run in batch.column("run").to_pylist()]
-        found, group = [], []
+        groups, held = [[]], 0
         for same, *suffix in merge_runs(runs) if runs else ():
-            if same < ahead and group:
-                found += repeated_starts(group, length) if len(group) > 1 else ()
-                group = []
-            group.append(suffix)
-            if len(found) > 50_000:
-                yield _spans(found, length)
-                found = []
-        found += repeated_starts(group, length) if len(group) > 1 else ()
-        yield _spans(found, length)
+            if same < ahead:
+                if len(groups[-1]) < 2:
+                    groups.pop()
+                if held > 1000:
+                    if groups:
+                        yield _spans(repeated_starts(groups, length), length)
+                    groups, held = [], 0
+                groups.append([])
+            groups[-1].append(suffix)
+            held += 1
+        groups = [group for group in groups if len(group) > 1]
+        if groups:
+            yield _spans(repeated_starts(groups, length), length)
 
     texts = documents.where("text is not null and doc_id is not null").select("doc_id", "text")
-    anchors = texts.mapInArrow(mark, "doc_id long, place int, next long")
+    anchors = stored(texts.mapInArrow(mark, "doc_id long, anchor long, next long"), "anchors")
     several = anchors.groupBy("next").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("next")
-    wanted = anchors.join(several, "next").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    runs = texts.join(wanted, "doc_id").mapInArrow(sort_runs, "part long, run binary")
+    wanted = anchors.join(several, "next").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "next")).alias("anchors"))
+    runs = texts.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(sort_runs, "part long, run binary")
     return runs.repartition(parts, "part").mapInArrow(merge, "doc_id long, start long, end long")
 
 
-def _spans(found: list[tuple[int, int, int]], length: int) -> pa.RecordBatch:
-    columns = np.array(found, dtype=np.int64).reshape(-1, 3)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[:, 0]), pa.array(columns[:, 1]), pa.array(columns[:, 2] + length)], ["doc_id", "start", "end"]
-    )
+def _spans(found: np.ndarray, length: int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(found[2] + length)], ["doc_id", "start", "end"])
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
