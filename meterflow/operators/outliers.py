@@ -166,3 +166,35 @@ def outlier_profile(
             )
         aggs.append(_typed(name, F.max(F.when(mine, F.col("v")))).alias(f"max_{name}"))
     return running.agg(*aggs)
+
+
+def zone_pair_duration_profile(bronze: DataFrame, limit_minutes: int = 180) -> DataFrame:
+    """Trip durations per directed zone pair over all raw trips, to flag routes
+    whose trips take implausibly long.
+
+    Percentiles are approximate durations of the pair itself.  A NULL zone ID
+    is a value of its own; trips without a duration count only in
+    ``total_trips``.
+    """
+    minutes = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    percentiles = F.percentile_approx("minutes", [0.5, 0.95, 0.99], 10_000)
+    return (
+        bronze.select("pulocationid", "dolocationid", minutes.alias("minutes"))
+        .groupBy(F.col("pulocationid").alias("pickup_location_id"), F.col("dolocationid").alias("dropoff_location_id"))
+        .agg(
+            F.count(F.lit(1)).alias("total_trips"),
+            F.count("minutes").alias("timed_trips"),
+            F.count_if(F.col("minutes") > limit_minutes).alias("over_limit_trips"),
+            percentiles.alias("p"),
+            F.max("minutes").alias("max_duration"),
+        )
+        .select(
+            "pickup_location_id",
+            "dropoff_location_id",
+            "total_trips",
+            "timed_trips",
+            "over_limit_trips",
+            *(F.col("p")[i].alias(f"{name}_duration") for i, name in enumerate(("median", "p95", "p99"))),
+            "max_duration",
+        )
+    )

@@ -55,12 +55,13 @@ def trip_time_features(bronze: DataFrame) -> DataFrame:
     """Every raw trip with its whole-minute duration, pickup hour and ISO
     weekday; nothing is filtered."""
     return bronze.select(
-        "*",
+        "tpep_pickup_datetime",
+        "tpep_dropoff_datetime",
         duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime").alias(
             "trip_duration_minutes"
         ),
-        pickup_hour("tpep_pickup_datetime").alias("pickup_hour"),
-        pickup_day_of_week("tpep_pickup_datetime").alias("pickup_day_of_week"),
+        pickup_hour("tpep_pickup_datetime").cast("long").alias("pickup_hour"),
+        pickup_day_of_week("tpep_pickup_datetime").cast("long").alias("pickup_day_of_week"),
     )
 
 
@@ -69,7 +70,8 @@ def trip_unit_revenue(bronze: DataFrame) -> DataFrame:
     divisor is 0 or NULL, so uncleaned rows never fail the query."""
     m = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
     return bronze.select(
-        "*",
+        "total_amount",
+        "trip_distance",
         m.alias("trip_duration_minutes"),
         per_unit("total_amount", "trip_distance").alias("revenue_per_mile"),
         per_unit("total_amount", m).alias("revenue_per_minute"),

@@ -247,3 +247,7 @@ def vendor_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def passenger_count_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.passenger_count_profile(bronze(spark, folder))
+
+
+def zone_pair_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers.zone_pair_duration_profile(bronze(spark, folder))

@@ -186,9 +186,9 @@ def _gold_frames(silver: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
 
 
 def _write_gold_version(df: DataFrame, path: str) -> None:
-    # Summary tables are small; a few output files are enough.  A version
+    # Rebalancing after the aggregate avoids many small files.  A version
     # folder is always new, so nothing is overwritten.
-    df.coalesce(8).write.mode("errorifexists").parquet(path)
+    df.hint("rebalance").write.mode("errorifexists").parquet(path)
 
 
 @dataclass
@@ -219,11 +219,14 @@ def build_gold_tables(
         raise ValueError(f"unknown mode {mode}")
     skipped = []
     spath = silver_path(root)
-    if mode == "resume" and is_complete(spark, spath):
+    if mode == "errorifexists":
+        for target in (spath, *(gold_root(root, name) for name in GOLD_TABLES)):
+            if path_exists(spark, target):
+                raise FileExistsError(f"{target} is occupied")
+    silver_kept = mode == "resume" and is_complete(spark, spath)
+    if silver_kept:
         skipped.append("silver_trips")
     else:
-        if mode == "errorifexists" and path_exists(spark, spath):
-            raise FileExistsError(f"{spath} is occupied")
         (
             silver_trips(bronze, rules)
             .hint("rebalance", *PARTITION_COLUMNS)
@@ -240,11 +243,10 @@ def build_gold_tables(
 
     for name, df in _gold_frames(written, zones).items():
         base = gold_root(root, name)
-        if mode == "resume" and gold_versions(spark, root, name):
+        # Summaries of an earlier cleaned table would be stale.
+        if silver_kept and gold_versions(spark, root, name):
             skipped.append(name)
             continue
-        if mode == "errorifexists" and path_exists(spark, base):
-            raise FileExistsError(f"{base} is occupied")
         taken = gold_versions(spark, root, name, committed=False)
         _write_gold_version(df, _join(base, f"v{(taken[-1] if taken else 0) + 1}"))
     return BuildReport(root, validation, uniqueness, skipped)
@@ -314,13 +316,14 @@ def refresh_late_months(
     root: str,
     staging: str,
 ) -> MergeReport:
-    """Merge a late delivery and refresh only the months it added rows to.
+    """Merge a late delivery and refresh only the months it names.
 
-    A rerun finds every delivered row present, adds nothing and rewrites
-    nothing.
+    All of them are refreshed, not only those that gained rows: if an earlier
+    run stopped between the merge and the refresh, its rows are already
+    present and only the refresh is missing.
     """
     report = merge_late_delivery(spark, bronze_path, late, staging)
-    refresh_months(spark, bronze_path, zones, root, report.months)
+    refresh_months(spark, bronze_path, zones, root, file_months(late))
     return report
 
 

@@ -82,7 +82,8 @@ def conform(df: DataFrame, schema: StructType = BRONZE_TRIPS) -> DataFrame:
             raise ConformError(f"column {field.name} is missing")
         c = _cast(field.name, F.col(src.name), src.dataType, field.dataType)
         if field.name == "month":
-            c = F.lpad(c, 2, "0")
+            # Only pad: lpad would also shorten a longer value.
+            c = F.when(F.length(c) < 2, F.lpad(c, 2, "0")).otherwise(c)
         cols.append(c.alias(field.name))
     return df.select(*cols)
 

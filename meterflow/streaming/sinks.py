@@ -205,7 +205,7 @@ def snapshot_update_log(
     upto = _batch_number(batches[-1])
     current = read_update_log(spark, path, schema, keys, upto=upto)
     target = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}={upto}/attempt={uuid.uuid4().hex}"
-    current.coalesce(8).write.mode("errorifexists").parquet(target)
+    current.hint("rebalance").write.mode("errorifexists").parquet(target)
     return upto
 
 
