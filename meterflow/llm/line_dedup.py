@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.tables import table
+from meterflow.llm.tables import stored, table
 from meterflow.llm.web import page_lines, url_host
 
 #: A line on more than this share of a host's pages is boilerplate.
@@ -47,9 +47,12 @@ def drop_repeated_lines(pages: DataFrame, **options) -> DataFrame:
 
     Pages without a host keep all lines; a NULL page has none and an empty
     text.  Columns besides ``page_id``, ``url`` and ``html`` are ignored.
+
+    The lines are read out of the pages once and stored.  The boilerplate is
+    stored too, so that Spark knows its size when it chooses the join.
     """
-    read = pages.select("page_id", url_host().alias("host"), page_lines().alias("lines"))
-    found = read.join(repeated_lines(read, **options), "host", "left")
+    read = stored(pages.select("page_id", url_host().alias("host"), page_lines().alias("lines")), "page-lines")
+    found = read.join(stored(repeated_lines(read, **options), "repeated-lines"), "host", "left")
     repeated = F.coalesce("repeated", F.array().cast("array<bigint>"))
     kept = F.filter("lines", lambda line: ~F.array_contains(repeated, F.xxhash64(line)))
     return found.withColumn("kept", kept).select(
