@@ -13,6 +13,8 @@ the text, so only some suffixes are sorted:
 3. *Sorted runs.*  Each task sorts the suffixes at its remaining anchors and
    sends them front-coded: the length of the prefix shared with the suffix
    before, and the rest.  Suffixes that start alike go to the same partition.
+   Of anchors with equal surroundings in one batch only one is sent, since the
+   strings of all of them are known to repeat.
 4. *Merge.*  A loser tree merges a partition's runs.  It keeps for every
    run's head how long a prefix it shares with the last winner, and compares
    two heads only beyond what they are known to share.
@@ -38,6 +40,9 @@ LENGTH = 400
 STRETCH = 256
 #: Bytes hashed to choose anchors.
 SEED_BYTES = 24
+#: Strings compared at a time, and suffixes hashed at a time.
+BLOCK_STRINGS = 1 << 22
+BLOCK_SUFFIXES = 4096
 
 _VALUE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -159,20 +164,39 @@ def merge_runs(runs: list[Iterator]) -> Iterator[tuple[int, bytes, bytes, int, i
             node //= 2
 
 
+def narrowed(group: list[tuple[bytes, bytes, int, int]], length: int) -> Iterator[list[tuple[bytes, bytes, int, int]]]:
+    """A group of suffixes as several, each with the strings that start within
+    a range of distances before the anchors, so that a large group is compared
+    in bounded memory.  Strings at different distances never belong together."""
+    width = max(1, BLOCK_STRINGS // len(group))
+    for near in range(0, STRETCH, width):
+        far, part = near + width - 1, []
+        for suffix, before, document, place in group:
+            lead, rest = min(len(before), far), min(len(suffix), length - near)
+            if lead + rest >= length:
+                part.append((suffix[:rest], before[len(before) - lead :], document, place))
+        if len(part) > 1:
+            yield part
+
+
 def repeated_starts(groups: list[list[tuple[bytes, bytes, int, int]]], length: int) -> np.ndarray:
     """Document, first and last start of the strings that occur at least twice
     in their group of suffixes, one column for each stretch.  Strings belong
     together only at the same distance from their anchor."""
     members = [x for group in groups for x in group]
-    ends = np.cumsum([len(before) + len(suffix) for suffix, before, _, _ in members])
-    sizes = np.diff(ends, prepend=0) - length + 1
+    sizes = np.array([len(before) + len(suffix) - length + 1 for suffix, before, _, _ in members])
     lead, document, place = (np.array(x, dtype=np.int64) for x in zip(*((len(b), d, p) for _, b, d, p in members)))
     group = np.repeat(np.arange(len(groups)), [len(x) for x in groups])
     own = np.repeat(np.arange(len(members)), sizes)
     within = np.arange(len(own)) - (np.cumsum(sizes) - sizes)[own]
-    raw = np.frombuffer(b"".join(part for suffix, before, _, _ in members for part in (before, suffix)), dtype=np.uint8)
-    keys = string_hashes(raw, length)[(ends - sizes - length + 1)[own] + within]
-    keys ^= mixed(((group[own] << 16) + (lead[own] - within)).astype(np.uint64))
+    hashes = []
+    for at in range(0, len(members), BLOCK_SUFFIXES):
+        raw = np.frombuffer(b"".join(part for suffix, before, _, _ in members[at : at + BLOCK_SUFFIXES] for part in (before, suffix)), dtype=np.uint8)
+        strings = sizes[at : at + BLOCK_SUFFIXES]
+        # Each surrounding is followed by length - 1 places that reach into the next.
+        skipped = np.repeat(np.arange(len(strings)) * (length - 1), strings)
+        hashes.append(string_hashes(raw, length)[np.arange(len(skipped)) + skipped])
+    keys = np.concatenate(hashes) ^ mixed(((group[own] << 16) + (lead[own] - within)).astype(np.uint64))
     order = np.argsort(keys)
     same = keys[order[1:]] == keys[order[:-1]]
     twice = np.zeros(len(keys), dtype=bool)
@@ -212,39 +236,63 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs: dict[int, list] = {}
+            runs: dict[int, dict] = {}
+            repeated = []
             for document, text, anchors in zip(*(batch.column(c) for c in ("doc_id", "text", "anchors"))):
                 data, document = text.as_py().encode(), document.as_py()
                 for packed, following in zip(anchors.values.field(0).to_pylist(), anchors.values.field(1).to_pylist()):
                     place, before, after = packed >> 16, packed >> 8 & 255, packed & 255
-                    suffix = data[place : place - after + length]
-                    runs.setdefault(following % parts, []).append((suffix, data[place - before : place], document, place))
-            coded = [front_coded(sorted(run)) for run in runs.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(runs), pa.int64()), pa.array(coded, pa.binary())], ["part", "run"])
+                    around = data[place : place - after + length], data[place - before : place]
+                    first = runs.setdefault(following % parts, {}).setdefault(around, (document, place))
+                    if first != (document, place):
+                        repeated += [(d, p - before, p - after) for d, p in (first, (document, place))]
+            coded = [front_coded(sorted((*around, *first) for around, first in run.items())) for run in runs.values()]
+            known = np.array(sorted(set(repeated)), dtype=np.int64).reshape(-1, 3).T
+            # The known stretches go to any one partition, without a run.
+            anywhere = int(batch.column("doc_id")[0].as_py()) % parts if batch.num_rows else 0
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([*runs, anywhere], pa.int64()),
+                    pa.array([*coded, None], pa.binary()),
+                    pa.array([None] * len(coded) + [known.tobytes()], pa.binary()),
+                ],
+                ["part", "run", "known"],
+            )
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = [read_run(run) for batch in batches for run in batch.column("run").to_pylist()]
+        runs = []
+        for batch in batches:
+            runs += [read_run(run) for run in batch.column("run").drop_null().to_pylist()]
+            for known in batch.column("known").drop_null().to_pylist():
+                yield _spans(np.frombuffer(known, dtype=np.int64).reshape(3, -1), length)
         groups, held = [[]], 0
         for same, *suffix in merge_runs(runs) if runs else ():
             if same < ahead:
-                if len(groups[-1]) < 2:
-                    groups.pop()
                 if held > 1000:
-                    if groups:
-                        yield _spans(repeated_starts(groups, length), length)
+                    yield from compare(groups)
                     groups, held = [], 0
+                elif len(groups[-1]) < 2:
+                    groups.pop()
                 groups.append([])
             groups[-1].append(suffix)
             held += 1
-        groups = [group for group in groups if len(group) > 1]
-        if groups:
-            yield _spans(repeated_starts(groups, length), length)
+        yield from compare(groups)
+
+    def compare(groups: list[list]) -> Iterator[pa.RecordBatch]:
+        large = [group for group in groups if len(group) * STRETCH > BLOCK_STRINGS]
+        small = [group for group in groups if 1 < len(group) <= BLOCK_STRINGS // STRETCH]
+        if small:
+            yield _spans(repeated_starts(small, length), length)
+        for group in large:
+            for part in narrowed(group, length):
+                yield _spans(repeated_starts([part], length), length)
 
     texts = documents.where("text is not null and doc_id is not null").select("doc_id", "text")
     anchors = stored(texts.mapInArrow(mark, "doc_id long, anchor long, next long"), "anchors")
-    several = anchors.groupBy("next").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("next")
+    # Stored, so that the join below can split a start that very many share.
+    several = stored(anchors.groupBy("next").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("next"), "repeated-anchors")
     wanted = anchors.join(several, "next").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "next")).alias("anchors"))
-    runs = texts.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(sort_runs, "part long, run binary")
+    runs = texts.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(sort_runs, "part long, run binary, known binary")
     return runs.repartition(parts, "part").mapInArrow(merge, "doc_id long, start long, end long")
 
 

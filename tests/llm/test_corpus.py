@@ -119,6 +119,21 @@ def test_repeated_passages(documents):
     assert {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeated_passages(documents).collect()} == expected
 
 
+def test_a_passage_in_most_texts(monkeypatch):
+    """Compared a few strings at a time, as a very large group would be."""
+    rng = random.Random(8)
+    passage = " ".join(rng.choices(WORDS, k=150))
+    texts = ["".join(rng.choices("abc", k=210)) + passage + " ".join(rng.choices(WORDS, k=40 + i % 3)) for i in range(60)]
+    members = [(t[300:640].encode(), t[200:300].encode(), i, 300) for i, t in enumerate(texts)]
+    whole = repeated_passages.repeated_starts([members], 400)
+    assert whole.shape[1] > 0
+    covered = {(d, s) for d, a, b in whole.T.tolist() for s in range(a, b + 1)}
+    monkeypatch.setattr(repeated_passages, "BLOCK_STRINGS", 60 * 7)
+    parts = [repeated_passages.repeated_starts([part], 400) for part in repeated_passages.narrowed(members, 400)]
+    assert len(parts) > 3
+    assert {(d, s) for part in parts for d, a, b in part.T.tolist() for s in range(a, b + 1)} == covered
+
+
 def test_benchmark_hits_in_several_blocks(spark, documents):
     items = [(1, " ".join(_texts()[4].split()[20:40])), (2, "é"), (3, None), (4, "not there at all"), (None, "é"), (2, "é")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
