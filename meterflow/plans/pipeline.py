@@ -69,7 +69,7 @@ def land_bronze(
     """
     land_trips(trips, path, mode=mode)
     name = table or unique_table_name("bronze_trips")
-    register_table(spark, name, path)
+    register_table(spark, name, path, keep=mode == "overwrite")
     repair_partitions(spark, name)
     return spark.table(name)
 

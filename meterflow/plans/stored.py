@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.plans import pipeline
-from meterflow.plans.tables import bronze, late, zones
+from meterflow.operators import gold
+from meterflow.plans import named, pipeline
+from meterflow.plans.tables import bronze, late, silver, zone_lines, zones
 from meterflow.schemas import BRONZE_TRIPS
 from meterflow.sources.files import compact, fresh_dir, read_trips
 from meterflow.sources.catalog import partition_counts
@@ -61,6 +62,41 @@ def rejected_trips_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.read_quarantine(spark, path, rejected_trips(b).schema)
 
 
+def silver_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned trips, read back by name from their stored table."""
+    return named.store_silver(bronze(spark, folder), pipeline.unique_table_name("silver_trips"), fresh_dir(spark, "silver"))
+
+
+def _summary(spark: SparkSession, summary: DataFrame, name: str) -> DataFrame:
+    return named.store_summary(summary, pipeline.unique_table_name(name), fresh_dir(spark, name))
+
+
+def gold_monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return _summary(spark, gold.gold_monthly_performance(silver(spark, folder)), "gold_monthly")
+
+
+def gold_zone_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return _summary(spark, gold.gold_zone_performance(silver(spark, folder), zones(spark, folder)), "gold_zones")
+
+
+def gold_route_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return _summary(spark, gold.gold_route_performance(silver(spark, folder), zones(spark, folder)), "gold_routes")
+
+
+def load_zone_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The dictionary file as a stored table."""
+    name = pipeline.unique_table_name("zone_lookup")
+    return named.load_zone_csv(zone_lines(spark, folder), name, fresh_dir(spark, "zones")).zones
+
+
+def publish_named_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw trips and the dictionary file to six named tables; what each
+    holds when it is read by its name."""
+    prefix = pipeline.unique_table_name("run") + "_"
+    report = named.publish(spark, bronze(spark, folder), zone_lines(spark, folder), prefix, fresh_dir(spark, "published"))
+    return named.describe_tables(spark, report.names)
+
+
 def build_gold_tables(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_dir(spark, "tables")
     pipeline.build_gold_tables(spark, bronze(spark, folder), zones(spark, folder), root)

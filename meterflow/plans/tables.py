@@ -26,6 +26,11 @@ def zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_zones(spark, table_path(folder, "zone_lookup"))
 
 
+def zone_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the hand-kept dictionary file."""
+    return spark.read.parquet(table_path(folder, "zone_csv_lines"))
+
+
 def late_path(folder: str) -> str:
     return table_path(folder, "late_trips")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.schemas import BRONZE_TRIPS, PARTITION_COLUMNS, ZONE_LOOKUP
+from meterflow.sources.zone_csv import zone_rows
 
 
 def read_trips(
@@ -46,17 +47,12 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_zone_csv(spark: SparkSession, path: str, keep_quotes: bool = True) -> DataFrame:
-    """Scan the zone dictionary from its CSV form with a header row.
+    """Scan the zone dictionary from its CSV form.
 
-    With ``keep_quotes`` the file is read without quote handling, so text
-    keeps its surrounding double quotes as the hand-kept file holds them
-    (a value holding a comma is then split; use ``keep_quotes=False`` for
-    standard CSV quoting, which also removes the quotes).
+    With ``keep_quotes`` text keeps its surrounding double quotes, as the
+    hand-kept file holds them.
     """
-    reader = spark.read.schema(ZONE_LOOKUP).option("header", True)
-    if keep_quotes:
-        reader = reader.option("quote", "")
-    return reader.csv(path)
+    return zone_rows(spark.read.text(path), "value", keep_quotes)
 
 
 def land_trips(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -73,6 +69,14 @@ def land_trips(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
+def refuse_occupied(spark: SparkSession, name: str, path: str) -> None:
+    """Raise if a table called ``name`` or anything at ``path`` exists."""
+    if spark.catalog.tableExists(name):
+        raise FileExistsError(f"table {name} exists")
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} is occupied")
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -85,6 +89,8 @@ def write_table(
     ``mode="errorifexists"`` (the default) refuses an existing table or a
     non-empty location; ``"overwrite"`` replaces it.
     """
+    if mode == "errorifexists":
+        refuse_occupied(df.sparkSession, name, path)
     writer = df
     if partition_by:
         writer = writer.hint("rebalance", *partition_by)
