@@ -226,21 +226,13 @@ def _suffix_may_link(pairs: DataFrame, percent: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct ``pairs`` (``a``, ``b``) whose sets are similar."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     with_sets = pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b"
     )
-    kind = pairs.schema["a"].dataType.simpleString()
-    return with_sets.select("a", "b", "set_a", "set_b").mapInArrow(verify, f"a {kind}, b {kind}")
+    both = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+    total = F.size("set_a").cast("long") + F.size("set_b")
+    # The union is the total less the intersection.
+    return with_sets.where((100 + percent) * both >= percent * total).select("a", "b")
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int, rarity: np.ndarray) -> DataFrame:
@@ -271,12 +263,12 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int, rari
         for batch in batches:
             for at, texts in groups_of_texts(batch.column("text")):
                 ngrams, first = ngram_sets(texts, shingle_words, shared.value[1])
-                own = [ngrams[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), pa.array(own, pa.binary())], ["id", "set"])
+                own = _lists(ngrams.view(np.int64), np.diff(first))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), own], ["id", "set"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     picked = documents.select("doc_id", "text", slot).mapInArrow(pick, f"doc_id {kind}, text string")
-    return picked.join(wanted, "doc_id", "left_semi").mapInArrow(read, f"id {kind}, set binary")
+    return picked.join(wanted, "doc_id", "left_semi").mapInArrow(read, f"id {kind}, set array<long>")
 
 
 def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
