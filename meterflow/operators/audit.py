@@ -13,15 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.rules import DEFAULT_RULES, DRY_RUN_SKIP, CleaningRules
-from meterflow.operators.gold import sized_for_broadcast
 from meterflow.operators.quality import flag_count
 from meterflow.schemas import BRONZE_TRIPS
 
 RAW_COLUMNS = [f.name for f in BRONZE_TRIPS.fields]
 
-# A set of distinct candidate rows this small is broadcast when probing a
-# large table for equal rows; beyond it both sides are shuffled.
-PROBE_BROADCAST_MAX_ROWS = 2_000_000
+# Bits of the broadcast table that marks wanted row hashes (16 MB).
+MARK_BITS = 1 << 27
 
 
 def cleaning_rule_flags(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -98,12 +96,18 @@ def misfiled_trips(bronze: DataFrame) -> DataFrame:
 def duplicate_trip_groups(bronze: DataFrame) -> DataFrame:
     """Distinct raw rows occurring more than once, with their copy count.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN.  The
-    count is partially aggregated before the shuffle, so copies of a row
-    never travel more than once per task.
+    Grouping treats NULL as equal to NULL and NaN as equal to NaN.  Row
+    hashes are counted first, so that of the whole rows only those whose hash
+    repeats are shuffled; copies of a row never travel more than once per task.
     """
+    repeated = (
+        bronze.groupBy(F.xxhash64(*RAW_COLUMNS).alias("_hash"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= F.lit(2))
+    )
     return (
-        bronze.groupBy(*RAW_COLUMNS)
+        rows_marked(bronze, repeated)
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= F.lit(2))
     )
@@ -129,7 +133,7 @@ def unmatched_zone_ids(bronze: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("role", "location_id")
         .agg(F.count(F.lit(1)).alias("trip_count"))
     )
-    known = sized_for_broadcast(zones.select(F.col("locationid").alias("_known")).distinct())
+    known = zones.select(F.col("locationid").alias("_known"))
     return per_id.join(known, per_id["location_id"] == known["_known"], "left_anti").select(
         "role", "location_id", "trip_count"
     )
@@ -210,51 +214,51 @@ def in_months_of(table: DataFrame, candidates: DataFrame) -> DataFrame:
     keys = [c for c in ("year", "month") if c in table.columns and c in candidates.columns]
     if len(keys) < 2:
         return table
-    months = sized_for_broadcast(candidates.select(*keys).distinct())
+    # Bounded by the calendar.
+    months = F.broadcast(candidates.select(*keys).distinct())
     return table.join(months, keys, "left_semi")
 
 
+def rows_marked(table: DataFrame, hashes: DataFrame, cols: list[str] = RAW_COLUMNS) -> DataFrame:
+    """The rows of ``table`` whose hash over ``cols`` may be a ``_hash`` of
+    ``hashes``: all that are, and few others.
+
+    The hashes are marked in a table of ``MARK_BITS`` bits that is broadcast,
+    so no row of ``table`` is shuffled to find out.  Rows that are equal but for
+    NaN forms or the sign of zero hash alike; unequal rows may too, so callers
+    compare the rows that are left.
+    """
+    slot = F.pmod(F.col("_hash"), F.lit(MARK_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marks = (
+        hashes.select(bucket.alias("_bucket"), bit.alias("_bit"))
+        .groupBy("_bucket")
+        .agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    )
+    byte = F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    hashed = table.withColumn("_hash", F.xxhash64(*cols)).withColumn("_bucket", bucket)
+    return hashed.join(F.broadcast(marks), "_bucket").filter(marked).select(*table.columns)
+
+
 def flag_present(
     candidates: DataFrame,
     table: DataFrame,
     cols: list[str] = RAW_COLUMNS,
     flag: str = "present",
-    max_broadcast_rows: int = PROBE_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """``candidates`` with a boolean ``flag``: does an equal row exist in
     ``table``?  Rows are equal when every column in ``cols`` is equal, NULL
     to NULL and NaN to NaN.
 
-    The candidates are usually small (a delivery) and the table large (all
-    landed trips).  Their distinct rows are broadcast when a bounded count
-    proves them few, so the large table is only scanned, never shuffled; the
-    matches found are at most the distinct candidates.  Past the bound the
-    probe is a shuffled semi-join against the table's distinct rows.
-    Candidate multiplicity is kept.
+    Of the table (all landed trips) only rows that hash like a candidate are
+    kept, each once, and then compared in full, so what is shuffled grows with
+    the candidates and not with the table.  Candidate multiplicity is kept.
     """
     prefix = "_p_"
-    table = in_months_of(table, candidates)
-    probe = candidates.select(*cols).distinct()
-    small = probe.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    renamed = probe.select(*[F.col(c).alias(prefix + c) for c in cols])
-    if small:
-        renamed = F.broadcast(renamed)
-        found = (
-            table.join(renamed, _null_safe_equal(table, renamed, cols, prefix), "inner")
-            .select(*[prefix + c for c in cols])
-            .distinct()
-        )
-    else:
-        # Distinct table rows first: partial aggregation collapses repeated
-        # copies inside each map task, so a row repeated across a large
-        # share of the table never reaches one reducer in bulk.
-        landed = table.select(*cols).distinct()
-        found = renamed.join(
-            landed, _null_safe_equal(landed, renamed, cols, prefix), "left_semi"
-        )
-    found = found.withColumn(flag, F.lit(True))
-    if small:
-        found = F.broadcast(found)
+    hashes = candidates.select(F.xxhash64(*cols).alias("_hash"))
+    alike = rows_marked(in_months_of(table, candidates), hashes, cols).select(*cols).distinct()
+    found = alike.select(*[F.col(c).alias(prefix + c) for c in cols], F.lit(True).alias(flag))
     joined = candidates.join(found, _null_safe_equal(candidates, found, cols, prefix), "left")
     return joined.select(
         *candidates.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)

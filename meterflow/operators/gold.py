@@ -1,10 +1,10 @@
 """Summary tables (Gold): per month, per pickup zone and per directed route.
 
 Each is a join of cleaned trips to the zone dictionary followed by one
-grouped aggregate.  The dictionary is broadcast only after a bounded count
-proves it small; past the bound the join is left to Spark's size-based
-choice (sort-merge with adaptive skew splitting), so a hot pickup zone never
-lands in one task.  Measures are partial-aggregated before the shuffle.
+grouped aggregate.  Spark chooses the join by the dictionary's size in bytes:
+a broadcast, or a sort-merge join with adaptive skew splitting, so a hot pickup
+zone never lands in one task.  Measures are partial-aggregated before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -14,24 +14,6 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.trip_columns import per_unit
 
-# A dictionary this small is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``dim`` holds at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows, so the check itself stays
-    cheap however large ``dim`` is.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_for_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when it holds at most ``max_rows`` rows."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
-
 def measures(with_tip: bool = True) -> list[Column]:
     """The summary measures, in column order.
 
@@ -65,21 +47,7 @@ def _zone_side(zones: DataFrame, role: str) -> DataFrame:
     )
 
 
-def _join_zone(trips: DataFrame, zones: DataFrame, role: str, broadcast: bool) -> DataFrame:
-    side = _zone_side(zones, role)
-    if broadcast:
-        side = F.broadcast(side)
-    key = f"{role}_location_id"
-    joined = trips.join(side, trips[key] == side[f"_{role}_locationid"], "left")
-    return joined.drop(f"_{role}_locationid")
-
-
-def with_zone(
-    trips: DataFrame,
-    zones: DataFrame,
-    role: str = "pickup",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def with_zone(trips: DataFrame, zones: DataFrame, role: str = "pickup") -> DataFrame:
     """Left-join the dictionary's borough and zone for one trip end.
 
     ``role`` is ``"pickup"`` or ``"dropoff"``; the trip's
@@ -87,16 +55,14 @@ def with_zone(
     (and NULL IDs) keep one row with NULL names; an ID listed twice matches
     twice.
     """
-    return _join_zone(trips, zones, role, fits_broadcast(zones, max_broadcast_rows))
+    side = _zone_side(zones, role)
+    joined = trips.join(side, trips[f"{role}_location_id"] == side[f"_{role}_locationid"], "left")
+    return joined.drop(f"_{role}_locationid")
 
 
-def with_route(
-    trips: DataFrame, zones: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Both trip ends joined to the dictionary, each as its own role; the
-    dictionary's size is checked once for both joins."""
-    small = fits_broadcast(zones, max_broadcast_rows)
-    return _join_zone(_join_zone(trips, zones, "pickup", small), zones, "dropoff", small)
+def with_route(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Both trip ends joined to the dictionary, each as its own role."""
+    return with_zone(with_zone(trips, zones, "pickup"), zones, "dropoff")
 
 
 def gold_monthly_performance(silver: DataFrame) -> DataFrame:

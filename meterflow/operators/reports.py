@@ -344,12 +344,10 @@ def airport_ids(zones: DataFrame, label: str = "Airports") -> DataFrame:
     return zones.filter(sz == F.lit(label)).select("locationid").distinct()
 
 
-def _flag_role(df: DataFrame, airports: DataFrame, role: str, broadcast: bool) -> DataFrame:
+def _flag_role(df: DataFrame, airports: DataFrame, role: str) -> DataFrame:
     a = airports.select(
         F.col("locationid").alias(f"_{role}_airport"), F.lit(True).alias(f"{role}_is_airport")
     )
-    if broadcast:
-        a = F.broadcast(a)
     j = df.join(a, df[f"{role}_location_id"] == a[f"_{role}_airport"], "left")
     return j.drop(f"_{role}_airport").withColumn(
         f"{role}_is_airport", F.coalesce(F.col(f"{role}_is_airport"), F.lit(False))
@@ -359,13 +357,9 @@ def _flag_role(df: DataFrame, airports: DataFrame, role: str, broadcast: bool) -
 def flag_airports(df: DataFrame, airports: DataFrame) -> DataFrame:
     """``df`` with boolean ``pickup_is_airport`` and ``dropoff_is_airport``.
 
-    ``airports`` holds distinct IDs, so flagging never duplicates a row; it
-    is broadcast to both joins after one bounded size check.
+    ``airports`` holds distinct IDs, so flagging never duplicates a row.
     """
-    from meterflow.operators.gold import fits_broadcast
-
-    small = fits_broadcast(airports)
-    return _flag_role(_flag_role(df, airports, "pickup", small), airports, "dropoff", small)
+    return _flag_role(_flag_role(df, airports, "pickup"), airports, "dropoff")
 
 
 def airport_corridors(route_perf: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:

@@ -101,6 +101,15 @@ class MergeReport:
     months: list[tuple[str, str]] = field(default_factory=list)
 
 
+def _append_copies_together(rows: DataFrame, path: str) -> None:
+    """Append raw trips under ``year=/month=`` folders, equal rows in one file.
+    Copies are counted before the shuffle and written out again after it."""
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies.select(*rows.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy").write.mode(
+        "append"
+    ).option("maxRecordsPerFile", 0).partitionBy(*PARTITION_COLUMNS).parquet(path)
+
+
 def merge_late_delivery(
     spark: SparkSession, bronze_path: str, late: DataFrame, staging: str
 ) -> MergeReport:
@@ -111,7 +120,9 @@ def merge_late_delivery(
     appended from there, so a failure before the append leaves the table as
     it was, and the append only adds files to the affected month folders.
     Running the merge again adds nothing, since every delivered row is then
-    present.
+    present.  If the append itself stops with only some files in place, running
+    the merge again adds the rest: equal rows share a file, so either all copies
+    of a row are there or none.
     """
     months = file_months(late)
     landed = read_trips(spark, bronze_path).filter(months_filter(months))
@@ -125,7 +136,7 @@ def merge_late_delivery(
     added = staged.count()
     added_months = file_months(staged) if added else []
     if added:
-        land_trips(staged, bronze_path, mode="append")
+        _append_copies_together(staged, bronze_path)
     return MergeReport(int(delivered), int(delivered - added), int(added), added_months)
 
 

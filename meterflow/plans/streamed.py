@@ -19,7 +19,7 @@ from meterflow.operators.silver import silver_trips
 from meterflow.plans import pipeline
 from meterflow.plans.tables import bronze, late_path, table_path, zones
 from meterflow.schemas import BRONZE_TRIPS
-from meterflow.sources.files import fresh_dir
+from meterflow.sources.files import fresh_dir, read_trips
 from meterflow.streaming import jobs as streams
 from meterflow.streaming.sinks import read_file_sink, read_update_log, run_to_end
 
@@ -93,9 +93,11 @@ def stream_quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFra
 
 
 def stream_late_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the raw trips, then merge the late delivery as a stream."""
+    """Land the raw trips, merge the late delivery as a stream, and read the
+    raw table again."""
     landed = fresh_dir(spark, "bronze")
     pipeline.land_bronze(spark, bronze(spark, folder), landed)
     out, ckpt = _folders(spark, "stream-late")
     run_to_end(streams.late_merge(spark, late_path(folder), landed, out, ckpt))
-    return streams.read_merged(spark, landed, out)
+    streams.land_merged(spark, landed, out, fresh_dir(spark, "staging"))
+    return read_trips(spark, landed)

@@ -23,7 +23,7 @@ from meterflow.operators import gold
 from meterflow.operators.audit import flag_present, rejected_trips
 from meterflow.operators.quality import layer_retention_by_month
 from meterflow.operators.silver import silver_trips
-from meterflow.plans.pipeline import file_months, months_filter
+from meterflow.plans.pipeline import MergeReport, file_months, merge_late_delivery, months_filter
 from meterflow.schemas import BRONZE_TRIPS, PARTITION_COLUMNS
 from meterflow.sources.conform import conform
 from meterflow.sources.files import read_trips
@@ -197,13 +197,13 @@ def late_merge(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Merge late deliveries arriving under ``source`` into the raw trips
-    landed at ``bronze_path``.
+    """Find the new rows of late deliveries arriving under ``source``, for the
+    raw trips landed at ``bronze_path``.
 
     Arriving rows are cast to the raw schema first; re-sends of landed rows
     are dropped and new rows go to ``out``, a new folder per attempt at a
-    micro-batch, of which readers take one per batch.  :func:`read_merged` is the raw
-    table with the merged rows.
+    micro-batch, of which readers take one per batch.  :func:`land_merged` adds
+    them to the raw table.
     """
     conformed = conform(delivery_stream(spark, source, max_files_per_trigger))
     writer = (
@@ -215,8 +215,13 @@ def late_merge(
     return writer.start()
 
 
-def read_merged(spark: SparkSession, bronze_path: str, merged: str) -> DataFrame:
-    """Landed raw trips plus the rows merged from late deliveries."""
-    landed = read_trips(spark, bronze_path)
-    added = read_batches(spark, merged, BRONZE_TRIPS).select(*BRONZE_TRIPS.fieldNames())
-    return landed.unionByName(added)
+def land_merged(spark: SparkSession, bronze_path: str, merged: str, staging: str) -> MergeReport:
+    """Add the new rows that :func:`late_merge` has set aside in ``merged`` to
+    the raw table.
+
+    This is the batch merge over those rows, so doing it again adds nothing,
+    nor does a batch merge of the same delivery.  It may run while the stream
+    does; a copy of a trip that arrives after the trip was landed is a re-send.
+    """
+    rows = read_batches(spark, merged, BRONZE_TRIPS).select(*BRONZE_TRIPS.fieldNames())
+    return merge_late_delivery(spark, bronze_path, rows, staging)

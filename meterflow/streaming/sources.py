@@ -15,6 +15,10 @@ from pyspark.sql.types import StructType
 from meterflow.schemas import BRONZE_TRIPS
 from meterflow.sources.files import _fs
 
+# Files of one micro-batch, unless a job names another number; a backlog is
+# taken in several batches.
+FILES_PER_TRIGGER = 1000
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source can watch.
@@ -31,10 +35,8 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def _reader(spark: SparkSession, schema: StructType, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader
+    files = max_files_per_trigger or FILES_PER_TRIGGER
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", int(files))
 
 
 def trip_stream(

@@ -125,13 +125,18 @@ def test_gold_totals_equal_cleaned_totals(spark, small):
         assert math.isclose(got[1], want[1], rel_tol=1e-9)
 
 
-def test_broadcast_bound_does_not_change_results(spark, small):
+def test_join_without_broadcast_gives_the_same_rows(spark, small):
     from meterflow.plans.tables import silver, zones as read_zones
 
     s = silver(spark, small)
     zl = read_zones(spark, small)
     a = sorted(tuple(r) for r in gold.with_route(s, zl).collect())
-    b = sorted(tuple(r) for r in gold.with_route(s, zl, max_broadcast_rows=0).collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = sorted(tuple(r) for r in gold.with_route(s, zl).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert a == b
 
 

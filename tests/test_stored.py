@@ -4,6 +4,7 @@ reruns."""
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,14 +101,47 @@ def test_quarantine_accounts_for_every_dropped_row(spark, small, scratch):
     assert stored + silver_trips(b).count() == b.count()
 
 
-def test_probe_without_broadcast_gives_the_same_flags(spark, small):
+@pytest.mark.parametrize("bits", [1 << 27, 1])
+def test_probe_finds_exactly_the_landed_rows(spark, odd, monkeypatch, bits):
+    """Also where all rows have the same mark, as if all hashes collided."""
+    from meterflow.operators import audit
+
+    monkeypatch.setattr(audit, "MARK_BITS", bits)
+    b, lt = bronze(spark, odd), late(spark, odd)
+    landed = {repr(tuple(r)) for r in b.select(*audit.RAW_COLUMNS).collect()}
+    flagged = [(repr(tuple(r)[:-1]), r.hit) for r in audit.flag_present(lt.select(*audit.RAW_COLUMNS), b, flag="hit").collect()]
+    assert len(flagged) == lt.count()
+    assert all(hit == (row in landed) for row, hit in flagged)
+    assert {hit for _, hit in flagged} == {True, False}
+
+
+def test_probe_tells_rows_apart_that_hash_alike(spark):
+    """A hash skips NULLs, so a value that moves to the next column keeps it."""
     from meterflow.operators.audit import flag_present
 
+    schema = "a long, b long, x double"
+    table = spark.createDataFrame([(1, None, 0.0), (2, 2, float("nan"))], schema)
+    rows = spark.createDataFrame([(None, 1, 0.0), (1, None, -0.0), (2, 2, float("nan")), (2, 2, None)], schema)
+    got = [r.hit for r in flag_present(rows, table, ["a", "b", "x"], "hit").orderBy(F.col("a").asc_nulls_first(), F.col("x").desc_nulls_last()).collect()]
+    assert got == [False, True, True, False]
+
+
+def test_merge_finishes_an_append_that_stopped_halfway(spark, small, scratch):
     b, lt = bronze(spark, small), late(spark, small)
-    a = flag_present(lt, b, flag="hit")
-    c = flag_present(lt, b, flag="hit", max_broadcast_rows=0)
-    _same(a, c)
-    assert a.filter("hit").count() > 0
+    lt = lt.unionByName(lt)
+    whole, part = os.path.join(scratch, "whole"), os.path.join(scratch, "part")
+    for path in (whole, part):
+        pipeline.land_trips(b, path)
+    before = {str(f) for f in Path(part).rglob("*.parquet")}
+    report = pipeline.merge_late_delivery(spark, whole, lt, os.path.join(scratch, "s1"))
+    assert report.added_rows > 0
+    pipeline.merge_late_delivery(spark, part, lt, os.path.join(scratch, "s2"))
+    added = sorted({str(f) for f in Path(part).rglob("*.parquet")} - before)
+    assert len(added) > 1
+    for file in added[::2]:
+        os.remove(file)
+    pipeline.merge_late_delivery(spark, part, lt, os.path.join(scratch, "s3"))
+    _same(read_trips(spark, part), read_trips(spark, whole))
 
 
 def test_rebuild_writes_a_new_summary_version(spark, small, scratch):

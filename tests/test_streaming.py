@@ -134,13 +134,19 @@ def test_late_merge(spark, small, late_files, scratch):
         return streams.late_merge(spark, landing, landed, out, ck, trigger, per)
 
     _stop_and_resume(start, late_files, landing)
-    merged = streams.read_merged(spark, landed, out)
+    assert streams.land_merged(spark, landed, out, os.path.join(scratch, "land")).added_rows > 0
+    merged = read_trips(spark, landed)
 
     expected_path = os.path.join(scratch, "batch-bronze")
     pipeline.land_bronze(spark, bronze(spark, small), expected_path)
     pipeline.merge_late_delivery(spark, expected_path, late(spark, small), os.path.join(scratch, "staging"))
     _same(merged, read_trips(spark, expected_path))
 
+    # Neither landing again nor a batch merge of the same delivery adds rows.
+    assert streams.land_merged(spark, landed, out, os.path.join(scratch, "again")).added_rows == 0
+    batch = pipeline.merge_late_delivery(spark, landed, late(spark, small), os.path.join(scratch, "batch"))
+    assert batch.added_rows == 0
+
 
 def test_a_repeated_batch_attempt_is_read_once(spark, scratch):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
