@@ -1,7 +1,7 @@
 """Summary tables (Gold): per month, per pickup zone and per directed route.
 
-Each is a join of cleaned trips to the zone dictionary followed by one
-grouped aggregate.  Spark chooses the join by the dictionary's size in bytes:
+Trips are first added up per month and zone IDs; these totals are joined to the
+zone dictionary and added up again by name.  Spark chooses the join by the dictionary's size in bytes:
 a broadcast, or a sort-merge join with adaptive skew splitting, so a hot pickup
 zone never lands in one task.  Measures are partial-aggregated before the
 shuffle.
@@ -14,27 +14,55 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.trip_columns import per_unit
 
+MONTH_KEYS = ["year", "month"]
+PAIR_KEYS = [*MONTH_KEYS, "pickup_location_id", "dropoff_location_id"]
+_SUMMED = ("total_amount", "fare_amount", "tip_amount", "trip_distance", "trip_duration_minutes")
+
+
+def trip_totals(silver: DataFrame, keys: list[str] = PAIR_KEYS) -> DataFrame:
+    """Trips, sums and non-NULL counts per ``keys``.
+
+    Any summary over some of the keys can be added up from these, so zones are
+    joined to a row per ID pair and not to every trip.  A stream can't aggregate
+    twice; there, each trip is a total of its own.
+    """
+    if silver.isStreaming:
+        trips = F.lit(1).cast("long")
+        totals = [(c, F.col(c), F.col(c).isNotNull().cast("long")) for c in _SUMMED]
+    else:
+        trips = F.count(F.lit(1))
+        totals = [(c, F.sum(c), F.count(c)) for c in _SUMMED]
+    columns = [trips.alias("trips")]
+    for c, total, known in totals:
+        columns += [total.alias(f"{c}_sum"), known.alias(f"{c}_known")]
+    return silver.select(*keys, *columns) if silver.isStreaming else silver.groupBy(*keys).agg(*columns)
+
+
 def measures(with_tip: bool = True) -> list[Column]:
-    """The summary measures, in column order.
+    """The summary measures over :func:`trip_totals`, in column order.
 
-    Means skip NULLs (``avg`` divides by the non-NULL count).  Unit revenues
-    are ratios of sums, not means of per-trip ratios, and NULL when the
-    divisor sums to 0.
+    Means skip NULLs.  Unit revenues are ratios of sums, not means of per-trip
+    ratios, and NULL when the divisor sums to 0.
     """
+
+    def total(c: str) -> Column:
+        return F.sum(f"{c}_sum")
+
+    def mean(c: str) -> Column:
+        return per_unit(total(c), F.sum(f"{c}_known"))
+
     out = [
-        F.count(F.lit(1)).alias("total_trips"),
-        F.sum("total_amount").cast("double").alias("total_revenue"),
-        F.avg("fare_amount").alias("average_fare"),
+        F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("total_trips"),
+        total("total_amount").cast("double").alias("total_revenue"),
+        mean("fare_amount").alias("average_fare"),
     ]
     if with_tip:
-        out.append(F.avg("tip_amount").alias("average_tip"))
+        out.append(mean("tip_amount").alias("average_tip"))
     out += [
-        F.avg("trip_distance").alias("average_trip_distance"),
-        F.avg("trip_duration_minutes").alias("average_trip_duration"),
-        per_unit(F.sum("total_amount"), F.sum("trip_distance")).alias("revenue_per_mile"),
-        per_unit(F.sum("total_amount"), F.sum("trip_duration_minutes")).alias(
-            "revenue_per_minute"
-        ),
+        mean("trip_distance").alias("average_trip_distance"),
+        mean("trip_duration_minutes").alias("average_trip_duration"),
+        per_unit(total("total_amount"), total("trip_distance")).alias("revenue_per_mile"),
+        per_unit(total("total_amount"), total("trip_duration_minutes")).alias("revenue_per_minute"),
     ]
     return out
 
@@ -67,7 +95,11 @@ def with_route(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def gold_monthly_performance(silver: DataFrame) -> DataFrame:
     """Eight measures per file (year, month)."""
-    return silver.groupBy("year", "month").agg(*measures())
+    return monthly_summary(trip_totals(silver, MONTH_KEYS))
+
+
+def monthly_summary(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*MONTH_KEYS).agg(*measures())
 
 
 def gold_zone_performance(
@@ -78,7 +110,11 @@ def gold_zone_performance(
     A missing match or a NULL stored name is labelled ``unknown``; a NULL
     pickup ID is its own group.
     """
-    j = with_zone(silver, zones, "pickup")
+    return zone_summary(trip_totals(silver, [*MONTH_KEYS, "pickup_location_id"]), zones, unknown)
+
+
+def zone_summary(totals: DataFrame, zones: DataFrame, unknown: str = "Unknown") -> DataFrame:
+    j = with_zone(totals, zones, "pickup")
     keyed = j.withColumns(
         {
             "pickup_borough": F.coalesce("pickup_borough", F.lit(unknown)),
@@ -107,4 +143,8 @@ def gold_route_performance(silver: DataFrame, zones: DataFrame) -> DataFrame:
 
     Unmatched names stay NULL.  A to B and B to A are different routes.
     """
-    return with_route(silver, zones).groupBy(*ROUTE_KEYS).agg(*measures(with_tip=False))
+    return route_summary(trip_totals(silver), zones)
+
+
+def route_summary(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    return with_route(totals, zones).groupBy(*ROUTE_KEYS).agg(*measures(with_tip=False))

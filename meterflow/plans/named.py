@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.rules import DEFAULT_RULES, CleaningRules
-from meterflow.operators import gold, quality
+from meterflow.operators import quality
 from meterflow.operators.silver import silver_trips
-from meterflow.plans.pipeline import GOLD_TABLES, ValidationError
+from meterflow.plans.pipeline import GOLD_TABLES, ValidationError, summary_tables
 from meterflow.schemas import PARTITION_COLUMNS
 from meterflow.sources.files import refuse_occupied, write_table
 from meterflow.sources.zone_csv import is_zone_line, zone_rows
@@ -82,13 +82,9 @@ def publish(
     write_table(trips, names["trips"], paths["trips"], PARTITION_COLUMNS, mode)
     loaded = load_zone_csv(zone_lines, names["zone_lookup"], paths["zone_lookup"], mode)
     silver = store_silver(spark.table(names["trips"]), names["silver_trips"], paths["silver_trips"], mode)
-    summaries = (
-        gold.gold_monthly_performance(silver),
-        gold.gold_zone_performance(silver, loaded.zones),
-        gold.gold_route_performance(silver, loaded.zones),
-    )
-    for table, summary in zip(GOLD_TABLES, summaries):
-        store_summary(summary, names[table], paths[table], mode)
+    with summary_tables(silver, loaded.zones) as summaries:
+        for table, summary in summaries.items():
+            store_summary(summary, names[table], paths[table], mode)
     return PublishReport(names, quality.zone_key_uniqueness(loaded.zones).first().asDict(), loaded.unread_lines.count())
 
 

@@ -18,6 +18,8 @@ months a delivery touched (dynamic partition overwrite).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -188,12 +190,18 @@ def _silver_schema(spark: SparkSession):
     return silver_trips(spark.createDataFrame([], BRONZE_TRIPS)).schema
 
 
-def _gold_frames(silver: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "gold_monthly_performance": gold.gold_monthly_performance(silver),
-        "gold_zone_performance": gold.gold_zone_performance(silver, zones),
-        "gold_route_performance": gold.gold_route_performance(silver, zones),
-    }
+@contextmanager
+def summary_tables(silver: DataFrame, zones: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The three summary tables, from one scan of the cleaned trips."""
+    totals = gold.trip_totals(silver).persist()
+    try:
+        yield {
+            "gold_monthly_performance": gold.monthly_summary(totals),
+            "gold_zone_performance": gold.zone_summary(totals, zones),
+            "gold_route_performance": gold.route_summary(totals, zones),
+        }
+    finally:
+        totals.unpersist()
 
 
 def _write_gold_version(df: DataFrame, path: str) -> None:
@@ -252,14 +260,15 @@ def build_gold_tables(
         raise ValidationError(f"cleaned table breaks rules: {bad}")
     uniqueness = quality.zone_key_uniqueness(zones).first().asDict()
 
-    for name, df in _gold_frames(written, zones).items():
-        base = gold_root(root, name)
-        # Summaries of an earlier cleaned table would be stale.
-        if silver_kept and gold_versions(spark, root, name):
-            skipped.append(name)
-            continue
-        taken = gold_versions(spark, root, name, committed=False)
-        _write_gold_version(df, _join(base, f"v{(taken[-1] if taken else 0) + 1}"))
+    with summary_tables(written, zones) as frames:
+        for name, df in frames.items():
+            base = gold_root(root, name)
+            # Summaries of an earlier cleaned table would be stale.
+            if silver_kept and gold_versions(spark, root, name):
+                skipped.append(name)
+                continue
+            taken = gold_versions(spark, root, name, committed=False)
+            _write_gold_version(df, _join(base, f"v{(taken[-1] if taken else 0) + 1}"))
     return BuildReport(root, validation, uniqueness, skipped)
 
 
@@ -309,14 +318,15 @@ def refresh_months(
         .parquet(silver_path(root))
     )
     written = read_silver(spark, root, _silver_schema(spark)).filter(pick)
-    for name, recomputed in _gold_frames(written, zones).items():
-        taken = gold_versions(spark, root, name, committed=False)
-        previous = read_gold(spark, root, name, schema=recomputed.schema)
-        kept = previous.filter(~pick)
-        nxt = (taken[-1] if taken else 0) + 1
-        _write_gold_version(
-            kept.unionByName(recomputed), _join(gold_root(root, name), f"v{nxt}")
-        )
+    with summary_tables(written, zones) as frames:
+        for name, recomputed in frames.items():
+            taken = gold_versions(spark, root, name, committed=False)
+            previous = read_gold(spark, root, name, schema=recomputed.schema)
+            kept = previous.filter(~pick)
+            nxt = (taken[-1] if taken else 0) + 1
+            _write_gold_version(
+                kept.unionByName(recomputed), _join(gold_root(root, name), f"v{nxt}")
+            )
 
 
 def refresh_late_months(
