@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import gold
 from meterflow.plans import named, pipeline
-from meterflow.plans.tables import bronze, late, silver, zone_lines, zones
+from meterflow.plans.tables import bronze, late, silver, table_path, zone_lines, zones
 from meterflow.schemas import BRONZE_TRIPS
 from meterflow.sources.files import compact, fresh_dir, read_trips
 from meterflow.sources.catalog import partition_counts
@@ -36,8 +36,8 @@ def repair_trip_partitions(spark: SparkSession, folder: str) -> DataFrame:
 def read_trip_month(
     spark: SparkSession, folder: str, year: str = "2016", month: str = "01"
 ) -> DataFrame:
-    path, _ = _landed(spark, folder)
-    return read_trips(spark, path, year=year, month=month)
+    """One file month; on a ``year=/month=`` layout only its folder is read."""
+    return read_trips(spark, table_path(folder, "trips"), year=year, month=month)
 
 
 def compact_trip_files(spark: SparkSession, folder: str) -> DataFrame:

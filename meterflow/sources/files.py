@@ -158,10 +158,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the session's checkpoint folder."""
-    root = checkpoint_dir(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 def _fs(spark: SparkSession, path: str):
