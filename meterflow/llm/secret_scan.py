@@ -31,8 +31,10 @@ KINDS = ("assign", "access", "hex", "novel")
 
 #: Words that make their surroundings sensitive.
 SENSITIVE = re.compile(r"passw|secret|token|api_?key|credential|bearer|private_?key|auth", re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Characters around a candidate that count as its context.
+LEAST_CANDIDATE = 16
+CANDIDATE_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_CANDIDATE},}}")
+#: Characters around a candidate or a sensitive word that count as its context.
 CONTEXT = 200
 #: Compressed bytes per character from which a string counts as random.
 LEAST_NOVELTY = 0.55
@@ -72,15 +74,33 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_secrets(text: str, known: list[tuple[int, int, int]], novelty: Novelty) -> list[tuple[int, int, int]]:
-    """Further random-looking strings near sensitive words."""
-    found, last = [], -1
+    """Further random-looking strings near sensitive words, each in full: those
+    that end in the context before a word or start in the context after it."""
+    found, last = [], 0
+
+    def free(start: int, end: int) -> bool:
+        return all(end <= a or b <= start for a, _, b in known)
+
+    def is_random(start: int, end: int) -> bool:
+        own = text[start:end]
+        mixed = any(c.isdigit() for c in own) and any(c.isalpha() for c in own)
+        return mixed and free(start, end) and novelty(text, start, end) >= LEAST_NOVELTY
+
     for cue in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(last, cue.end()), min(len(text), cue.end() + CONTEXT)):
+        first = max(last, cue.start() - CONTEXT)
+        while first > last and text[first - 1] in CANDIDATE_CHARS:
+            first -= 1
+        for m in CANDIDATE.finditer(text, first, cue.start()):
             last = m.end()
-            mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
-            if mixed and all(m.end() <= a or b <= m.start() for a, _, b in known):
-                if novelty(text, m.start(), m.end()) >= LEAST_NOVELTY:
-                    found.append((m.start(), 3, m.end()))
+            if is_random(m.start(), last):
+                # The word may be letters within the string itself.
+                whole = CANDIDATE.match(text, m.start()).end()
+                last = whole if free(m.start(), whole) else last
+                found.append((m.start(), 3, last))
+        for m in CANDIDATE.finditer(text, max(last, cue.end()), cue.end() + CONTEXT + LEAST_CANDIDATE - 1):
+            last = CANDIDATE.match(text, m.start()).end()
+            if is_random(m.start(), last):
+                found.append((m.start(), 3, last))
     return found
 
 

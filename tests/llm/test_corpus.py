@@ -166,6 +166,21 @@ def test_secrets():
     assert [text[a:b] for a, _, b in novel] == ["q8Zr4TnX0vLb7KcYw2Pd9HsJ5mEf3GuA"]
 
 
+@pytest.mark.parametrize("length", [32, 190, 1600])
+@pytest.mark.parametrize("form", ["the bearer {}", "bearer" + " of it" * 32 + " {} end", "{} is the bearer key", "{}" + " so it" * 32 + " bearer"])
+def test_secrets_are_found_whole_on_both_sides_of_the_word(form, length):
+    """The keys are random characters made up for this test."""
+    key = "".join(random.Random(length).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=length))
+    text = form.format(key)
+    assert [text[a:b] for a, _, b in secret_scan.novel_secrets(text, [], secret_scan.Novelty())] == [key]
+
+
+def test_a_sensitive_word_inside_a_secret():
+    """The key is made up for this test."""
+    key = "q8Zr4TnX0vLb7KcYw2PdAuTh9HsJ5mEf3GuAx6Rk1Wq"
+    assert secret_scan.novel_secrets(f"see {key} here", [], secret_scan.Novelty()) == [(4, 3, 4 + len(key))]
+
+
 def test_licenses(spark):
     texts = [
         "Intro |\nReleased under the MIT License. More.",
