@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.tables import table, whole_text
 
-#: A text without any of these words has no licence sentence.
-CUE = r"(?i)licen[sc]e|copyright|permission is|redistribution|warrant|rights reserved|public domain|free software"
+#: Each pattern of ``SENTENCES`` needs one of these, so a text or sentence
+#: without any has no licence sentence.  They are single words, as texts may
+#: break a line between two; only ``cc`` alone would be too common.
+CUE = (
+    r"(?i)licen[sc]e|copyright|permission|redistribution|warrant|endorse|gnu|released|distributed|reserved|domain|commons"
+    r"|cc[^\p{L}\p{N}]+(by|attribution)"
+)
 
 #: Sentence identifiers and what a normalised sentence contains: lower case,
 #: words and version numbers separated by single spaces.
@@ -81,16 +86,16 @@ RULES = (
 
 def sentences(text: Column) -> Column:
     """Normalised sentences.  They end at a full stop, colon or the like
-    before white space, or at an empty line; single line ends and comment
-    marks are read as spaces."""
-    ended = F.split(text, r"[.;:!?][\"')]*\s+|\n\s*\n")
+    before white space, or at an empty line, but not within ``v. 2.0``; single
+    line ends and comment marks are read as spaces."""
+    ended = F.split(text, r"(?!(?<=\b[vV])\.[^\p{L}\p{N}]+\d)[.;:!?][\"')]*\s+|\n\s*\n")
     words = F.transform(ended, lambda s: F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.]+|\.(?!\d)", " "))
     return F.transform(words, lambda s: F.trim(F.regexp_replace(s, " +", " ")))
 
 
 def sentence_id(sentence: Column) -> Column:
     """The identifier of a normalised sentence, or NULL if it isn't known."""
-    found = F.when(~sentence.rlike("licen[sc]e|copyright|permission|redistribution|warrant|reserved|domain|software|commons|under"), None)
+    found = F.when(~sentence.rlike(CUE), None)
     for name, pattern in SENTENCES.items():
         found = found.when(sentence.rlike(rf"\b(?:{pattern})"), name)
     return found

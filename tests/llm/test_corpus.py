@@ -194,6 +194,44 @@ def test_licenses(spark):
     assert got == {0: ["MIT"], 1: ["MIT"], 2: ["Apache-2.0", "All-Rights-Reserved"], 3: [], 4: []}
 
 
+def test_each_license_sentence_alone(spark):
+    alone = {
+        "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy",
+        "mit-notice": "The above copyright notice and this permission notice shall be included in all copies",
+        "mit-warranty": "The software is provided as is, without warranty of any kind",
+        "isc-permission": "Permission to use, copy, modify, and/or distribute this software for any purpose",
+        "bsd-redistribution": "Redistribution and use in source and binary forms, with or without modification",
+        "bsd-source": "Redistributions of source code must retain the above copyright notice",
+        "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice",
+        "bsd-endorse": "Names may be used to endorse or promote products derived from this software",
+        "bsd-warranty": "This software is provided by the authors as is and any express or implied warranties",
+        "agpl3": "GNU Affero General Public License, version 3",
+        "lgpl2.1": "GNU Lesser General Public License, version 2.1",
+        "lgpl3": "GNU Lesser General Public License, version 3",
+        "gpl2": "GNU General Public License, version 2",
+        "gpl3": "GNU General Public License, version 3",
+        "gpl-any": "GNU General Public License",
+        "gpl-hope": "This program is distributed in the hope that it will be useful",
+        "gpl-copy": "You should have received a copy of the GNU terms",
+        "apache2": "Licensed under the Apache License, Version 2.0",
+        "apache2-compliance": "You may not use this file except in compliance with the License",
+        "apache2-warranty": "Unless required by applicable law or agreed to in writing, software distributed under the License",
+        "mpl2": "Subject to the terms of the Mozilla Public License, v. 2.0",
+        "cc-by-nc": "CC BY-NC 4.0",
+        "cc-by-sa": "_CC BY-SA 4.0_",
+        "cc-by": "Available under Creative Commons Attribution 4.0",
+        "mit-name": "Available under the MIT License",
+        "bsd-name": "Available under the BSD License",
+        "public-domain": "Placed in the public domain",
+        "reserved": "All rights reserved",
+        "some-license": "Released under GPL",
+    }
+    assert list(alone) == list(license_scan.SENTENCES)
+    rows = [(name, text) for name, t in alone.items() for text in (t, t.replace(" ", "\n# "))]
+    got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.sentence_ids) for r in got if r.sentence_ids != [r.doc_id] or not r.licenses] == []
+
+
 def test_site_lines_and_addresses(spark):
     rows = [(i, f"HTTP://Www.Site.com/a/{i}?x", f"<p>menu</p><p>text {i}</p>") for i in range(10)]
     rows += [(10, None, "<p>menu</p>"), (11, "http://x.org/es/1", None), (12, "no address", "a")]
