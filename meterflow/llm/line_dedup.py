@@ -2,8 +2,8 @@
 
 Pages are grouped by host.  For each line the share of the host's pages that
 hold it is taken, and lines above a limit (menus, notices, footers) are
-dropped from that host's pages.  Hosts with few pages are left alone, since
-there every line would look frequent.
+dropped from that host's pages.  A line on a single page is never dropped,
+however few pages its host has.
 """
 
 from __future__ import annotations
@@ -16,11 +16,9 @@ from meterflow.llm.web import page_lines, url_host
 
 #: A line on more than this share of a host's pages is boilerplate.
 MOST_SHARE = 0.2
-#: Hosts with fewer pages are not judged.
-LEAST_PAGES = 5
 
 
-def repeated_lines(pages: DataFrame, most_share: float = MOST_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
+def repeated_lines(pages: DataFrame, most_share: float = MOST_SHARE) -> DataFrame:
     """Per ``host`` the hashes of its boilerplate ``lines``.
 
     ``pages`` has ``host`` and ``lines``.  A page counts once for a line that
@@ -30,7 +28,7 @@ def repeated_lines(pages: DataFrame, most_share: float = MOST_SHARE, least_pages
     which bounds the arrays.
     """
     held = pages.where("host != ''").select("host", F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line))).alias("lines"))
-    totals = held.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
+    totals = held.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     counts = held.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
     return (
         counts.where("n > 1")

@@ -244,6 +244,13 @@ def test_site_lines_and_addresses(spark):
     assert (judged[11].rule, judged[11].verdict, judged[10].host) == ("org/", "allow", "")
 
 
+def test_repeated_lines_of_small_sites(spark):
+    rows = [(10 * n + i, f"http://site{n}.com/{i}", f"<p>text {i}</p><p>footer</p>") for n in range(1, 5) for i in range(n)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    text = {r.page_id: r.text for r in line_dedup.drop_repeated_lines(pages).collect()}
+    assert text == {10: "text 0\nfooter", **{10 * n + i: f"text {i}" for n in range(2, 5) for i in range(n)}}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], KIND)
     benchmark = spark.createDataFrame([], "item_id long, text string")
