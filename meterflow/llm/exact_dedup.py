@@ -15,7 +15,7 @@ skip the sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.tables import WHITE_SPACE, shuffle_partitions, table, whole_text
@@ -24,6 +24,10 @@ from meterflow.llm.tables import WHITE_SPACE, shuffle_partitions, table, whole_t
 SPLITTER_CHARS = 32
 
 
+def _content() -> Column:
+    return F.regexp_replace(whole_text(), WHITE_SPACE, " ")
+
+
 def exact_groups(documents: DataFrame) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``keep_id`` (the smallest id with
     an equal text), ``group_size`` (rows with that text), ``kept`` and
@@ -34,9 +38,7 @@ def exact_groups(documents: DataFrame) -> DataFrame:
     table gives no rows.  Columns besides ``doc_id`` and ``text`` are ignored.
     """
     parts = shuffle_partitions(documents.sparkSession)
-    rows = documents.select(
-        "doc_id", F.regexp_replace(whole_text(), WHITE_SPACE, " ").alias("content")
-    ).withColumn("digest", F.unhex(F.sha2("content", 256)))
+    rows = documents.select("doc_id", _content().alias("content")).withColumn("digest", F.unhex(F.sha2("content", 256)))
 
     fair_share = documents.count() / parts
     frequent = (
@@ -71,11 +73,16 @@ def exact_groups(documents: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose text no row with a smaller id has, with
-    all their columns.  Rows that repeat an id are one document and come out
-    once; rows without an id are left out."""
-    kept = exact_groups(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    """One row of ``documents`` for each text, the one with the smallest id,
+    with all its columns.  A row without an id stays only if no equal text has
+    one.  Different texts that share an id all stay."""
+
+    def text_and_id(digest: Column) -> Column:
+        return F.concat_ws(":", digest, "doc_id").alias("text_and_id")  # without an id, the digest alone
+
+    kept = exact_groups(documents).where("kept").select(text_and_id(F.col("text_sha256"))).distinct()
+    rows = documents.select(text_and_id(F.sha2(_content(), 256)), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["text_and_id"]).join(kept, "text_and_id", "left_semi").select("row.*")
 
 
 def documents_exact_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,12 @@ def test_exact_groups(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(min(g) for g in groups.values())
 
 
+def test_only_equal_texts_are_dropped(spark):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (None, "c"), (1, "c"), (2, "c"), (3, "d"), (3, "e"), (3, "e"), (4, "d")]
+    kept = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(None, "a"), (None, "b"), (1, "c"), (3, "d"), (3, "e")]
+
+
 def test_one_text_with_most_rows(spark):
     rows = spark.createDataFrame([(i, "same" if i % 4 else f"t{i}") for i in range(400)], "doc_id long, text string")
     result = exact_dedup.exact_groups(rows).where("kept").collect()
