@@ -3,16 +3,12 @@ the cleaned and summary tables.
 
 Layout under a root folder::
 
-    bronze/                    raw trips, year=/month= folders
-    silver_trips/              cleaned trips, year=/month= folders
-    gold_<name>/v<N>/          summary table versions; readers take the
-                               highest committed version
-
-Summary tables are small and unpartitioned, so a refresh writes a complete
-new version beside the old one and readers switch only once it has
-committed; a failed refresh leaves the previous version in use.  The cleaned
-table is partitioned by file month and refreshed by replacing only the
-months a delivery touched (dynamic partition overwrite).
+    bronze/                    raw trips
+    silver_trips/              cleaned trips
+    gold_<name>/               summary tables
+
+All lie in ``year=/month=`` folders.  A late delivery touches few months; a
+refresh replaces only their folders (dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -30,12 +26,11 @@ from meterflow.functions.rules import DEFAULT_RULES, CleaningRules
 from meterflow.operators import gold, quality
 from meterflow.operators.audit import flag_present, rejected_reason_counts, rejected_trips
 from meterflow.operators.silver import silver_trips
-from meterflow.schemas import PARTITION_COLUMNS
+from meterflow.schemas import BRONZE_TRIPS, PARTITION_COLUMNS, ZONE_LOOKUP
 from meterflow.sources.catalog import register_table, repair_partitions
 from meterflow.sources.files import (
     is_complete,
     land_trips,
-    list_dirs,
     path_exists,
     read_trips,
 )
@@ -156,27 +151,14 @@ def gold_root(root: str, name: str) -> str:
     return _join(root, name)
 
 
-def gold_versions(spark: SparkSession, root: str, name: str, committed: bool = True) -> list[int]:
-    """Versions of a summary table, oldest first: the committed ones, or
-    with ``committed=False`` every version folder, also a failed write's."""
-    base = gold_root(root, name)
-    out = []
-    for d in list_dirs(spark, base):
-        if d.startswith("v") and d[1:].isdigit():
-            if not committed or is_complete(spark, _join(base, d)):
-                out.append(int(d[1:]))
-    return sorted(out)
+def _empty_trips(spark: SparkSession) -> DataFrame:
+    return silver_trips(spark.createDataFrame([], BRONZE_TRIPS))
 
 
-def read_gold(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """The newest committed version of a summary table."""
-    versions = gold_versions(spark, root, name)
-    if not versions:
-        raise FileNotFoundError(f"no committed version of {name} under {root}")
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(_join(gold_root(root, name), f"v{versions[-1]}"))
+def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored summary table, its months as text."""
+    schema = getattr(gold, name)(_empty_trips(spark), *([] if name == GOLD_TABLES[0] else [spark.createDataFrame([], ZONE_LOOKUP)])).schema
+    return spark.read.schema(schema).parquet(gold_root(root, name)).select(*schema.fieldNames())
 
 
 def read_silver(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -185,9 +167,7 @@ def read_silver(spark: SparkSession, root: str, schema) -> DataFrame:
 
 
 def _silver_schema(spark: SparkSession):
-    from meterflow.schemas import BRONZE_TRIPS
-
-    return silver_trips(spark.createDataFrame([], BRONZE_TRIPS)).schema
+    return _empty_trips(spark).schema
 
 
 @contextmanager
@@ -204,10 +184,16 @@ def summary_tables(silver: DataFrame, zones: DataFrame) -> Iterator[dict[str, Da
         totals.unpersist()
 
 
-def _write_gold_version(df: DataFrame, path: str) -> None:
-    # Rebalancing after the aggregate avoids many small files.  A version
-    # folder is always new, so nothing is overwritten.
-    df.hint("rebalance").write.mode("errorifexists").parquet(path)
+def _write_months(rows: DataFrame, path: str, overwrite: str) -> None:
+    """Write ``rows`` under their months, replacing the whole table
+    (``overwrite="static"``) or only the months that occur (``"dynamic"``)."""
+    (
+        rows.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", overwrite)
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(path)
+    )
 
 
 @dataclass
@@ -230,7 +216,7 @@ def build_gold_tables(
     tables from the written cleaned table.
 
     ``mode``: ``"errorifexists"`` refuses occupied targets, ``"overwrite"``
-    rebuilds everything (the summary tables as new versions), ``"resume"``
+    rebuilds everything, ``"resume"``
     keeps each table whose write already committed and writes the rest, so
     a rerun after a stop finishes without duplicating rows.
     """
@@ -246,13 +232,7 @@ def build_gold_tables(
     if silver_kept:
         skipped.append("silver_trips")
     else:
-        (
-            silver_trips(bronze, rules)
-            .hint("rebalance", *PARTITION_COLUMNS)
-            .write.mode("overwrite")
-            .partitionBy(*PARTITION_COLUMNS)
-            .parquet(spath)
-        )
+        _write_months(silver_trips(bronze, rules), spath, "static")
     written = read_silver(spark, root, _silver_schema(spark))
     validation = quality.silver_validation(written, rules).first().asDict()
     bad = {k: v for k, v in validation.items() if v}
@@ -262,13 +242,11 @@ def build_gold_tables(
 
     with summary_tables(written, zones) as frames:
         for name, df in frames.items():
-            base = gold_root(root, name)
             # Summaries of an earlier cleaned table would be stale.
-            if silver_kept and gold_versions(spark, root, name):
+            if silver_kept and is_complete(spark, gold_root(root, name)):
                 skipped.append(name)
-                continue
-            taken = gold_versions(spark, root, name, committed=False)
-            _write_gold_version(df, _join(base, f"v{(taken[-1] if taken else 0) + 1}"))
+            else:
+                _write_months(df, gold_root(root, name), "static")
     return BuildReport(root, validation, uniqueness, skipped)
 
 
@@ -299,34 +277,19 @@ def refresh_months(
 ) -> None:
     """Rebuild the cleaned and summary tables for ``months`` only.
 
-    Cleaned rows of those months are recomputed from the raw table and
-    replace their partitions (dynamic overwrite); other partitions' files
-    are not touched.  Each summary table gets a new version holding its
-    previous rows of the other months plus rows recomputed from the new
-    cleaned partitions, so summary rows of a refreshed month are replaced,
-    never added to.  With no months nothing is written.
+    Cleaned rows of those months are recomputed from the raw table, and the
+    summaries from the new cleaned rows.  Both replace their months' folders;
+    other months' files are not touched.  With no months nothing is written.
     """
     if not months:
         return
     pick = months_filter(months)
     fresh_silver = silver_trips(read_trips(spark, bronze_path).filter(pick), rules)
-    (
-        fresh_silver.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(silver_path(root))
-    )
+    _write_months(fresh_silver, silver_path(root), "dynamic")
     written = read_silver(spark, root, _silver_schema(spark)).filter(pick)
     with summary_tables(written, zones) as frames:
         for name, recomputed in frames.items():
-            taken = gold_versions(spark, root, name, committed=False)
-            previous = read_gold(spark, root, name, schema=recomputed.schema)
-            kept = previous.filter(~pick)
-            nxt = (taken[-1] if taken else 0) + 1
-            _write_gold_version(
-                kept.unionByName(recomputed), _join(gold_root(root, name), f"v{nxt}")
-            )
+            _write_months(recomputed, gold_root(root, name), "dynamic")
 
 
 def refresh_late_months(

@@ -21,7 +21,7 @@ from meterflow.plans.tables import bronze, late_path, table_path, zones
 from meterflow.schemas import BRONZE_TRIPS
 from meterflow.sources.files import fresh_dir, read_trips
 from meterflow.streaming import jobs as streams
-from meterflow.streaming.sinks import read_file_sink, read_update_log, run_to_end
+from meterflow.streaming.sinks import read_output, run_to_end
 
 
 def _empty_raw(spark: SparkSession) -> DataFrame:
@@ -39,20 +39,20 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
 def stream_silver_trips(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream-silver")
     run_to_end(streams.clean_trips(spark, _trips(folder), out, ckpt))
-    return read_file_sink(spark, out, silver_trips(_empty_raw(spark)).schema)
+    return read_output(spark, out, silver_trips(_empty_raw(spark)).schema)
 
 
 def stream_rejected_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream-quarantine")
     run_to_end(streams.quarantine_trips(spark, _trips(folder), out, ckpt))
-    return read_file_sink(spark, out, rejected_trips(_empty_raw(spark)).schema)
+    return read_output(spark, out, rejected_trips(_empty_raw(spark)).schema)
 
 
 def stream_monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream-monthly")
     run_to_end(streams.monthly_performance(spark, _trips(folder), out, ckpt))
     schema = gold.gold_monthly_performance(silver_trips(_empty_raw(spark))).schema
-    return read_update_log(spark, out, schema, streams.MONTH_KEYS)
+    return read_output(spark, out, schema)
 
 
 def stream_zone_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_zone_performance(spark: SparkSession, folder: str) -> DataFrame:
     z = zones(spark, folder)
     run_to_end(streams.zone_performance(spark, _trips(folder), z, out, ckpt))
     schema = gold.gold_zone_performance(silver_trips(_empty_raw(spark)), z).schema
-    return read_update_log(spark, out, schema, streams.ZONE_KEYS)
+    return read_output(spark, out, schema)
 
 
 def stream_route_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,14 +68,14 @@ def stream_route_performance(spark: SparkSession, folder: str) -> DataFrame:
     z = zones(spark, folder)
     run_to_end(streams.route_performance(spark, _trips(folder), z, out, ckpt))
     schema = gold.gold_route_performance(silver_trips(_empty_raw(spark)), z).schema
-    return read_update_log(spark, out, schema, streams.ROUTE_KEYS)
+    return read_output(spark, out, schema)
 
 
 def stream_layer_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream-retention")
     run_to_end(streams.layer_retention(spark, _trips(folder), out, ckpt))
     schema = layer_retention_by_month(_empty_raw(spark)).schema
-    return read_update_log(spark, out, schema, streams.MONTH_KEYS)
+    return read_output(spark, out, schema)
 
 
 def stream_quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def stream_quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFra
             StructField("rejected_rows", LongType(), False),
         ]
     )
-    return read_update_log(spark, out, schema, streams.REASON_KEYS)
+    return read_output(spark, out, schema)
 
 
 def stream_late_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +98,6 @@ def stream_late_merge(spark: SparkSession, folder: str) -> DataFrame:
     landed = fresh_dir(spark, "bronze")
     pipeline.land_bronze(spark, bronze(spark, folder), landed)
     out, ckpt = _folders(spark, "stream-late")
-    run_to_end(streams.late_merge(spark, late_path(folder), landed, out, ckpt))
-    streams.land_merged(spark, landed, out, fresh_dir(spark, "staging"))
+    run_to_end(streams.late_deliveries(spark, late_path(folder), out, ckpt))
+    streams.land_deliveries(spark, landed, out, fresh_dir(spark, "staging"))
     return read_trips(spark, landed)

@@ -178,14 +178,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly under ``path``; empty if it is absent."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def count_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     """Data files under ``path``, recursively."""
     fs, p = _fs(spark, path)

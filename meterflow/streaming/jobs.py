@@ -20,25 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.functions.rules import DEFAULT_RULES, CleaningRules
 from meterflow.operators import gold
-from meterflow.operators.audit import flag_present, rejected_trips
+from meterflow.operators.audit import rejected_trips
 from meterflow.operators.quality import layer_retention_by_month
 from meterflow.operators.silver import silver_trips
-from meterflow.plans.pipeline import MergeReport, file_months, merge_late_delivery, months_filter
+from meterflow.plans.pipeline import MergeReport, merge_late_delivery
 from meterflow.schemas import BRONZE_TRIPS, PARTITION_COLUMNS
 from meterflow.sources.conform import conform
-from meterflow.sources.files import read_trips
-from meterflow.streaming.sinks import (
-    read_batches,
-    start_file_sink,
-    start_update_log,
-    write_batch,
-)
+from meterflow.streaming.sinks import read_output, start_file_sink, start_summary
 from meterflow.streaming.sources import delivery_stream, trip_stream
 
-MONTH_KEYS = ["year", "month"]
-ZONE_KEYS = ["year", "month", "pickup_location_id", "pickup_borough", "pickup_zone"]
-ROUTE_KEYS = list(gold.ROUTE_KEYS)
-REASON_KEYS = ["year", "month", "reason"]
 
 
 # Row outputs -------------------------------------------------------------------
@@ -86,7 +76,7 @@ def monthly_performance(
 ) -> StreamingQuery:
     """Keep the eight monthly measures of the cleaned trips up to date."""
     cleaned = silver_trips(trip_stream(spark, source, max_files_per_trigger), rules)
-    return start_update_log(
+    return start_summary(
         gold.gold_monthly_performance(cleaned), out, checkpoint, trigger, "monthly_performance"
     )
 
@@ -104,7 +94,7 @@ def zone_performance(
     """Keep the pickup-zone summary per file month up to date; the zone
     dictionary is a static side joined to every micro-batch."""
     cleaned = silver_trips(trip_stream(spark, source, max_files_per_trigger), rules)
-    return start_update_log(
+    return start_summary(
         gold.gold_zone_performance(cleaned, zones), out, checkpoint, trigger, "zone_performance"
     )
 
@@ -121,7 +111,7 @@ def route_performance(
 ) -> StreamingQuery:
     """Keep the directed route summary per file month up to date."""
     cleaned = silver_trips(trip_stream(spark, source, max_files_per_trigger), rules)
-    return start_update_log(
+    return start_summary(
         gold.gold_route_performance(cleaned, zones), out, checkpoint, trigger, "route_performance"
     )
 
@@ -139,7 +129,7 @@ def layer_retention(
     delivery lands, so a month with a collapsing retention rate shows
     before the load finishes."""
     raw = trip_stream(spark, source, max_files_per_trigger)
-    return start_update_log(
+    return start_summary(
         layer_retention_by_month(raw, rules), out, checkpoint, trigger, "layer_retention"
     )
 
@@ -162,66 +152,30 @@ def rejection_reasons(
         .groupBy("year", "month", "reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
     )
-    return start_update_log(per_reason, out, checkpoint, trigger, "rejection_reasons")
+    return start_summary(per_reason, out, checkpoint, trigger, "rejection_reasons")
 
 
 # Late deliveries ----------------------------------------------------------------
 
-def merge_late_batch(batch: DataFrame, batch_id: int, bronze_path: str, out: str) -> None:
-    """Keep the rows of one conformed micro-batch that equal no landed raw
-    row and write them as batch ``batch_id`` of ``out``.
-
-    Only the landed months the batch names are scanned (partition pruning);
-    the month list is bounded by the calendar.  Rows are compared with the
-    landed table only, never with rows merged earlier, so a new trip sent
-    twice is kept twice, as in the batch merge.
-    """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        months = file_months(batch)
-        landed = read_trips(spark, bronze_path).filter(months_filter(months))
-        flagged = flag_present(batch, landed, flag="_resent")
-        new_rows = flagged.filter(~F.col("_resent")).drop("_resent")
-        write_batch(new_rows, out, batch_id)
-    finally:
-        batch.unpersist()
-
-
-def late_merge(
+def late_deliveries(
     spark: SparkSession,
     source: str,
-    bronze_path: str,
     out: str,
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Find the new rows of late deliveries arriving under ``source``, for the
-    raw trips landed at ``bronze_path``.
-
-    Arriving rows are cast to the raw schema first; re-sends of landed rows
-    are dropped and new rows go to ``out``, a new folder per attempt at a
-    micro-batch, of which readers take one per batch.  :func:`land_merged` adds
-    them to the raw table.
-    """
+    """Cast late deliveries arriving under ``source`` to the raw trip schema and
+    gather them at ``out``, from where :func:`land_deliveries` merges them."""
     conformed = conform(delivery_stream(spark, source, max_files_per_trigger))
-    writer = (
-        conformed.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: merge_late_batch(df, batch_id, bronze_path, out))
-        .queryName("late_merge")
-        .trigger(**(trigger or {"availableNow": True}))
-    )
-    return writer.start()
+    return start_file_sink(conformed, out, checkpoint, (), trigger, "late_deliveries")
 
 
-def land_merged(spark: SparkSession, bronze_path: str, merged: str, staging: str) -> MergeReport:
-    """Add the new rows that :func:`late_merge` has set aside in ``merged`` to
-    the raw table.
+def land_deliveries(spark: SparkSession, bronze_path: str, gathered: str, staging: str) -> MergeReport:
+    """Add the gathered trips that equal no landed one to the raw table.
 
     This is the batch merge over those rows, so doing it again adds nothing,
     nor does a batch merge of the same delivery.  It may run while the stream
     does; a copy of a trip that arrives after the trip was landed is a re-send.
     """
-    rows = read_batches(spark, merged, BRONZE_TRIPS).select(*BRONZE_TRIPS.fieldNames())
-    return merge_late_delivery(spark, bronze_path, rows, staging)
+    return merge_late_delivery(spark, bronze_path, read_output(spark, gathered, BRONZE_TRIPS), staging)

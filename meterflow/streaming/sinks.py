@@ -2,39 +2,29 @@
 
 Two kinds:
 
-* Row outputs (cleaned trips, the quarantine) use Spark's Parquet file sink.
-  It records every committed micro-batch in ``_spark_metadata`` under the
-  output folder, and batch readers of that folder read only committed
-  files, so a batch re-run after a failure never shows twice.
+* Row outputs (cleaned trips, the quarantine, late deliveries) use Spark's
+  Parquet file sink.  It records every committed micro-batch under the output
+  folder, and readers of that folder see only committed files, so a batch re-run
+  after a failure never shows twice.
 
 * Running aggregates (the summary tables) keep their state in the query's
-  checkpoint and emit, per micro-batch, the groups that changed (``update``
-  mode).  Each attempt at micro-batch N writes to its own new folder
-  ``batch_id=<N>/attempt=<id>``; nothing is overwritten or deleted.  A
-  batch re-run after a failure processes the same input from the same
-  state, so any committed attempt of a batch is a correct one, and readers
-  take exactly one per batch.  The current table is the newest row of each
-  group across the batches.  Groups are bounded by months and zones, not by
-  rows, so the state stays small however many trips arrive.
+  checkpoint and replace one ordinary table with the whole result after each
+  micro-batch, so a batch that runs again leaves the same table.  Groups are
+  bounded by months and zones, not by rows, so the table stays small however many
+  trips arrive.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from meterflow.sources.files import is_complete, list_dirs
+from meterflow.sources.files import path_exists
 
 # Run until every file present at start is processed, then stop.
 AVAILABLE_NOW = {"availableNow": True}
 
-BATCH_COLUMN = "batch_id"
-SNAPSHOT_PREFIX = "snapshot_upto"
-
 
 def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or AVAILABLE_NOW))
@@ -61,152 +51,34 @@ def start_file_sink(
     return _with_trigger(writer, trigger).start(path)
 
 
-def read_file_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The committed rows of a file sink, columns in ``schema`` order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one attempt at a micro-batch's rows to a new folder of its own."""
-    target = f"{path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
-
-
-def committed_batches(spark: SparkSession, path: str, after: int = -1) -> list[str]:
-    """One committed attempt folder per logged micro-batch numbered above
-    ``after``, in batch order.
-
-    An attempt is committed when its write finished (``_SUCCESS``); of
-    several committed attempts at one batch the first by name is taken.
-    Only folder names are listed, and attempts only of the batches asked
-    for, so a reader past a snapshot lists little.
-    """
-    out = []
-    batches = [
-        d
-        for d in list_dirs(spark, path)
-        if d.startswith(f"{BATCH_COLUMN}=") and int(d.split("=", 1)[1]) > after
-    ]
-    for b in sorted(batches, key=lambda d: int(d.split("=", 1)[1])):
-        folder = f"{path.rstrip('/')}/{b}"
-        done = sorted(a for a in list_dirs(spark, folder) if is_complete(spark, f"{folder}/{a}"))
-        if done:
-            out.append(f"{folder}/{done[0]}")
-    return out
-
-
-def _batch_number(folder: str) -> int:
-    return int(folder.rstrip("/").rsplit("/", 2)[-2].split("=", 1)[1])
-
-
-def newest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    """``(N, folder)`` of the newest committed snapshot, which holds the
-    current rows after batch N; ``None`` when there is none."""
-    found = []
-    for d in list_dirs(spark, path):
-        if d.startswith(f"{SNAPSHOT_PREFIX}="):
-            folder = f"{path.rstrip('/')}/{d}"
-            done = sorted(a for a in list_dirs(spark, folder) if is_complete(spark, f"{folder}/{a}"))
-            if done:
-                found.append((int(d.split("=", 1)[1]), f"{folder}/{done[0]}"))
-    return max(found) if found else None
-
-
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of one committed attempt per micro-batch, with ``batch_id``.
-
-    When a snapshot exists, its rows stand for every batch up to the one it
-    covers (they carry that batch's number) and only later batches are
-    read.
-    """
-    logged_schema = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-    snap = newest_snapshot(spark, path)
-    upto = snap[0] if snap else -1
-    parts = committed_batches(spark, path, after=upto)
-    frames = []
-    if snap:
-        frames.append(
-            spark.read.schema(schema).parquet(snap[1]).select(*schema.fieldNames(), F.lit(upto).cast("long").alias(BATCH_COLUMN))
-        )
-    if parts:
-        frames.append(
-            spark.read.schema(logged_schema)
-            .option("basePath", path)
-            .parquet(*parts)
-            .select(*logged_schema.fieldNames())
-        )
-    if not frames:
-        return spark.createDataFrame([], logged_schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def start_update_log(
+def start_summary(
     aggregate: DataFrame,
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run a streaming aggregate in ``update`` mode, logging the changed
-    groups of each micro-batch under ``path``."""
+    """Keep the table at ``path`` equal to a streaming aggregate.
+
+    The table is replaced after each micro-batch.  It belongs to this query
+    alone, and what lay there before is lost.
+    """
     writer = (
-        aggregate.writeStream.outputMode("update")
+        aggregate.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, path, batch_id))
+        .foreachBatch(lambda rows, _: rows.write.mode("overwrite").parquet(path))
     )
     if name:
         writer = writer.queryName(name)
     return _with_trigger(writer, trigger).start()
 
 
-def read_update_log(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    keys: list[str],
-    upto: int | None = None,
-) -> DataFrame:
-    """The current aggregate: for each group in ``keys`` the row of the
-    newest micro-batch that changed it (only batches up to ``upto`` when
-    given).
-
-    One grouped ``max_by`` over the logged rows, partial-aggregated before
-    its shuffle; NULL key values form their own group as in the aggregate.
-    """
-    logged = read_batches(spark, path, schema)
-    if upto is not None:
-        logged = logged.filter(F.col(BATCH_COLUMN) <= F.lit(upto))
-    values = [c for c in schema.fieldNames() if c not in keys]
-    newest = logged.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
-    )
-    return newest.select(*[F.col(c) for c in keys], *[F.col(f"_row.{c}").alias(c) for c in values]).select(
-        *schema.fieldNames()
-    )
-
-
-def snapshot_update_log(
-    spark: SparkSession, path: str, schema: StructType, keys: list[str]
-) -> int | None:
-    """Write the current rows of an update log as a snapshot covering every
-    batch committed so far; return the last batch it covers.
-
-    Readers then start from the newest committed snapshot and read only the
-    batches after it, so reading stays bounded however long the stream
-    runs.  Batch folders are left in place.  Safe while the stream runs:
-    later batches have higher numbers.
-    """
-    batches = committed_batches(spark, path)
-    if not batches:
-        return None
-    upto = _batch_number(batches[-1])
-    current = read_update_log(spark, path, schema, keys, upto=upto)
-    target = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}={upto}/attempt={uuid.uuid4().hex}"
-    current.hint("rebalance").write.mode("errorifexists").parquet(target)
-    return upto
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream has written to ``path`` so far, columns in ``schema`` order;
+    empty if nothing has arrived yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:

@@ -28,7 +28,7 @@ def test_refresh_after_a_stop_between_merge_and_refresh(spark, small, scratch):
 
 
 def test_an_occupied_summary_is_refused_before_anything_is_written(spark, small, scratch):
-    spark.range(1).write.parquet(f"{scratch}/gold_zone_performance/v1")
+    spark.range(1).write.parquet(f"{scratch}/gold_zone_performance")
     with pytest.raises(FileExistsError):
         pipeline.build_gold_tables(spark, bronze(spark, small), zones(spark, small), scratch)
     assert not pipeline.path_exists(spark, pipeline.silver_path(scratch))

@@ -101,13 +101,13 @@ def test_validation_of_cleaned_rows_is_all_zero(edge):
 
 
 def test_unit_revenue_is_null_on_zero_divisors(spark):
-    df = raw(spark, [trip(0, trip_distance=0.0, vendorid=1), trip(vendorid=2)])
+    df = raw(spark, [trip(0, trip_distance=0.0), trip()])
     from meterflow.operators.silver import trip_unit_revenue
 
-    got = {r.vendorid: r for r in trip_unit_revenue(df).collect()}
-    assert got[1].revenue_per_mile is None and got[1].revenue_per_minute is None
-    assert math.isclose(got[2].revenue_per_mile, 6.0)
-    assert math.isclose(got[2].revenue_per_minute, 1.2)
+    got = {r.trip_distance: r for r in trip_unit_revenue(df).collect()}
+    assert got[0.0].revenue_per_mile is None and got[0.0].revenue_per_minute is None
+    assert math.isclose(got[2.0].revenue_per_mile, 6.0)
+    assert math.isclose(got[2.0].revenue_per_minute, 1.2)
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, edge):

@@ -144,12 +144,11 @@ def test_merge_finishes_an_append_that_stopped_halfway(spark, small, scratch):
     _same(read_trips(spark, part), read_trips(spark, whole))
 
 
-def test_rebuild_writes_a_new_summary_version(spark, small, scratch):
+def test_rebuild_replaces_the_summaries(spark, small, scratch):
     z = zones(spark, small)
     root = os.path.join(scratch, "tables")
     pipeline.build_gold_tables(spark, bronze(spark, small), z, root)
     pipeline.build_gold_tables(spark, bronze(spark, small), z, root, mode="overwrite")
-    assert pipeline.gold_versions(spark, root, "gold_monthly_performance") == [1, 2]
     from meterflow.operators import gold
     from meterflow.plans.tables import silver
 
@@ -187,4 +186,4 @@ def test_command_line_report_and_build(spark, small, scratch):
     _same(spark.read.parquet(out), jobs.kpi_summary(spark, small))
     root = os.path.join(scratch, "tables")
     assert main(["build", "--input", small, "--root", root]) == 0
-    assert pipeline.gold_versions(spark, root, "gold_route_performance") == [1]
+    _same(pipeline.read_gold(spark, root, "gold_route_performance"), jobs.gold_route_performance(spark, small))

@@ -19,7 +19,7 @@ from meterflow.plans import pipeline
 from meterflow.plans.tables import bronze, late, late_path, zones
 from meterflow.sources.files import read_trips
 from meterflow.streaming import jobs as streams
-from meterflow.streaming.sinks import read_file_sink, read_update_log, run_to_end
+from meterflow.streaming.sinks import read_output, run_to_end
 
 PIECES = 6
 
@@ -83,8 +83,8 @@ def test_clean_and_quarantine(spark, small, raw_files, scratch):
     _stop_and_resume(start, raw_files, landing)
     run_to_end(streams.quarantine_trips(spark, landing, q_out, os.path.join(scratch, "ck2"), None, 1))
     everything = bronze(spark, small)
-    cleaned = read_file_sink(spark, clean_out, silver_trips(everything).schema)
-    quarantined = read_file_sink(spark, q_out, rejected_trips(everything).schema)
+    cleaned = read_output(spark, clean_out, silver_trips(everything).schema)
+    quarantined = read_output(spark, q_out, rejected_trips(everything).schema)
     _same(cleaned, silver_trips(everything))
     _same(quarantined, rejected_trips(everything))
     assert cleaned.count() + quarantined.count() == everything.count()
@@ -96,17 +96,16 @@ def test_running_summaries(spark, small, raw_files, scratch, kind):
     z = zones(spark, small)
     everything = bronze(spark, small)
     cleaned = silver_trips(everything)
-    expected, keys = {
-        "monthly": (gold.gold_monthly_performance(cleaned), streams.MONTH_KEYS),
-        "zones": (gold.gold_zone_performance(cleaned, z), streams.ZONE_KEYS),
-        "routes": (gold.gold_route_performance(cleaned, z), streams.ROUTE_KEYS),
-        "retention": (layer_retention_by_month(everything), streams.MONTH_KEYS),
+    expected = {
+        "monthly": gold.gold_monthly_performance(cleaned),
+        "zones": gold.gold_zone_performance(cleaned, z),
+        "routes": gold.gold_route_performance(cleaned, z),
+        "retention": layer_retention_by_month(everything),
         "reasons": (
             rejected_trips(everything)
             .select("year", "month", F.explode("reasons").alias("reason"))
             .groupBy("year", "month", "reason")
-            .agg(F.count(F.lit(1)).alias("rejected_rows")),
-            streams.REASON_KEYS,
+            .agg(F.count(F.lit(1)).alias("rejected_rows"))
         ),
     }[kind]
 
@@ -122,7 +121,7 @@ def test_running_summaries(spark, small, raw_files, scratch, kind):
         return streams.rejection_reasons(spark, landing, out, ck, trigger, per)
 
     _stop_and_resume(start, raw_files, landing)
-    _same(read_update_log(spark, out, expected.schema, keys), expected)
+    _same(read_output(spark, out, expected.schema), expected)
 
 
 def test_late_merge(spark, small, late_files, scratch):
@@ -131,10 +130,10 @@ def test_late_merge(spark, small, late_files, scratch):
     landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
 
     def start(trigger, per):
-        return streams.late_merge(spark, landing, landed, out, ck, trigger, per)
+        return streams.late_deliveries(spark, landing, out, ck, trigger, per)
 
     _stop_and_resume(start, late_files, landing)
-    assert streams.land_merged(spark, landed, out, os.path.join(scratch, "land")).added_rows > 0
+    assert streams.land_deliveries(spark, landed, out, os.path.join(scratch, "land")).added_rows > 0
     merged = read_trips(spark, landed)
 
     expected_path = os.path.join(scratch, "batch-bronze")
@@ -143,35 +142,11 @@ def test_late_merge(spark, small, late_files, scratch):
     _same(merged, read_trips(spark, expected_path))
 
     # Neither landing again nor a batch merge of the same delivery adds rows.
-    assert streams.land_merged(spark, landed, out, os.path.join(scratch, "again")).added_rows == 0
+    assert streams.land_deliveries(spark, landed, out, os.path.join(scratch, "again")).added_rows == 0
     batch = pipeline.merge_late_delivery(spark, landed, late(spark, small), os.path.join(scratch, "batch"))
     assert batch.added_rows == 0
 
 
-def test_a_repeated_batch_attempt_is_read_once(spark, scratch):
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    from meterflow.streaming.sinks import write_batch
-
-    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
-    out = os.path.join(scratch, "log")
-    write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), out, 0)
-    write_batch(spark.createDataFrame([("a", 2)], schema), out, 1)
-    write_batch(spark.createDataFrame([("a", 2)], schema), out, 1)  # a re-run after a failure
-    current = sorted(tuple(r) for r in read_update_log(spark, out, schema, ["k"]).collect())
-    assert current == [("a", 2), ("b", 1)]
-
-
-def test_snapshot_bounds_the_read_and_keeps_the_result(spark, small, raw_files, scratch):
-    from meterflow.streaming.sinks import snapshot_update_log
-
-    landing, out, ck = (os.path.join(scratch, n) for n in ("landing", "out", "ck"))
-    expected = gold.gold_monthly_performance(silver_trips(bronze(spark, small)))
-    schema, keys = expected.schema, streams.MONTH_KEYS
-    _arrive(raw_files[:3], landing)
-    run_to_end(streams.monthly_performance(spark, landing, out, ck, None, 1), timeout_s=300)
-    covered = snapshot_update_log(spark, out, schema, keys)
-    assert covered == 2
-    _arrive(raw_files[3:], landing)
-    run_to_end(streams.monthly_performance(spark, landing, out, ck, None, 1), timeout_s=300)
-    _same(read_update_log(spark, out, schema, keys), expected)
+def test_a_stream_without_input_reads_as_empty(spark, small, scratch):
+    schema = gold.gold_monthly_performance(silver_trips(bronze(spark, small))).schema
+    assert read_output(spark, os.path.join(scratch, "nothing"), schema).count() == 0
