@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import audit, demand, gold, outliers, quality, reports
+from meterflow.operators import audit, demand, fleet, forecast, gold, outliers, quality, reports
 from meterflow.operators import silver as silver_ops
 from meterflow.plans.tables import bronze, late, silver, zone_trips, zones
 
@@ -251,3 +251,17 @@ def passenger_count_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_pair_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.zone_pair_duration_profile(bronze(spark, folder))
+
+
+# Vehicles and what to expect -------------------------------------------------
+
+def peak_trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.peak_trips_in_progress(silver(spark, folder))
+
+
+def zone_vehicle_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.zone_vehicle_balance(silver(spark, folder))
+
+
+def daily_demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.daily_demand_shifts(silver(spark, folder))

@@ -166,7 +166,7 @@ def read_silver(spark: SparkSession, root: str, schema) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-def _silver_schema(spark: SparkSession):
+def silver_schema(spark: SparkSession):
     return _empty_trips(spark).schema
 
 
@@ -233,7 +233,7 @@ def build_gold_tables(
         skipped.append("silver_trips")
     else:
         _write_months(silver_trips(bronze, rules), spath, "static")
-    written = read_silver(spark, root, _silver_schema(spark))
+    written = read_silver(spark, root, silver_schema(spark))
     validation = quality.silver_validation(written, rules).first().asDict()
     bad = {k: v for k, v in validation.items() if v}
     if bad:
@@ -254,7 +254,7 @@ def stored_table_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(table_name, row_count)`` of the stored cleaned and summary tables,
     counted from the written files."""
     parts = [
-        read_silver(spark, root, _silver_schema(spark))
+        read_silver(spark, root, silver_schema(spark))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit("silver_trips").alias("table_name"), "row_count")
     ]
@@ -286,7 +286,7 @@ def refresh_months(
     pick = months_filter(months)
     fresh_silver = silver_trips(read_trips(spark, bronze_path).filter(pick), rules)
     _write_months(fresh_silver, silver_path(root), "dynamic")
-    written = read_silver(spark, root, _silver_schema(spark)).filter(pick)
+    written = read_silver(spark, root, silver_schema(spark)).filter(pick)
     with summary_tables(written, zones) as frames:
         for name, recomputed in frames.items():
             _write_months(recomputed, gold_root(root, name), "dynamic")

@@ -7,15 +7,19 @@ returns what it reads back, so the result comes from the written files.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import gold
+from meterflow.operators import forecast, gold
 from meterflow.plans import named, pipeline
 from meterflow.plans.tables import bronze, late, silver, table_path, zone_lines, zones
 from meterflow.schemas import BRONZE_TRIPS
 from meterflow.sources.files import compact, fresh_dir, read_trips
 from meterflow.sources.catalog import partition_counts
 
+log = logging.getLogger(__name__)
+
 
 def _landed(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     path = fresh_dir(spark, "bronze")
@@ -114,3 +118,15 @@ def refresh_late_months(spark: SparkSession, folder: str) -> DataFrame:
         spark, path, late(spark, folder), z, root, fresh_dir(spark, "staging")
     )
     return pipeline.read_gold(spark, root, "gold_monthly_performance")
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The last month's expected pickups.  Trips are read once, to store the
+    counts that the forecast is fitted to; its error is logged beside that of
+    expecting the previous month again."""
+    cells = forecast.monthly_cells(silver(spark, folder))
+    path = fresh_dir(spark, "demand-cells")
+    cells.write.parquet(path)
+    expected = forecast.zone_demand_forecast(spark.read.schema(cells.schema).parquet(path))
+    log.info("mean squared errors: %s", forecast.forecast_errors(expected).first().asDict())
+    return expected

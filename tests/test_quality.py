@@ -32,6 +32,26 @@ def test_validation_counts_each_kind_of_dirty_row(spark):
         assert {k for k, v in counts.items() if v} == {name} and counts[name] == 1
 
 
+def test_invalid_values_are_counted_by_kind(spark):
+    rows = [
+        trip(),
+        trip(trip_distance=0.0, total_amount=0.0),
+        trip(trip_distance=-1.0, fare_amount=0.0),
+        trip(fare_amount=-2.5, total_amount=-3.0),
+        trip(0),
+        trip(-60),
+        trip(None, trip_distance=None, fare_amount=None, total_amount=None),
+    ]
+    counts = quality.invalid_value_profile(raw(spark, rows)).first().asDict()
+    assert counts == {"invalid_distance": 2, "negative_fare": 1, "invalid_total_amount": 2, "invalid_duration": 2}
+
+
+def test_dry_run_counts_passing_and_failing_rows(spark):
+    # A trip of under a minute passes the dry run; a NULL is neither.
+    rows = [trip(), trip(30), trip(trip_distance=100.0), trip(trip_distance=100.1), trip(0), trip(total_amount=500.1), trip(fare_amount=None)]
+    assert tuple(quality.cleaning_impact(raw(spark, rows)).first()) == (7, 3, 3)
+
+
 def test_reports_come_in_order(spark, small):
     months = [(r.year, r.month) for r in jobs.monthly_report(spark, small).collect()]
     assert len(months) > 1 and months == sorted(months)

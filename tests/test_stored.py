@@ -71,7 +71,7 @@ def test_refresh_equals_full_rebuild(spark, small, scratch):
     pipeline.build_gold_tables(spark, read_trips(spark, path), z, full)
     for name in pipeline.GOLD_TABLES:
         _same(pipeline.read_gold(spark, root, name), pipeline.read_gold(spark, full, name))
-    schema = pipeline._silver_schema(spark)
+    schema = pipeline.silver_schema(spark)
     _same(pipeline.read_silver(spark, root, schema), pipeline.read_silver(spark, full, schema))
 
 
@@ -86,7 +86,7 @@ def test_build_resume_skips_committed_tables(spark, small, scratch):
         pipeline.build_gold_tables(spark, bronze(spark, small), z, root)
     counts = dict(pipeline.stored_table_counts(spark, root).collect())
     assert counts["silver_trips"] == pipeline.read_silver(
-        spark, root, pipeline._silver_schema(spark)
+        spark, root, pipeline.silver_schema(spark)
     ).count()
 
 
