@@ -184,7 +184,7 @@ def summary_tables(silver: DataFrame, zones: DataFrame) -> Iterator[dict[str, Da
         totals.unpersist()
 
 
-def _write_months(rows: DataFrame, path: str, overwrite: str) -> None:
+def write_months(rows: DataFrame, path: str, overwrite: str) -> None:
     """Write ``rows`` under their months, replacing the whole table
     (``overwrite="static"``) or only the months that occur (``"dynamic"``)."""
     (
@@ -232,7 +232,7 @@ def build_gold_tables(
     if silver_kept:
         skipped.append("silver_trips")
     else:
-        _write_months(silver_trips(bronze, rules), spath, "static")
+        write_months(silver_trips(bronze, rules), spath, "static")
     written = read_silver(spark, root, silver_schema(spark))
     validation = quality.silver_validation(written, rules).first().asDict()
     bad = {k: v for k, v in validation.items() if v}
@@ -246,7 +246,7 @@ def build_gold_tables(
             if silver_kept and is_complete(spark, gold_root(root, name)):
                 skipped.append(name)
             else:
-                _write_months(df, gold_root(root, name), "static")
+                write_months(df, gold_root(root, name), "static")
     return BuildReport(root, validation, uniqueness, skipped)
 
 
@@ -285,11 +285,11 @@ def refresh_months(
         return
     pick = months_filter(months)
     fresh_silver = silver_trips(read_trips(spark, bronze_path).filter(pick), rules)
-    _write_months(fresh_silver, silver_path(root), "dynamic")
+    write_months(fresh_silver, silver_path(root), "dynamic")
     written = read_silver(spark, root, silver_schema(spark)).filter(pick)
     with summary_tables(written, zones) as frames:
         for name, recomputed in frames.items():
-            _write_months(recomputed, gold_root(root, name), "dynamic")
+            write_months(recomputed, gold_root(root, name), "dynamic")
 
 
 def refresh_late_months(

@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import forecast, gold
+from meterflow.operators import forecast, gold, zone_periods
 from meterflow.plans import named, pipeline
 from meterflow.plans.tables import bronze, late, silver, table_path, zone_lines, zones
 from meterflow.schemas import BRONZE_TRIPS
@@ -130,3 +130,12 @@ def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     expected = forecast.zone_demand_forecast(spark.read.schema(cells.schema).parquet(path))
     log.info("mean squared errors: %s", forecast.forecast_errors(expected).first().asDict())
     return expected
+
+
+def zone_period_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Any period's figures from stored monthly summaries.  A later month is
+    added by storing its own summaries beside the others."""
+    sketches = zone_periods.zone_month_sketches(silver(spark, folder))
+    path = fresh_dir(spark, "zone-months")
+    pipeline.write_months(sketches, path, "dynamic")
+    return zone_periods.zone_period_profile(spark.read.schema(sketches.schema).parquet(path))
