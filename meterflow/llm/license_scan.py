@@ -21,9 +21,14 @@ from meterflow.llm.tables import table, whole_text
 #: break a line between two; only ``cc`` alone would be too common.
 CUE = (
     r"(?i)licen[sc]e|copyright|permission|redistribution|warrant|endorse|gnu|released|distributed|reserved|domain|commons"
-    r"|cc[^\p{L}\p{N}]+(by|attribution)"
+    r"|cc0|gpl|cc[^\p{L}\p{N}]+(by|attribution)"
 )
 
+_CC = r"(cc|creative commons) (by|attribution)"
+_NC, _SA, _ND = r"(nc|non ?commercial)", r"(sa|share ?alike)", r"(nd|no ?deriv(ative)?s?)"
+_SPDX = r"spdx license identifier"
+_UNDER = rf"({_SPDX}|(released|licensed|available|distributed) under( the)?( terms of the)?)"
+
 #: Sentence identifiers and what a normalised sentence contains: lower case,
 #: words and version numbers separated by single spaces.
 SENTENCES = {
@@ -36,26 +41,36 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": r"may be used to endorse or promote products derived from this software",
     "bsd-warranty": r"this software is provided by .*as is and any express or implied warranties",
-    "agpl3": r"gnu affero general public license.* version 3",
-    "lgpl2.1": r"gnu (lesser|library) general public license.* version 2(\.1)?\b",
-    "lgpl3": r"gnu lesser general public license.* version 3",
-    "gpl2": r"gnu general public license.* version 2\b",
-    "gpl3": r"gnu general public license.* version 3\b",
+    "agpl3": r"gnu affero general public license.* version 3|agpl ?v?3(\.0)?\b",
+    "lgpl2.1": r"gnu (lesser|library) general public license.* version 2(\.1)?\b|lgpl ?v?2(\.[01])?\b",
+    "lgpl3": r"gnu lesser general public license.* version 3|lgpl ?v?3(\.0)?\b",
+    "gpl2": r"gnu general public license.* version 2\b|gpl ?v?2(\.0)?\b",
+    "gpl3": r"gnu general public license.* version 3\b|gpl ?v?3(\.0)?\b",
     "gpl-any": r"gnu general public license",
     "gpl-hope": r"this program is distributed in the hope that it will be useful",
     "gpl-copy": r"you should have received a copy of the gnu",
-    "apache2": r"licensed under the apache license version 2(\.0)?\b",
+    "apache2": rf"{_UNDER} apache (license )?(version |v ?)?2(\.0)?\b",
     "apache2-compliance": r"you may not use this file except in compliance with the license",
     "apache2-warranty": r"unless required by applicable law or agreed to in writing software distributed under the license",
     "mpl2": r"subject to the terms of the mozilla public license v(ersion)? ?2\.0",
-    "cc-by-nc": r"(cc|creative commons) (by|attribution) (nc|noncommercial)( \d\.0)?",
-    "cc-by-sa": r"(cc|creative commons) (by|attribution) (sa|sharealike)( \d\.0)?",
-    "cc-by": r"(cc|creative commons) (by|attribution)( \d\.0)?",
-    "mit-name": r"(released|licensed|available) under the (terms of the )?mit license",
-    "bsd-name": r"(released|licensed|available) under the (terms of the )?(\w+ clause )?bsd license",
+    "mpl2-name": rf"{_UNDER} (mpl|mozilla public license) (version |v ?)?2\.0",
+    "epl2": r"(eclipse public license|license identifier epl|under (the )?epl) (version |v ?)?2\.0",
+    "epl1": r"(eclipse public license|license identifier epl|under (the )?epl) (version |v ?)?1\.0",
+    "cc0": r"cc0\b|creative commons zero",
+    "cc-by-nc-sa": rf"{_CC} {_NC} {_SA}",
+    "cc-by-nc-nd": rf"{_CC} {_NC} {_ND}",
+    "cc-by-nc": rf"{_CC} {_NC}",
+    "cc-by-sa": rf"{_CC} {_SA}",
+    "cc-by-nd": rf"{_CC} {_ND}",
+    "cc-by": _CC,
+    "mit-name": rf"{_UNDER} mit\b",
+    "isc-name": rf"{_UNDER} isc\b",
+    "bsd3-name": rf"{_UNDER} (bsd 3 clause|(3|three) clause bsd)\b",
+    "bsd2-name": rf"{_UNDER} (bsd 2 clause|(2|two) clause bsd)\b",
+    "bsd-name": rf"{_UNDER} (\w+ clause )?bsd\b",
     "public-domain": r"(released|placed|dedicated) (in|into|to) the public domain",
     "reserved": r"all rights reserved",
-    "some-license": r"(licensed|released|distributed) under",
+    "some-license": rf"(licensed|released|distributed) under|{_SPDX}",
 }
 
 #: Licences and the identifier sequences that stand for them, most specific
@@ -72,11 +87,20 @@ RULES = (
     ("GPL-2.0", r";gpl2;(gpl-hope;)?(gpl-any;)?(gpl-copy;)?"),
     ("GPL", r";gpl-any;(gpl-hope;)?(gpl-copy;)?"),
     ("Apache-2.0", r";apache2;(apache2-compliance;)?(apache2-warranty;)?"),
-    ("MPL-2.0", r";mpl2;"),
+    ("MPL-2.0", r";mpl2;|;mpl2-name;"),
+    ("EPL-2.0", r";epl2;"),
+    ("EPL-1.0", r";epl1;"),
+    ("CC0-1.0", r";cc0;"),
+    ("CC-BY-NC-SA", r";cc-by-nc-sa;"),
+    ("CC-BY-NC-ND", r";cc-by-nc-nd;"),
     ("CC-BY-NC", r";cc-by-nc;"),
     ("CC-BY-SA", r";cc-by-sa;"),
+    ("CC-BY-ND", r";cc-by-nd;"),
     ("CC-BY", r";cc-by;"),
     ("MIT", r";mit-name;"),
+    ("ISC", r";isc-name;"),
+    ("BSD-3-Clause", r";bsd3-name;"),
+    ("BSD-2-Clause", r";bsd2-name;"),
     ("BSD", r";bsd-name;"),
     ("Public-Domain", r";public-domain;"),
     ("All-Rights-Reserved", r";reserved;"),
@@ -86,9 +110,10 @@ RULES = (
 
 def sentences(text: Column) -> Column:
     """Normalised sentences.  They end at a full stop, colon or the like
-    before white space, or at an empty line, but not within ``v. 2.0``; single
-    line ends and comment marks are read as spaces."""
-    ended = F.split(text, r"(?!(?<=\b[vV])\.[^\p{L}\p{N}]+\d)[.;:!?][\"')]*\s+|\n\s*\n")
+    before white space, or at an empty line, but not within ``v. 2.0`` or after
+    ``SPDX-License-Identifier``; single line ends and comment marks are read as
+    spaces."""
+    ended = F.split(text, r"(?!(?<=\b[vV])\.[^\p{L}\p{N}]+\d)(?<!License-Identifier)[.;:!?][\"')]*\s+|\n\s*\n")
     words = F.transform(ended, lambda s: F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}.]+|\.(?!\d)", " "))
     return F.transform(words, lambda s: F.trim(F.regexp_replace(s, " +", " ")))
 

@@ -223,10 +223,20 @@ def test_each_license_sentence_alone(spark):
         "apache2-compliance": "You may not use this file except in compliance with the License",
         "apache2-warranty": "Unless required by applicable law or agreed to in writing, software distributed under the License",
         "mpl2": "Subject to the terms of the Mozilla Public License, v. 2.0",
+        "mpl2-name": "SPDX-License-Identifier: MPL-2.0",
+        "epl2": "Made available under the Eclipse Public License v2.0",
+        "epl1": "SPDX-License-Identifier: EPL-1.0",
+        "cc0": "CC0 1.0 Universal",
+        "cc-by-nc-sa": "CC BY-NC-SA 4.0",
+        "cc-by-nc-nd": "Creative Commons Attribution-NonCommercial-NoDerivs 3.0",
         "cc-by-nc": "CC BY-NC 4.0",
         "cc-by-sa": "_CC BY-SA 4.0_",
+        "cc-by-nd": "Creative Commons Attribution-NoDerivatives 4.0",
         "cc-by": "Available under Creative Commons Attribution 4.0",
         "mit-name": "Available under the MIT License",
+        "isc-name": "SPDX-License-Identifier: ISC",
+        "bsd3-name": "Licensed under the 3-Clause BSD License",
+        "bsd2-name": "SPDX-License-Identifier: BSD-2-Clause",
         "bsd-name": "Available under the BSD License",
         "public-domain": "Placed in the public domain",
         "reserved": "All rights reserved",
@@ -238,6 +248,28 @@ def test_each_license_sentence_alone(spark):
     assert [(r.doc_id, r.sentence_ids) for r in got if r.sentence_ids != [r.doc_id] or not r.licenses] == []
 
 
+def test_license_names_alone_and_within_a_text(spark):
+    names = {
+        "CC BY-ND 4.0": "CC-BY-ND",
+        "Creative Commons Attribution-NoDerivatives 4.0 International": "CC-BY-ND",
+        "CC BY-NC-SA": "CC-BY-NC-SA",
+        "CC-BY-NC-ND-4.0": "CC-BY-NC-ND",
+        "CC0 1.0": "CC0-1.0",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "SPDX-License-Identifier: Zlib": "Unknown",
+        "Released under GPL-3.0-or-later": "GPL-3.0",
+        "Licensed under the LGPLv3": "LGPL-3.0",
+        "AGPL-3.0": "AGPL-3.0",
+        "Eclipse Public License - v 2.0": "EPL-2.0",
+    }
+    around = "Notes on the tool. {}\n\nIt reads files and writes a table."
+    rows = [(name, text) for name in names for text in (name, around.format(name + "."), f"# {name}\nimport os\n")]
+    got = license_scan.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert [(r.doc_id, r.licenses) for r in got if r.licenses != [names[r.doc_id]]] == []
+
+
 def test_site_lines_and_addresses(spark):
     rows = [(i, f"HTTP://Www.Site.com/a/{i}?x", f"<p>menu</p><p>text {i}</p>") for i in range(10)]
     rows += [(10, None, "<p>menu</p>"), (11, "http://x.org/es/1", None), (12, "no address", "a")]
