@@ -26,13 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.tables import table
+from meterflow.llm.tables import stored, table
 from meterflow.llm.words import byte_classes, groups_of_texts, sequences, words_of
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-#: Benchmark text matched in one pass over the documents.
-BLOCK_BYTES = 64 << 20
+#: Benchmark text matched in one pass over the documents.  The driver prepares
+#: one block at a time, in up to 45 bytes for each of these.
+BLOCK_BYTES = 8 << 20
 
 #: Words are runs of digits, letters and all characters beyond ASCII.
 CLASSES = byte_classes(bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]).translate(None, bytes(range(65, 91))))
@@ -51,29 +52,36 @@ class Windows(NamedTuple):
 
 def item_windows(texts: list[str | None], window_words: int, shingle_words: int) -> Windows:
     words = words_of(pa.array(texts, pa.string()), CLASSES)
-    start, length, item = [], [], []
-    for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-        n = min(window_words, b - a)
-        if n:
-            start += range(a, b - n + 1)
-            length += [n] * (b - a - n + 1)
-            item += [i] * (b - a - n + 1)
-    length = np.array(length, dtype=np.int64)
-    return Windows(
-        words.hashes, np.array(start, dtype=np.int64), length, np.array(item, dtype=np.int64), np.minimum(length, shingle_words)
-    )
+    counts = np.diff(words.first)
+    length = np.minimum(window_words, counts)
+    many = np.where(counts > 0, counts - length + 1, 0)
+    start = np.repeat(words.first[:-1], many) + _counting(many)
+    length, item = np.repeat(length, many), np.repeat(np.arange(len(counts)), many)
+    return Windows(words.hashes, start, length, item, np.minimum(length, shingle_words))
+
+
+def shingles_by_word(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """A shingle's hash for each word that one begins with, and which do.  All
+    windows of an item have shingles of the same length."""
+    hashes = np.zeros(len(windows.words), dtype=np.uint64)
+    begins = np.zeros(len(windows.words), dtype=bool)
+    for n in np.unique(windows.shingle_length).tolist():
+        runs, own = sequences(windows.words, n), windows.shingle_length == n
+        for at in range(int(windows.length[own].max()) - n + 1):
+            place = windows.start[own & (windows.length >= at + n)] + at
+            hashes[place], begins[place] = runs[place], True
+    return hashes, begins
 
 
-def window_shingles(windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every shingle of every window: its hash, window and place in it."""
-    found = []
-    for n in np.unique(windows.shingle_length).tolist():
-        runs = sequences(windows.words, n)
-        for at in range(int(windows.length.max(initial=0)) - n + 1):
-            own = np.flatnonzero((windows.shingle_length == n) & (windows.length >= at + n))
-            found.append((runs[windows.start[own] + at], own, np.full(len(own), at)))
-    parts = list(zip(*found)) or [(np.zeros(0, np.uint64),), (np.zeros(0, np.int64),), (np.zeros(0, np.int64),)]
-    return np.concatenate(parts[0]), np.concatenate(parts[1]), np.concatenate(parts[2])
+def rarest_shingles(windows: Windows, counts: np.ndarray) -> np.ndarray:
+    """For each window the place of its rarest shingle, the first of equally
+    rare ones, given how often each word's shingle occurs."""
+    best, least = np.zeros(len(windows.start), dtype=np.int64), counts[windows.start]
+    for at in range(1, int((windows.length - windows.shingle_length).max(initial=0)) + 1):
+        own = np.flatnonzero(windows.length - windows.shingle_length >= at)
+        own = own[counts[windows.start[own] + at] < least[own]]
+        best[own], least[own] = at, counts[windows.start[own] + at]
+    return best
 
 
 class Lookup:
@@ -119,16 +127,17 @@ def _match_block(documents: DataFrame, items: list, window_words: int, shingle_w
     """Hits of one block of items: ``doc_id``, ``n_words``, the hit stretches
     as ``starts`` and ``ends`` in words, and the ``items`` found."""
     windows = item_windows([x.text for x in items], window_words, shingle_words)
-    hashes, window, place = window_shingles(windows)
-    keys, key_of = np.unique(hashes, return_inverse=True)
-    counts = _shingle_counts(documents, keys, np.unique(windows.shingle_length).tolist()) if len(keys) else keys
-    # Rarest shingle of each window, the first of equally rare ones.
-    order = np.lexsort((place, counts[key_of], window))
-    rarest = order[np.flatnonzero(np.diff(window[order], prepend=-1))]
-    rarest = rarest[np.argsort(hashes[rarest], kind="stable")]
+    shingles, begins = shingles_by_word(windows)
+    keys, key_of = np.unique(shingles[begins], return_inverse=True)
+    counts = np.zeros(len(shingles), dtype=np.int64)
+    if len(keys):
+        counts[begins] = _shingle_counts(documents, keys, np.unique(windows.shingle_length).tolist())[key_of]
+    place = rarest_shingles(windows, counts)
+    hashes = shingles[windows.start + place]
+    window = np.argsort(hashes, kind="stable")
     names = [None if x.item_id is None else str(x.item_id) for x in items]
     shared = documents.sparkSession.sparkContext.broadcast(
-        (windows, hashes[rarest], window[rarest], place[rarest], names)
+        (windows, hashes[window], window, place[window], names)
     )
 
     def find(texts: pa.Array, lookup: Lookup, ends: np.ndarray) -> Iterator[tuple]:
@@ -213,17 +222,20 @@ def benchmark_hits(
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
     part = F.pmod(F.xxhash64("text"), F.lit(blocks))
+    if blocks > 1:
+        # Ids may be missing or repeated, so each row gets a number of its own.
+        own = F.struct("doc_id", F.monotonically_increasing_id().alias("row"))
+        documents = stored(documents.select(own.alias("doc_id"), "text"), "numbered-documents")
     found = [_match_block(documents, items.where(part == i).collect(), window_words, shingle_words) for i in range(blocks)]
-    if blocks == 1:
-        hits = found[0]
-    else:
-        hits = found[0]
+    hits = found[0]
+    if blocks > 1:
         for more in found[1:]:
             hits = hits.unionByName(more)
         hits = hits.groupBy("doc_id").agg(
             F.max("n_words").alias("n_words"),
             *(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "items")),
         )
+        hits = hits.withColumn("doc_id", F.col("doc_id.doc_id"))
     # Overlapping stretches count once: each adds what lies beyond the last end.
     covered = F.aggregate(
         F.array_sort(F.arrays_zip("starts", "ends")),
