@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import audit, demand, fleet, forecast, gold, outliers, quality, reports
+from meterflow.operators import audit, demand, earnings, fleet, forecast, gold, outliers, quality, reports
 from meterflow.operators import silver as silver_ops
 from meterflow.plans.tables import bronze, late, silver, zone_trips, zones
 
@@ -265,3 +265,7 @@ def zone_vehicle_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.daily_demand_shifts(silver(spark, folder))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return earnings.revenue_change_drivers(silver(spark, folder))

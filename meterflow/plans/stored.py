@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import forecast, gold, zone_periods
+from meterflow.operators import earnings, forecast, gold, zone_periods
 from meterflow.plans import named, pipeline
 from meterflow.plans.tables import bronze, late, silver, table_path, zone_lines, zones
 from meterflow.schemas import BRONZE_TRIPS
@@ -120,14 +120,19 @@ def refresh_late_months(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.read_gold(spark, root, "gold_monthly_performance")
 
 
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """``rows``, written and read again."""
+    path = fresh_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last month's expected pickups.  Trips are read once, to store the
     counts that the forecast is fitted to; its error is logged beside that of
     expecting the previous month again."""
-    cells = forecast.monthly_cells(silver(spark, folder))
-    path = fresh_dir(spark, "demand-cells")
-    cells.write.parquet(path)
-    expected = forecast.zone_demand_forecast(spark.read.schema(cells.schema).parquet(path))
+    cells = _stored(forecast.monthly_cells(silver(spark, folder)), "demand-cells")
+    expected = forecast.zone_demand_forecast(cells)
     log.info("mean squared errors: %s", forecast.forecast_errors(expected).first().asDict())
     return expected
 
@@ -139,3 +144,13 @@ def zone_period_profile(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "zone-months")
     pipeline.write_months(sketches, path, "dynamic")
     return zone_periods.zone_period_profile(spark.read.schema(sketches.schema).parquet(path))
+
+
+def zone_onward_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips are read once, to store a row per zone pair."""
+    return earnings.zone_onward_earnings(_stored(earnings.route_earnings(silver(spark, folder)), "route-earnings"))
+
+
+def overpriced_trips(spark: SparkSession, folder: str) -> DataFrame:
+    trips = silver(spark, folder)
+    return earnings.overpriced_trips(trips, _stored(earnings.usual_fares(trips), "usual-fares"))
