@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators import earnings, forecast, gold, zone_periods
+from meterflow.operators import earnings, forecast, gold, waits, zone_periods
 from meterflow.plans import named, pipeline
 from meterflow.plans.tables import bronze, late, silver, table_path, zone_lines, zones
 from meterflow.schemas import BRONZE_TRIPS
@@ -154,3 +154,7 @@ def zone_onward_earnings(spark: SparkSession, folder: str) -> DataFrame:
 def overpriced_trips(spark: SparkSession, folder: str) -> DataFrame:
     trips = silver(spark, folder)
     return earnings.overpriced_trips(trips, _stored(earnings.usual_fares(trips), "usual-fares"))
+
+
+def zone_vehicle_waits(spark: SparkSession, folder: str) -> DataFrame:
+    return waits.zone_vehicle_waits(_stored(waits.zone_periods(silver(spark, folder)), "zone-periods"))
