@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
 from meterflow.llm.tables import stored, table
-from meterflow.llm.words import byte_classes, groups_of_texts, mixed, sequences, words_of
+from meterflow.llm.words import ByteClasses, byte_classes, groups_of_texts, mixed, sequences, words_of
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent, whole so that the limit is exact.
@@ -47,7 +47,12 @@ RARITY_BITS = 20
 SIGNATURE_LONGS = 8
 #: Words are whatever ASCII white space separates.
 CLASSES = byte_classes(b" \t\n\v\f\r")
-
+#: The same words with other hashes.  Sets count as equal if they are by both,
+#: which makes 128 bits; 64 would confuse some among billions of documents.
+OTHER_CLASSES = byte_classes(b" \t\n\v\f\r", seed=7)
+#: Rarity level up to which one task takes all documents with an n-gram: those
+#: of 16 average counters.
+WHOLE_LEVEL = 16
 
 #: Sets of one n-gram's group that are paired in one go.
 BLOCK_SETS = 1024
@@ -65,10 +70,10 @@ class Sets(NamedTuple):
     first: np.ndarray
 
 
-def ngram_sets(texts: pa.Array, shingle_words: int, rarity: np.ndarray) -> Sets:
+def ngram_sets(texts: pa.Array, shingle_words: int, rarity: np.ndarray, classes: ByteClasses = CLASSES) -> Sets:
     """The n-grams of each text as 64-bit numbers that sort by rarity: the
     level of their counter, then 58 bits of their hash."""
-    words = words_of(texts, CLASSES)
+    words = words_of(texts, classes)
     runs = sequences(words.hashes, shingle_words)
     counts = np.diff(words.first)
     lengths = np.where(counts >= shingle_words, counts - shingle_words + 1, np.minimum(counts, 1))
@@ -86,6 +91,13 @@ def ngram_sets(texts: pa.Array, shingle_words: int, rarity: np.ndarray) -> Sets:
     return Sets(ngrams[new], np.concatenate(([0], np.cumsum(new)))[first])
 
 
+def set_sums(sets: Sets) -> np.ndarray:
+    """A 64-bit number for each set, whatever the order of its n-grams."""
+    sums = np.zeros(len(sets.ngrams) + 1, dtype=np.uint64)
+    np.cumsum(mixed(sets.ngrams), out=sums[1:])
+    return sums[sets.first[1:]] - sums[sets.first[:-1]]
+
+
 def combined_tables(tables: DataFrame, length: int, combine: np.ufunc) -> np.ndarray:
     """One table from many of ``length`` numbers, which arrive as ``slice`` and
     ``counts`` and are combined as they come."""
@@ -132,16 +144,17 @@ def ngram_rarity(documents: DataFrame, shingle_words: int) -> np.ndarray:
 
 
 def describe_sets(documents: DataFrame, shingle_words: int, percent: int, rarity: np.ndarray) -> DataFrame:
-    """Per document: ``doc_id``, ``set_id`` (a 64-bit hash of its n-gram set),
-    ``size``, ``prefix`` (the n-grams to join, rarest first) and ``bits``."""
+    """Per document: ``doc_id``, ``set_id`` (16 bytes that name its n-gram
+    set), ``size``, ``prefix`` (the n-grams to join, rarest first) and ``bits``."""
     shared = documents.sparkSession.sparkContext.broadcast(rarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in groups_of_texts(batch.column("text")):
-                ngrams, first = ngram_sets(texts, shingle_words, shared.value)
+                other = set_sums(ngram_sets(texts, shingle_words, shared.value, OTHER_CLASSES))
+                ngrams, first = sets = ngram_sets(texts, shingle_words, shared.value)
+                names = np.stack([set_sums(sets), other], axis=1).tobytes()
                 sizes = np.diff(first)
-                hashes = np.concatenate(([0], np.cumsum(mixed(ngrams), dtype=np.uint64))).astype(np.uint64)
                 owner = np.repeat(np.arange(len(texts)), sizes)
                 flips = 64 * SIGNATURE_LONGS << np.ceil(np.log2(np.maximum(1, sizes / (64 * SIGNATURE_LONGS)))).astype(np.int64)
                 ends = np.cumsum(flips)
@@ -152,7 +165,7 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int, rarity
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(at, len(texts)),
-                        pa.array((hashes[first[1:]] - hashes[first[:-1]]).view(np.int64)),
+                        pa.array([names[a : a + 16] for a in range(0, len(names), 16)], pa.binary()),
                         pa.array(sizes),
                         _lists(ngrams[within < length[owner]].view(np.int64), length),
                         pa.array([bits[a:b] for a, b in zip(((ends - flips) // 8).tolist(), (ends // 8).tolist())], pa.binary()),
@@ -162,7 +175,7 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int, rarity
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, set_id long, size long, prefix array<long>, bits binary"
+        describe, f"doc_id {kind}, set_id binary, size long, prefix array<long>, bits binary"
     )
 
 
@@ -174,6 +187,20 @@ def _least_overlap(percent: int) -> Column:
     return F.ceil(percent * (F.col("a.size") + F.col("b.size")) / (100 + percent))
 
 
+def with_ngram_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """``entries`` (``ngram``, ``id`` and more) with the columns of their
+    n-gram's only row in ``groups``; those without one go.
+
+    The level in an n-gram bounds how many documents hold it, compared with an
+    average counter.  Each doubling above ``WHOLE_LEVEL`` doubles the parts
+    into which its entries are dealt, and its row is copied to each part.
+    """
+    parts = F.ceil(F.pow(F.lit(2.0), F.greatest(F.shiftrightunsigned("ngram", 58) - WHOLE_LEVEL, F.lit(0)) / 4))
+    dealt = entries.withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    copied = groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return dealt.join(copied, ["ngram", "part"]).drop("part")
+
+
 def _may_link(percent: int) -> Column:
     """Length and positional filter for rows ``a`` and ``b`` of one n-gram."""
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
@@ -346,16 +373,22 @@ def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     distinct = usable.join(kept.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
 
     entries = distinct.select("id", "size", F.posexplode("prefix").alias("place", "ngram"))
-    several = entries.groupBy("ngram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(entries.join(several, "ngram"), "shared-ngrams")
+    # Place and size in one number, so that a group's leader is found without sorting.
+    order = F.col("place").cast("long") * (1 << 31) + F.col("size")
+    groups = entries.groupBy("ngram").agg(
+        F.count(F.lit(1)).alias("n"), F.min(order).alias("leader_order"), F.min_by("id", order).alias("leader")
+    )
+    shared = stored(with_ngram_groups(entries, groups.where("n > 1")), "shared-ngrams")
     bits = described.select(F.col("doc_id").alias("id"), "size", "bits")
 
-    leaders = shared.groupBy("ngram").agg(F.min(F.struct("place", "size", "id")).alias("b"))
+    leader = F.struct(
+        F.shiftright("leader_order", 31).alias("place"), F.col("leader_order").bitwiseAND((1 << 31) - 1).alias("size")
+    )
     with_leader = (
-        shared.select("ngram", F.struct("place", "size", "id").alias("a"))
-        .join(leaders, "ngram")
-        .where((F.col("a.id") != F.col("b.id")) & _may_link(percent))
-        .select(F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id"))
+        shared.where("id != leader")
+        .select(F.struct("place", "size").alias("a"), leader.alias("b"), F.col("id").alias("a_id"), F.col("leader").alias("b_id"))
+        .where(_may_link(percent))
+        .select("a_id", "b_id")
         .distinct()
         .join(bits.select(F.col("id").alias("a_id"), F.struct("id", "size", "bits").alias("a")), "a_id")
         .join(bits.select(F.col("id").alias("b_id"), F.struct("id", "size", "bits").alias("b")), "b_id")
@@ -376,9 +409,9 @@ def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     known = connected_components(links).withColumnRenamed("node", "id")
 
     # In a group of two, the leader was the only partner.
-    grouped = shared.where("n > 2").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = shared.where("n > 2").drop("leader", "leader_order").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = grouped.groupBy("ngram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_entries = grouped.join(apart.select("ngram"), "ngram", "left_semi").join(bits.drop("size"), "id")
+    open_entries = with_ngram_groups(grouped, apart.select("ngram")).join(bits.drop("size"), "id")
     ends = [known.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in ("a", "b")]
     led_apart = (
         led.join(ends[0], "a", "left")

@@ -28,11 +28,12 @@ class ByteClasses(NamedTuple):
     value: np.ndarray
 
 
-def byte_classes(separators: bytes) -> ByteClasses:
-    """Words made of all bytes but ``separators``, with A-Z read as a-z."""
+def byte_classes(separators: bytes, seed: int = 20240229) -> ByteClasses:
+    """Words made of all bytes but ``separators``, with A-Z read as a-z.
+    Another ``seed`` gives all words other, independent hashes."""
     in_word = np.ones(256, dtype=bool)
     in_word[list(separators)] = False
-    value = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+    value = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
     value[65:91] = value[97:123]
     return ByteClasses(in_word, value)
 

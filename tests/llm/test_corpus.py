@@ -304,3 +304,21 @@ def test_empty_tables(spark):
         license_scan.find_licenses(none),
     ):
         assert result.count() == 0
+
+
+def test_a_frequent_ngram_is_dealt_to_several_tasks(spark):
+    """Levels 16 and 28 in the top six bits: one part and eight."""
+    few, many = 16 << 58, (28 << 58) + 5
+    entries = spark.createDataFrame([(g, i) for g in (few, many, 3) for i in range(400)], "ngram long, id long")
+    groups = spark.createDataFrame([(few, "few"), (many, "many")], "ngram long, name string")
+    got = near_dedup.with_ngram_groups(entries, groups)
+    assert Counter((r["name"], r["id"]) for r in got.collect()) == Counter((n, i) for n in ("few", "many") for i in range(400))
+
+
+def test_names_of_sets_have_two_independent_halves(spark):
+    texts = ["a b c d", "b c d a", "A  b c d", "", None, "c d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = near_dedup.ngram_rarity(docs, 2)
+    names = {r.doc_id: bytes(r.set_id) for r in near_dedup.describe_sets(docs, 2, 80, rarity).collect()}
+    assert names[0] == names[2] and names[3] == names[4] == bytes(16) and len(set(names.values())) == 4
+    assert all(n[:8] != n[8:] for i, n in names.items() if i not in (3, 4))
