@@ -54,6 +54,8 @@ OTHER_CLASSES = byte_classes(b" \t\n\v\f\r", seed=7)
 #: of 16 average counters.
 WHOLE_LEVEL = 16
 
+#: Text that a worker turns into n-grams in one go.
+GROUP_BYTES = 1 << 18
 #: Sets of one n-gram's group that are paired in one go.
 BLOCK_SETS = 1024
 
@@ -133,7 +135,7 @@ def ngram_rarity(documents: DataFrame, shingle_words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, dtype=np.int64)
         for batch in batches:
-            for _, texts in groups_of_texts(batch.column("text")):
+            for _, texts in groups_of_texts(batch.column("text"), GROUP_BYTES):
                 runs = sequences(words_of(texts, CLASSES).hashes, shingle_words)
                 total += np.bincount(_counter(runs), minlength=len(total))
         yield _sliced(total)
@@ -150,7 +152,7 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int, rarity
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in groups_of_texts(batch.column("text")):
+            for at, texts in groups_of_texts(batch.column("text"), GROUP_BYTES):
                 other = set_sums(ngram_sets(texts, shingle_words, shared.value, OTHER_CLASSES))
                 ngrams, first = sets = ngram_sets(texts, shingle_words, shared.value)
                 names = np.stack([set_sums(sets), other], axis=1).tobytes()
@@ -288,14 +290,15 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int, rari
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in groups_of_texts(batch.column("text")):
+            for at, texts in groups_of_texts(batch.column("text"), GROUP_BYTES):
                 ngrams, first = ngram_sets(texts, shingle_words, shared.value[1])
                 own = _lists(ngrams.view(np.int64), np.diff(first))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(texts)), own], ["id", "set"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     picked = documents.select("doc_id", "text", slot).mapInArrow(pick, f"doc_id {kind}, text string")
-    return picked.join(wanted, "doc_id", "left_semi").mapInArrow(read, f"id {kind}, set array<long>")
+    # A shuffle keeps the two functions apart: in one task, each core would feed two workers.
+    return picked.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(read, f"id {kind}, set array<long>")
 
 
 def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
