@@ -17,8 +17,8 @@ copies take part once, and on n-grams in order of rarity:
 
 Large groups of near copies would give a pair for each two members.  So the
 members of an n-gram's group are first compared only with its leader, the one
-with the fewest rarer n-grams.  What this leaves apart is then paired, but
-nothing within a component that is already known.
+with the fewest rarer n-grams.  What this leaves apart is then paired with
+the group, but nothing within a component that is already known.
 """
 
 from __future__ import annotations
@@ -306,13 +306,19 @@ def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
     components and pass all filters.
 
     ``entries`` has ``ngram``, ``n`` (entries of that n-gram), ``id``,
-    ``size``, ``place``, ``component`` and ``bits``.  A large group is split
-    into blocks, and each two blocks meet in a place of their own.
+    ``size``, ``place``, ``component`` and ``bits``, the ``main`` component of
+    that n-gram's leader, and ``strangers``, how many lie outside it.  A large
+    group is split into blocks, and two blocks meet in a place of their own
+    unless both are of the main component.  So a large group of near copies
+    costs no more than its strangers do.
     """
-    blocks = F.ceil(F.col("n") / BLOCK_SETS)
+    known = F.ceil((F.col("n") - F.col("strangers")) / BLOCK_SETS)
+    strange = F.ceil(F.col("strangers") / BLOCK_SETS)
+    is_known = F.col("component") == F.col("main")
+    block = F.when(is_known, F.pmod(F.xxhash64("id"), known)).otherwise(known + F.pmod(F.xxhash64("id"), strange))
     dealt = (
-        entries.withColumn("own", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        entries.withColumn("own", block)
+        .withColumn("other", F.explode(F.sequence(F.when(is_known, known).otherwise(0), known + strange - 1)))
         .withColumn("x", F.least("own", "other"))
         .withColumn("y", F.greatest("own", "other"))
         .repartition("ngram", "x", "y")
@@ -412,9 +418,11 @@ def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     known = connected_components(links).withColumnRenamed("node", "id")
 
     # In a group of two, the leader was the only partner.
-    grouped = shared.where("n > 2").drop("leader", "leader_order").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = grouped.groupBy("ngram").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    open_entries = with_ngram_groups(grouped, apart.select("ngram")).join(bits.drop("size"), "id")
+    grouped = shared.where("n > 2").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mains = grouped.where("id = leader").select("ngram", F.col("component").alias("main"))
+    grouped = with_ngram_groups(grouped.drop("leader", "leader_order"), mains)
+    strangers = grouped.where("component != main").groupBy("ngram").agg(F.count(F.lit(1)).alias("strangers"))
+    open_entries = with_ngram_groups(grouped, strangers).join(bits.drop("size"), "id")
     ends = [known.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in ("a", "b")]
     led_apart = (
         led.join(ends[0], "a", "left")

@@ -114,6 +114,31 @@ def test_similar_components(documents, words, percent):
     assert {r[0]: (r[1], r[2]) for r in result.collect()} == _components(_texts(), words, percent)
 
 
+def test_similar_components_of_groups_in_several_blocks(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 2)
+    result = near_dedup.similar_components(documents, 3, 90)
+    assert {r[0]: (r[1], r[2]) for r in result.collect()} == _components(_texts(), 3, 90)
+
+
+def test_chains_of_near_copies(spark, monkeypatch):
+    """Texts that drift away from a common start, so that many of a group are
+    linked with one another but not with its leader."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 5)
+    rng = random.Random(5)
+    texts = []
+    for _ in range(6):
+        words = [f"w{i}" for i in range(40)]
+        for step in range(18):
+            words[rng.randrange(10, 40)] = f"x{rng.randrange(10**6)}"
+            if step >= 6:
+                texts.append(" ".join(words))
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = _components(texts, 3, 75)
+    assert 3 < len({c for _, c in expected.values()}) < 20
+    assert {r[0]: (r[1], r[2]) for r in near_dedup.similar_components(docs, 3, 75).collect()} == expected
+
+
 def test_repeated_passages(documents):
     data = {i: (t or "").encode() for i, t in enumerate(_texts())}
     seen = Counter(b[i : i + 400] for b in data.values() for i in range(len(b) - 399))
