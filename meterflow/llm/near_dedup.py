@@ -419,8 +419,9 @@ def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     # In a group of two, the leader was the only partner.
     grouped = shared.where("n > 2").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mains = grouped.where("id = leader").select("ngram", F.col("component").alias("main"))
-    grouped = with_ngram_groups(grouped.drop("leader", "leader_order"), mains)
+    main = F.max(F.when(F.col("id") == F.col("leader"), F.col("component"))).alias("main")
+    apart = grouped.groupBy("ngram").agg(F.min("component").alias("x"), F.max("component").alias("y"), main).where("x != y")
+    grouped = with_ngram_groups(grouped.drop("leader", "leader_order"), apart.select("ngram", "main"))
     strangers = grouped.where("component != main").groupBy("ngram").agg(F.count(F.lit(1)).alias("strangers"))
     open_entries = with_ngram_groups(grouped, strangers).join(bits.drop("size"), "id")
     ends = [known.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in ("a", "b")]
