@@ -195,12 +195,13 @@ def with_ngram_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
 
     The level in an n-gram bounds how many documents hold it, compared with an
     average counter.  Each doubling above ``WHOLE_LEVEL`` doubles the parts
-    into which its entries are dealt, and its row is copied to each part.
+    into which its entries are dealt, and its row is copied to each part.  The
+    number of the ``part`` stays, so that another such join needs no shuffle.
     """
     parts = F.ceil(F.pow(F.lit(2.0), F.greatest(F.shiftrightunsigned("ngram", 58) - WHOLE_LEVEL, F.lit(0)) / 4))
-    dealt = entries.withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    dealt = entries if "part" in entries.columns else entries.withColumn("part", F.pmod(F.xxhash64("id"), parts))
     copied = groups.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    return dealt.join(copied, ["ngram", "part"]).drop("part")
+    return dealt.join(copied, ["ngram", "part"])
 
 
 def _may_link(percent: int) -> Column:
