@@ -33,6 +33,7 @@ from meterflow.sources.files import (
     land_trips,
     path_exists,
     read_trips,
+    unsorted_writes,
 )
 
 GOLD_TABLES = (
@@ -184,16 +185,22 @@ def summary_tables(silver: DataFrame, zones: DataFrame) -> Iterator[dict[str, Da
         totals.unpersist()
 
 
-def write_months(rows: DataFrame, path: str, overwrite: str) -> None:
+def write_months(rows: DataFrame, path: str, overwrite: str, by_month: bool = False) -> None:
     """Write ``rows`` under their months, replacing the whole table
-    (``overwrite="static"``) or only the months that occur (``"dynamic"``)."""
-    (
-        rows.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    (``overwrite="static"``) or only the months that occur (``"dynamic"``).
+
+    Rows are shuffled to keep a month's files few.  ``by_month`` says that they
+    come from a table that lies by month: what a task reads is then of few
+    months already, and it writes them as they come.
+    """
+    spread = rows if by_month else rows.hint("rebalance", *PARTITION_COLUMNS)
+    with unsorted_writes(rows.sparkSession):
+        (
+            spread.write.mode("overwrite")
+            .option("partitionOverwriteMode", overwrite)
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(path)
+        )
 
 
 @dataclass
@@ -211,6 +218,7 @@ def build_gold_tables(
     root: str,
     mode: str = "errorifexists",
     rules: CleaningRules = DEFAULT_RULES,
+    by_month: bool = False,
 ) -> BuildReport:
     """Write the cleaned table, validate it, then build the three summary
     tables from the written cleaned table.
@@ -219,6 +227,9 @@ def build_gold_tables(
     rebuilds everything, ``"resume"``
     keeps each table whose write already committed and writes the rest, so
     a rerun after a stop finishes without duplicating rows.
+
+    ``by_month`` says that ``bronze`` is read from ``year=/month=`` folders, so
+    that its rows need no shuffle.
     """
     if mode not in ("errorifexists", "overwrite", "resume"):
         raise ValueError(f"unknown mode {mode}")
@@ -232,7 +243,7 @@ def build_gold_tables(
     if silver_kept:
         skipped.append("silver_trips")
     else:
-        write_months(silver_trips(bronze, rules), spath, "static")
+        write_months(silver_trips(bronze, rules), spath, "static", by_month)
     written = read_silver(spark, root, silver_schema(spark))
     validation = quality.silver_validation(written, rules).first().asDict()
     bad = {k: v for k, v in validation.items() if v}
@@ -285,7 +296,7 @@ def refresh_months(
         return
     pick = months_filter(months)
     fresh_silver = silver_trips(read_trips(spark, bronze_path).filter(pick), rules)
-    write_months(fresh_silver, silver_path(root), "dynamic")
+    write_months(fresh_silver, silver_path(root), "dynamic", by_month=True)
     written = read_silver(spark, root, silver_schema(spark)).filter(pick)
     with summary_tables(written, zones) as frames:
         for name, recomputed in frames.items():

@@ -113,7 +113,7 @@ def refresh_late_months(spark: SparkSession, folder: str) -> DataFrame:
     path, landed = _landed(spark, folder)
     root = fresh_dir(spark, "tables")
     z = zones(spark, folder)
-    pipeline.build_gold_tables(spark, read_trips(spark, path), z, root)
+    pipeline.build_gold_tables(spark, read_trips(spark, path), z, root, by_month=True)
     pipeline.refresh_late_months(
         spark, path, late(spark, folder), z, root, fresh_dir(spark, "staging")
     )

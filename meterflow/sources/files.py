@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,26 @@ from meterflow.schemas import BRONZE_TRIPS, PARTITION_COLUMNS, ZONE_LOOKUP
 from meterflow.sources.zone_csv import zone_rows
 
 
+# Months of which a task keeps a file open; if it meets more, it sorts the rest.
+OPEN_MONTHS = 64
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write several months side by side.
+
+    Otherwise a task sorts all its rows by month before it writes the first,
+    and so holds them in memory or spills them.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_MONTHS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def read_trips(
     spark: SparkSession,
     path: str,
@@ -61,12 +83,13 @@ def land_trips(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     The ``rebalance`` hint spreads each month over several writer tasks
     instead of one task per month, while keeping files per folder few.
     """
-    (
-        df.hint("rebalance", *PARTITION_COLUMNS)
-        .write.mode(mode)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    with unsorted_writes(df.sparkSession):
+        (
+            df.hint("rebalance", *PARTITION_COLUMNS)
+            .write.mode(mode)
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(path)
+        )
 
 
 def refuse_occupied(spark: SparkSession, name: str, path: str) -> None:
