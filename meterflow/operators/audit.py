@@ -219,9 +219,9 @@ def in_months_of(table: DataFrame, candidates: DataFrame) -> DataFrame:
     return table.join(months, keys, "left_semi")
 
 
-def rows_marked(table: DataFrame, hashes: DataFrame, cols: list[str] = RAW_COLUMNS) -> DataFrame:
-    """The rows of ``table`` whose hash over ``cols`` may be a ``_hash`` of
-    ``hashes``: all that are, and few others.
+def with_marks(table: DataFrame, hashes: DataFrame, cols: list[str] = RAW_COLUMNS) -> DataFrame:
+    """``table`` with ``_marked``: may the row's hash over ``cols`` be a ``_hash``
+    of ``hashes``?  True for all that are, and for few others.
 
     The hashes are marked in a table of ``MARK_BITS`` bits that is broadcast,
     so no row of ``table`` is shuffled to find out.  Rows that are equal but for
@@ -238,7 +238,14 @@ def rows_marked(table: DataFrame, hashes: DataFrame, cols: list[str] = RAW_COLUM
     byte = F.substring("_marks", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
     marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
     hashed = table.withColumn("_hash", F.xxhash64(*cols)).withColumn("_bucket", bucket)
-    return hashed.join(F.broadcast(marks), "_bucket").filter(marked).select(*table.columns)
+    return hashed.join(F.broadcast(marks), "_bucket", "left").select(
+        *table.columns, F.coalesce(marked, F.lit(False)).alias("_marked")
+    )
+
+
+def rows_marked(table: DataFrame, hashes: DataFrame, cols: list[str] = RAW_COLUMNS) -> DataFrame:
+    """The rows of ``table`` that :func:`with_marks` marks."""
+    return with_marks(table, hashes, cols).filter("_marked").select(*table.columns)
 
 
 def flag_present(

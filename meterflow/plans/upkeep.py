@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.operators.audit import with_marks
 from meterflow.operators.silver import silver_trips
 from meterflow.plans import pipeline
 from meterflow.schemas import PARTITION_COLUMNS
@@ -121,10 +122,15 @@ def _empty_months(spark: SparkSession, path: str, months: list[Month]) -> None:
 
 
 def _without(trips: DataFrame, added: DataFrame) -> DataFrame:
-    """``trips`` that equal no row of ``added``, NULL being equal to NULL."""
+    """``trips`` that equal no row of ``added``, NULL being equal to NULL.
+
+    Only trips that hash like an added row are shuffled and compared.
+    """
     gone = added.select(*(F.col(c).alias(f"_{c}") for c in trips.columns)).distinct()
     equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in trips.columns]
-    return trips.join(gone, equal, "left_anti")
+    marked = with_marks(trips, added.select(F.xxhash64(*trips.columns).alias("_hash")), trips.columns)
+    alike = marked.filter("_marked").select(*trips.columns).join(gone, equal, "left_anti")
+    return marked.filter("not _marked").select(*trips.columns).unionByName(alike)
 
 
 def withdraw_delivery(
@@ -156,7 +162,7 @@ def withdraw_delivery(
     stays: dict[Month, dict] = {}
     if months:
         table = read_trips(spark, bronze_path).filter(pick)
-        pipeline.write_months(_without(table, added), copy, "static")
+        pipeline.write_months(_without(table, added), copy, "static", by_month=True)
         stays = _by_month(month_files(spark.read.schema(table.schema).parquet(copy)))
     taken = {m: before[m]["row_count"] - (stays[m]["row_count"] if m in stays else 0) for m in months}
     changed = [m for m in months if taken[m] and m in stays]

@@ -66,6 +66,15 @@ def test_a_month_lost_by_a_stop_comes_back_from_the_copy(spark, scattered, scrat
     assert upkeep.restore_missing_months(spark, stopped, scratch + "/copy") == []
 
 
+def test_only_trips_like_the_added_ones_are_shuffled(spark, scattered):
+    added = raw(spark, [trip(passenger_count=3), trip(passenger_count=1, month="02", vendorid=None)])
+    table = read_trips(spark, scattered)
+    kept = upkeep._without(table, added)
+    assert _rows(kept) == _rows(table.where("month = '01' and passenger_count != 3"))
+    others = kept._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in kept._jdf.queryExecution().optimizedPlan().toString() and "LeftAnti" not in others
+
+
 def test_withdrawal_leaves_the_tables_as_before_the_merge(spark, scratch):
     listed = zones(spark, [(1, "A", "x", "s"), (2, "B", "y", "s")])
     landed = [trip(), trip(), trip(month="02", tip_amount=None), trip(month="03", fare_amount=-1.0), trip(month="04")]
