@@ -19,7 +19,7 @@ from meterflow.operators.silver import silver_trips
 from meterflow.plans import pipeline
 from meterflow.plans.tables import bronze, late_path, table_path, zones
 from meterflow.schemas import BRONZE_TRIPS
-from meterflow.sources.files import fresh_dir, read_trips
+from meterflow.sources.files import fresh_dir, read_trips, unsorted_writes
 from meterflow.streaming import jobs as streams
 from meterflow.streaming.sinks import read_output, run_to_end
 
@@ -38,13 +38,15 @@ def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 def stream_silver_trips(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream-silver")
-    run_to_end(streams.clean_trips(spark, _trips(folder), out, ckpt))
+    with unsorted_writes(spark):
+        run_to_end(streams.clean_trips(spark, _trips(folder), out, ckpt))
     return read_output(spark, out, silver_trips(_empty_raw(spark)).schema)
 
 
 def stream_rejected_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream-quarantine")
-    run_to_end(streams.quarantine_trips(spark, _trips(folder), out, ckpt))
+    with unsorted_writes(spark):
+        run_to_end(streams.quarantine_trips(spark, _trips(folder), out, ckpt))
     return read_output(spark, out, rejected_trips(_empty_raw(spark)).schema)
 
 

@@ -38,7 +38,11 @@ def start_file_sink(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Append the rows of a stateless stream to Parquet files at ``path``."""
+    """Append the rows of a stateless stream to Parquet files at ``path``.
+
+    While the stream runs, :func:`~meterflow.sources.files.unsorted_writes` spares
+    its tasks sorting their rows by ``partition_by``.
+    """
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")

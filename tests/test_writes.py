@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 
-from meterflow.plans import pipeline
+from meterflow.plans import pipeline, streamed
 from meterflow.sources.files import land_trips, read_trips, unsorted_writes
 from rows import raw, trip
 
@@ -43,3 +43,11 @@ def test_months_are_written_side_by_side_without_a_sort(spark, scratch):
     with unsorted_writes(spark):
         assert "Sort" not in spark.sql(insert).first()[0]
     assert spark.conf.get(SETTING) == before and "Sort" in spark.sql(insert).first()[0]
+
+
+def test_streams_write_months_side_by_side(spark, small, monkeypatch):
+    seen, run = [], streamed.run_to_end
+    monkeypatch.setattr(streamed, "run_to_end", lambda query: seen.append(int(spark.conf.get(SETTING))) or run(query))
+    assert streamed.stream_silver_trips(spark, small).count() > 0
+    streamed.stream_rejected_quarantine(spark, small)
+    assert len(seen) == 2 and min(seen) > 1
