@@ -18,7 +18,7 @@ from meterflow.operators.audit import with_marks
 from meterflow.operators.silver import silver_trips
 from meterflow.plans import pipeline
 from meterflow.schemas import PARTITION_COLUMNS
-from meterflow.sources.files import path_exists, read_trips
+from meterflow.sources.files import path_exists, read_trips, unsorted_writes
 
 # Size of a well-packed data file.
 TARGET_BYTES = 128 * 1024 * 1024
@@ -45,15 +45,16 @@ def _by_month(counts: DataFrame) -> dict[Month, dict]:
 
 
 def _write_month(trips: DataFrame, path: str, files: int, mode: str) -> None:
-    """Write one month's rows in at most ``files`` files, without a shuffle."""
-    (
-        trips.coalesce(files)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    """Write one month's rows in at most ``files`` files, without a shuffle or a sort."""
+    with unsorted_writes(trips.sparkSession):
+        (
+            trips.coalesce(files)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", 0)
+            .partitionBy(*PARTITION_COLUMNS)
+            .parquet(path)
+        )
 
 
 def _files_needed(size: int, target_bytes: int) -> int:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from meterflow.plans import pipeline, upkeep
-from meterflow.sources.files import land_trips, read_trips
+from meterflow.sources.files import land_trips, read_trips, unsorted_writes
 from rows import raw, trip, zones
 
 
@@ -66,6 +66,14 @@ def test_a_month_lost_by_a_stop_comes_back_from_the_copy(spark, scattered, scrat
     assert upkeep.restore_missing_months(spark, stopped, scratch + "/copy") == []
 
 
+def test_a_month_is_packed_without_sorting_its_rows(spark, scattered, scratch, monkeypatch):
+    held = []
+    monkeypatch.setattr(upkeep, "unsorted_writes", lambda s: held.append(s) or unsorted_writes(s))
+    upkeep.compact_fragmented_months(spark, scattered, scratch + "/copy")
+    # Once for the copy and once for the month that it replaces.
+    assert len(held) == 2
+
+
 def test_only_trips_like_the_added_ones_are_shuffled(spark, scattered):
     added = raw(spark, [trip(passenger_count=3), trip(passenger_count=1, month="02", vendorid=None)])
     table = read_trips(spark, scattered)
