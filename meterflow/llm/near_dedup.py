@@ -18,7 +18,9 @@ copies take part once, and on n-grams in order of rarity:
 Large groups of near copies would give a pair for each two members.  So the
 members of an n-gram's group are first compared only with its leader, the one
 with the fewest rarer n-grams.  What this leaves apart is then paired with
-the group, but nothing within a component that is already known.
+the group, but nothing within a component that is already known.  Most groups
+are small and meet by chance: few of their pairs pass the second filter, so
+only those get their rows of bits.  Large groups are compared in place.
 """
 
 from __future__ import annotations
@@ -56,6 +58,9 @@ WHOLE_LEVEL = 16
 
 #: Text that a worker turns into n-grams in one go.
 GROUP_BYTES = 1 << 18
+#: Sets of an n-gram's group up to which its pairs are listed before their bits
+#: are looked up; at worst half as many pairs as this for each set.
+LISTED_SETS = 32
 #: Sets of one n-gram's group that are paired in one go.
 BLOCK_SETS = 1024
 
@@ -302,6 +307,15 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int, rari
     return picked.join(wanted.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(read, f"id {kind}, set array<long>")
 
 
+def _listed_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of ids that share an n-gram and pass the
+    length and positional filter.  ``entries`` has ``ngram``, ``id``, ``size``
+    and ``place``, and few rows for each n-gram."""
+    own = entries.select("ngram", F.struct("id", "size", "place").alias("a"))
+    pairs = own.join(own.withColumnRenamed("a", "b"), "ngram").where((F.col("a.id") < F.col("b.id")) & _may_link(percent))
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+
+
 def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of ids that share an n-gram, lie in different
     components and pass all filters.
@@ -398,12 +412,16 @@ def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
         shared.where("id != leader")
         .select(F.struct("place", "size").alias("a"), leader.alias("b"), F.col("id").alias("a_id"), F.col("leader").alias("b_id"))
         .where(_may_link(percent))
-        .select("a_id", "b_id")
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
         .distinct()
-        .join(bits.select(F.col("id").alias("a_id"), F.struct("id", "size", "bits").alias("a")), "a_id")
-        .join(bits.select(F.col("id").alias("b_id"), F.struct("id", "size", "bits").alias("b")), "b_id")
     )
-    led = stored(_suffix_may_link(with_leader, percent), "pairs")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        a, b = (bits.select(F.col("id").alias(c), F.struct("id", "size", "bits").alias(f"{c}_set")) for c in ("a", "b"))
+        both = pairs.join(a, "a").join(b, "b").select(F.col("a_set").alias("a"), F.col("b_set").alias("b"))
+        return _suffix_may_link(both, percent)
+
+    led = stored(alike(with_leader), "pairs")
 
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -418,20 +436,21 @@ def similar_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
     links = verified(first)
     known = connected_components(links).withColumnRenamed("node", "id")
 
+    ends = [known.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in ("a", "b")]
+
+    def apart_yet(pairs: DataFrame) -> DataFrame:
+        placed = pairs.join(ends[0], "a", "left").join(ends[1], "b", "left")
+        return placed.where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
+
     # In a group of two, the leader was the only partner.
-    grouped = shared.where("n > 2").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    listed = alike(apart_yet(_listed_pairs(shared.where(F.col("n").between(3, LISTED_SETS)), percent)))
+    grouped = shared.where(F.col("n") > max(2, LISTED_SETS)).join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = F.max(F.when(F.col("id") == F.col("leader"), F.col("component"))).alias("main")
     apart = grouped.groupBy("ngram").agg(F.min("component").alias("x"), F.max("component").alias("y"), main).where("x != y")
     grouped = with_ngram_groups(grouped.drop("leader", "leader_order"), apart.select("ngram", "main"))
     strangers = grouped.where("component != main").groupBy("ngram").agg(F.count(F.lit(1)).alias("strangers"))
     open_entries = with_ngram_groups(grouped, strangers).join(bits.drop("size"), "id")
-    ends = [known.select(F.col("id").alias(c), F.col("component").alias(f"{c}_in")) for c in ("a", "b")]
-    led_apart = (
-        led.join(ends[0], "a", "left")
-        .join(ends[1], "b", "left")
-        .where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b"))
-    )
-    rest = ordered(_pairs_apart(open_entries, percent).unionByName(led_apart.select("a", "b")))
+    rest = ordered(_pairs_apart(open_entries, percent).unionByName(listed).unionByName(apart_yet(led)))
     rest = stored(rest.join(first, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         known = connected_components(links.unionByName(verified(rest))).withColumnRenamed("node", "id")

@@ -139,6 +139,27 @@ def test_chains_of_near_copies(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in near_dedup.similar_components(docs, 3, 75).collect()} == expected
 
 
+def test_blocks_of_small_groups(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LISTED_SETS", 2)
+    test_similar_components_of_groups_in_several_blocks(documents, monkeypatch)
+    test_chains_of_near_copies(spark, monkeypatch)
+
+
+def test_small_groups_are_not_dealt_with_their_bits(spark, monkeypatch):
+    """Different texts in groups of three that start with the same words."""
+    texts = [f"start{i // 3} of a text " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    dealt, pairs_apart = [], near_dedup._pairs_apart
+
+    def counted(entries, percent):
+        dealt.append(entries.count())
+        return pairs_apart(entries, percent)
+
+    monkeypatch.setattr(near_dedup, "_pairs_apart", counted)
+    assert {r[0]: (r[1], r[2]) for r in near_dedup.similar_components(docs, 3, 80).collect()} == _components(texts, 3, 80)
+    assert dealt == [0]
+
+
 def test_repeated_passages(documents):
     data = {i: (t or "").encode() for i, t in enumerate(_texts())}
     seen = Counter(b[i : i + 400] for b in data.values() for i in range(len(b) - 399))
