@@ -14,6 +14,13 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
     return links.join(least, "a")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every ``a`` is tied to one ``b`` only, which is tied to none."""
+    ends = links.select("a", F.lit(1).alias("tied")).unionByName(links.select(F.col("b").alias("a"), F.lit(0).alias("tied")))
+    nodes = ends.groupBy("a").agg(F.sum("tied").alias("ties"), F.min("tied").alias("only_tied"))
+    return nodes.agg(F.count(F.when(F.col("ties") > F.col("only_tied"), 1))).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Per linked node its component: ``node`` and ``component``, the smallest
     node that it is connected with.
@@ -22,11 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the smallest it knows; chains become
     stars in a few rounds.  Minima are taken before the shuffle and joined
     back, so that a node with very many links isn't one task's work.  Each
-    round is written to shared storage.
+    round is written to shared storage, and none follows once all are stars.
     """
     links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _smallest_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         smaller = _smallest_neighbour(larger.where("a != b").distinct())
@@ -34,9 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             smaller.select("a", F.col("least").alias("b"))
         )
         links = stored(tied.where("a != b").distinct(), "links")
-        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        before = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )

@@ -116,14 +116,17 @@ def fit_languages(
     sample = known.where(draw < share[F.col("lang")]).mapInArrow(count, "lang string, counts binary").collect()
     if not sample:
         return LanguageModel(np.ones(BUCKETS), np.zeros((0, BUCKETS)), [])
-    counts = np.stack([np.frombuffer(r.counts, dtype=np.uint32) for r in sample])
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
-    vectors, langs = unit_vectors(counts, idf), np.array([r.lang for r in sample])
+    texts_with = np.zeros(BUCKETS, dtype=np.int64)
+    for row in sample:
+        texts_with += np.frombuffer(row.counts, dtype=np.uint32) > 0
+    idf = np.log((1 + len(sample)) / (1 + texts_with)) + 0.1
     centres, names = [], []
-    for lang in sorted(set(langs)):
-        own = _centroids(vectors[langs == lang], centroids, least_share)
+    # A language at a time: vectors take several times the memory of counts.
+    for lang in sorted({row.lang for row in sample}):
+        counts = np.stack([np.frombuffer(row.counts, dtype=np.uint32) for row in sample if row.lang == lang])
+        own = _centroids(unit_vectors(counts, idf), centroids, least_share)
         centres.append(own)
-        names += [str(lang)] * len(own)
+        names += [lang] * len(own)
     return LanguageModel(idf.astype(np.float32), np.concatenate(centres).astype(np.float32), names)
 
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from meterflow.llm import (
+    components,
     decontamination,
     exact_dedup,
     language_id,
@@ -23,6 +24,7 @@ from meterflow.llm import (
     source_mixing,
     url_filter,
 )
+from meterflow.llm.tables import stored
 
 KIND = "doc_id long, text string, lang string, source string, kept string, size string"
 WORDS = [a + b for a in "ba ce di fo gu ha je ki".split() for b in "lon mar tis ver zun".split()]
@@ -160,6 +162,18 @@ def test_small_groups_are_not_dealt_with_their_bits(spark, monkeypatch):
     assert dealt == [0]
 
 
+def test_stars_are_components_at_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or stored(df, name))
+    links = spark.createDataFrame([(1, 2), (3, 1), (1, 3), (7, 5), (6, 5), (4, 4)], "a long, b long")
+    expected = {1: 1, 2: 1, 3: 1, 5: 5, 6: 5, 7: 5}
+    assert sorted(map(tuple, components.connected_components(links).collect())) == sorted(expected.items())
+    assert len(written) == 1
+    chain = spark.createDataFrame([(i, i + 1) for i in range(9)] + [(20, 22), (21, 22)], "a long, b long")
+    expected = dict.fromkeys(range(10), 0) | dict.fromkeys((20, 21, 22), 20)
+    assert sorted(map(tuple, components.connected_components(chain).collect())) == sorted(expected.items())
+
+
 def test_repeated_passages(documents):
     data = {i: (t or "").encode() for i, t in enumerate(_texts())}
     seen = Counter(b[i : i + 400] for b in data.values() for i in range(len(b) - 399))
@@ -207,6 +221,15 @@ def test_languages(spark):
     assert not got[0].rejected and all(got[i].rejected for i in range(2, 6))
 
 
+def test_languages_are_learned_one_at_a_time(spark, monkeypatch):
+    rows = [(f"{lang * 3} {lang}{i} {lang * 2}", lang) for lang in ("ab", "kl", "xy") for i in range(10)]
+    sizes, unit_vectors = [], language_id.unit_vectors
+    monkeypatch.setattr(language_id, "unit_vectors", lambda counts, idf: sizes.append(len(counts)) or unit_vectors(counts, idf))
+    model = language_id.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert sizes == [10, 10, 10]
+    assert set(model.languages) == {"ab", "kl", "xy"}
+
+
 def test_secrets():
     text = 'password = "hunter2hunter2" AKIA' + "A1B2" * 5 + " é token: abc bearer q8Zr4TnX0vLb7KcYw2Pd9HsJ5mEf3GuA end"
     known = secret_scan.known_secrets(text)
