@@ -185,6 +185,24 @@ def test_repeated_passages(documents):
     assert {r.doc_id: bytes(r.kept) for r in repeated_passages.remove_repeated_passages(documents).collect()} == expected
 
 
+def test_passages_repeated_by_rows_without_an_id_of_their_own(spark):
+    """Rows with the same id or none, in one batch and in several."""
+    rng = random.Random(9)
+    copied, shared, *own = (" ".join(rng.choices(WORDS, k=n)) for n in (150, 120, 60, 70, 80, 90))
+    rows = [(1, copied), (1, copied), (2, own[0] + shared), (2, own[1]), (None, shared + own[2]), (None, own[3]), (3, None), (3, None)]
+    seen = Counter(t.encode()[i : i + 400] for _, t in rows if t for i in range(len(t) - 399))
+    expected = Counter()
+    for doc, text in rows:
+        data = (text or "").encode()
+        gone = {k for i in range(len(data) - 399) if seen[data[i : i + 400]] > 1 for k in range(i, i + 400)}
+        expected[doc, bytes(x for i, x in enumerate(data) if i not in gone)] += 1
+    assert expected[1, b""] == 2 and (2, rows[2][1].encode()) not in expected
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (documents.coalesce(1), documents.repartition(8)):
+        kept = repeated_passages.remove_repeated_passages(parts).collect()
+        assert Counter((r.doc_id, bytes(r.kept)) for r in kept) == expected
+
+
 def test_a_passage_in_most_texts(monkeypatch):
     """Compared a few strings at a time, as a very large group would be."""
     rng = random.Random(8)
